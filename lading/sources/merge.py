@@ -1,0 +1,35 @@
+"""Changing stored rows without rewriting the whole table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lading.sources.store import Transaction
+
+# Ids are handed out roughly in time order, so a delivery touches few ranges of them. Ranges wrap
+# around into a fixed number of parts. Changing either figure means rebuilding the stored tables.
+RANGE_BITS = 24
+PART_COUNT = 1024
+
+
+class KeyRanges:
+    """The parts of stored tables that the ``key`` values of some new rows fall into.
+
+    ``new_rows`` is read here and again by the merge, so checkpoint it if it is costly.
+    """
+
+    def __init__(self, transaction: Transaction, new_rows: DataFrame, key: str):
+        self._transaction = transaction
+        self._key = key
+        touched = new_rows.select(self._part()).distinct().collect()  # At most PART_COUNT rows.
+        self._parts = {str(part) for (part,) in touched}
+
+    def read(self, table: str, like: DataFrame) -> DataFrame:
+        """The stored rows of ``table`` in these ranges; none if it is new."""
+        return self._transaction.read_or_empty(table, like, self._parts)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Store ``rows`` in place of what :meth:`read` gave. A range can't be emptied."""
+        self._transaction.replace_parts(table, rows, self._part())
+
+    def _part(self) -> Column:
+        return F.pmod(F.shiftright(F.zeroifnull(self._key), RANGE_BITS), F.lit(PART_COUNT))
