@@ -6,17 +6,16 @@ stand in double quotes, with inner quotes doubled, and a backslash is plain text
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
-
-from lading.functions.numbers import is_finite
+from pyspark.sql.types import DataType, StringType
 
 # The ways in which exports write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Possessive quantifiers keep matching linear, however long a field is.
 _COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
-_INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+# A cast alone would also take outer spaces, "Infinity", "1f" and "0x1p3" for numbers.
+_NUMBER_CHARACTERS = r"\A[-+.\deE]++\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -41,12 +40,9 @@ def is_missing_token(field: Column) -> Column:
 
 def read_field(field: Column, data_type: DataType) -> Column:
     """A field as ``data_type``; null if it is a missing value or isn't a number of that type."""
-    if data_type == LongType():
-        return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
-    if data_type == DoubleType():
-        number = field.try_cast("double")
-        return F.when(field.rlike(_DECIMAL) & is_finite(number), number)
-    return F.when(~is_missing_token(field), field)
+    if data_type == StringType():
+        return F.when(~is_missing_token(field), field)
+    return F.when(field.rlike(_NUMBER_CHARACTERS), field).try_cast(data_type)
 
 
 def _written_fields(line: Column) -> Column:
@@ -54,6 +50,5 @@ def _written_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"(")?', "$1")).otherwise(
-        field
-    )
+    without_quotes = F.regexp_replace(field, r'\A"|"(")?', "$1")
+    return F.when(field.startswith('"'), without_quotes).otherwise(field)

@@ -21,11 +21,11 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     or two digits. Text is rearranged into ISO order and cast, because ``try_to_timestamp`` would
     shift times that fall into a daylight-saving gap of the session's time zone.
     """
-    readings = []
-    for date_format in formats:
-        shape, iso_order = _iso_rewrite(date_format)
-        readings.append(F.regexp_replace(text, shape, iso_order).try_cast("timestamp_ntz"))
-    return F.coalesce(*readings)
+    rearranged = [
+        F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_order))
+        for shape, iso_order in map(_iso_rewrite, formats)
+    ]
+    return F.coalesce(*rearranged).try_cast("timestamp_ntz")
 
 
 def day_of(moment: str) -> Column:
@@ -56,7 +56,7 @@ def _epoch() -> Column:
 
 
 def _iso_rewrite(date_format: str) -> tuple[str, str]:
-    """A pattern and replacement that put the format's fields in ISO order and blank other text."""
+    """A pattern for text in this format, and a replacement that puts its fields in ISO order."""
     shape, letters = "", set()
     for token in re.finditer(r"(.)\1*", date_format):
         if token[0] in _FIELD_DIGITS:
@@ -69,4 +69,4 @@ def _iso_rewrite(date_format: str) -> tuple[str, str]:
     if not letters >= set("yMd"):
         raise ValueError(f"Date format {date_format!r} needs a year, a month and a day")
     time = ":".join(f"${{{letter}}}" if letter in letters else "0" for letter in "Hms")
-    return rf"(?s)\A(?:{shape}|.*)\z", "${y}-${M}-${d} " + time
+    return rf"\A{shape}\z", "${y}-${M}-${d} " + time

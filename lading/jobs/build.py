@@ -1,14 +1,15 @@
 """Rebuilding the whole warehouse from raw lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.operators.keys import require_keys
-from lading.plans.cleaning import QUARANTINE
+from lading.plans.cleaning import CLEAN, QUARANTINE
 from lading.plans.star import Star, Tables, declared_keys
 from lading.plans.validation import with_set_aside_reason
 from lading.settings import DEFAULT_SETTINGS, Settings
 from lading.sources.place_names import PlaceNames
+from lading.sources.records import in_file_order
 from lading.sources.store import TableStore
 from lading.workspace import scratch_folder, spill
 
@@ -21,7 +22,7 @@ def publish_star(store: TableStore, star: Star, alongside: Tables | None = None)
     """
     with store.transaction() as transaction:
         transaction.clear(*transaction)
-        transaction.append({**star.tables(keep_null_keys=True), **(alongside or {})})
+        transaction.append({**star.tables(keep_null_key=True), **(alongside or {})})
         written = {table: transaction.read(table) for table in star.settings.tables}
         return require_keys(written, declared_keys(star.settings))
 
@@ -42,3 +43,10 @@ def rebuild_warehouse(
         geography = Star(lines, place_names, settings).geography
         star = Star(staged.where(F.isnull("reason")), place_names, settings, geography)
         return publish_star(store, star, {QUARANTINE: staged.where(F.isnotnull("reason"))})
+
+
+def rebuild_from_staging(spark: SparkSession, settings: Settings) -> dict[str, int]:
+    """Rebuild the warehouse from all lines that ingestion and replays have staged so far."""
+    staged = in_file_order(TableStore(spark, settings.folders.staging).read(CLEAN))
+    # Staged lines are clean. Of all rules only translation would change them a second time.
+    return rebuild_warehouse(TableStore(spark, settings.folders.warehouse), staged, {}, settings)

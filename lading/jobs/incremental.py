@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.operators.dedup import first_per_key
-from lading.plans.cleaning import QUARANTINE, accepted_lines, clean_lines
+from lading.plans.cleaning import QUARANTINE, accepted_lines
 from lading.plans.geography import number_places
 from lading.plans.star import Star
 from lading.schema import DIM_GEOGRAPHY, FACT_LINEITEM, LANDED_AT, PRIMARY_KEYS, ROW_SEQ
@@ -34,15 +34,13 @@ def load_increment(
     """
     with store.transaction() as transaction:
         known = transaction.read(DIM_GEOGRAPHY) if DIM_GEOGRAPHY in transaction else None
-        cleaned = clean_lines(lines, place_names, settings.cleaning)
-        geography = number_places(cleaned, settings.geography_columns, known)
+        places = Star(lines, place_names, settings).places()
+        geography = number_places(places, settings.geography_columns, known)
         if known is not None:
             geography = geography.union(known.select(*geography.columns))
 
         star = Star(lines, place_names, settings, geography)
-        candidates = {**star.tables(), QUARANTINE: star.quarantine()}
-        if FACT_LINEITEM in candidates:
-            candidates[FACT_LINEITEM] = star.fit(star.items(), FACT_LINEITEM)
+        candidates = {**star.tables(one_per_key=True), QUARANTINE: star.quarantine()}
 
         def unseen(table: str, rows: DataFrame) -> DataFrame:
             key = ROW_SEQ if table == QUARANTINE else PRIMARY_KEYS[table]
@@ -53,7 +51,9 @@ def load_increment(
         transaction.append({table: unseen(table, rows) for table, rows in candidates.items()})
 
 
-def upsert_items(store: TableStore, lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> None:
+def upsert_items(
+    store: TableStore, lines: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> None:
     """Merge accepted lines into the current order items, where the highest ``row_seq`` wins.
 
     Runs may therefore come in any order. Only the id ranges that ``lines`` touch are rewritten.

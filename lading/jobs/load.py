@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from lading.jobs.build import publish_star
 from lading.operators.frames import labels
@@ -15,7 +14,7 @@ from lading.schema import PERSONAL_COLUMNS, ROW_SEQ, SOURCE_FILE
 from lading.settings import Folders, Settings, load_settings
 from lading.sources.landing import DropFolder
 from lading.sources.quarantine import QuarantineFolder
-from lading.sources.records import read_records
+from lading.sources.records import in_file_order, read_records
 from lading.sources.run_log import record_run
 from lading.sources.store import TableStore
 from lading.workspace import scratch_folder, spill
@@ -64,8 +63,7 @@ def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadRe
     with scratch_folder(spark) as folder:
         # Parsed once; each table then reads just its own columns.
         lines = spill(records.drop(*PERSONAL_COLUMNS, *settings.cleaning.drop_columns), folder)
-        in_file_order = lines.withColumn(ROW_SEQ, F.struct(SOURCE_FILE, "record_no"))
-        star = Star(in_file_order, settings.place_names(spark), settings)
+        star = Star(in_file_order(lines), settings.place_names(spark), settings)
 
         rejected = spill(star.quarantine().drop(ROW_SEQ), folder)
         QuarantineFolder(spark, settings.folders.quarantine).write(rejected, lines, "record_no")

@@ -1,26 +1,37 @@
 """Outputs for reporting tools: the warehouse as CSV, and the delivery dashboard's tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lading.operators.profiling import fingerprint_tables
 from lading.plans import delivery
 from lading.plans.star import Tables
-from lading.sources.store import CSV, TableStore
+from lading.sources.files import Files
+from lading.sources.formats import CSV
+from lading.sources.store import TableStore
 from lading.workspace import checkpoint
 
 DELIVERY_CUBE = "delivery"
 
 
 def export_csv(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
-    """Replace the export in ``folder`` by one CSV folder per table.
+    """Make ``<folder>/current`` hold one CSV folder per table.
 
-    Returns figures per column, computed from the written files. They equal those that
-    :func:`lading.operators.profiling.fingerprint_tables` gives for ``tables`` if nothing was lost.
+    Reporting tools need a fixed path, so the finished export is moved into place and the one
+    before it to ``<folder>/earlier``. Returns figures per column, computed from the written files;
+    if nothing was lost they equal those that ``fingerprint_tables`` gives for ``tables``.
     """
-    store = TableStore(spark, folder, CSV)
-    store.publish(tables)
-    return fingerprint_tables(store.snapshot().tables())
+    files, stamp = Files(spark), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    current, pending = f"{folder}/current", f"{folder}/pending-{stamp}"
+    CSV.write(tables, pending)
+    if files.exists(current):
+        files.make_folder(f"{folder}/earlier")
+        files.move(current, f"{folder}/earlier/until-{stamp}")
+    files.move(pending, current)
+    return fingerprint_tables(
+        {name: CSV.read(spark, [f"{current}/{name}"], rows.schema) for name, rows in tables.items()}
+    )
 
 
 def refresh_dashboard(store: TableStore, orders: DataFrame) -> None:

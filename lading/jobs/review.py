@@ -21,7 +21,9 @@ def export_quarantine(folder: QuarantineFolder, star: Star) -> None:
     folder.write(checkpoint(star.quarantine()), star.lines, ROW_SEQ)
 
 
-def validate_lines(store: TableStore, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+def validate_lines(
+    store: TableStore, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> None:
     """Replace the ``clean`` and ``quarantine`` tables. A line goes to one, with all its reasons."""
     goes_to = F.when(F.size("reasons") > 0, QUARANTINE).otherwise(CLEAN)
     with store.transaction() as transaction:

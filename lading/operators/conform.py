@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, StringType, StructType
+from pyspark.sql.types import DataType, FractionalType, StringType, StructField, StructType
 
 from lading.functions.columns import quoted
 from lading.functions.numbers import whole_number_text
@@ -14,8 +14,6 @@ def convert(value: Column, found: DataType, declared: DataType) -> Column:
     A fractional number declared as text is a code, such as a zip code, that was read as a number
     by mistake. It becomes its digits, without '.0' or an exponent.
     """
-    if found == declared:
-        return value
     if isinstance(found, FractionalType) and isinstance(declared, StringType):
         return whole_number_text(value)
     return value.cast(declared)
@@ -24,11 +22,13 @@ def convert(value: Column, found: DataType, declared: DataType) -> Column:
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, matched by name. Those that ``frame`` lacks are null."""
     found = {field.name: field.dataType for field in frame.schema}
-    columns = []
-    for field in schema:
-        if field.name in found:
-            value = convert(F.col(quoted(field.name)), found[field.name], field.dataType)
-        else:
-            value = F.lit(None).cast(field.dataType)
-        columns.append(value.alias(field.name))
-    return frame.select(*columns)
+
+    def fitted(field: StructField) -> Column | str:
+        name = quoted(field.name)
+        if field.name not in found:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        if found[field.name] == field.dataType:
+            return name
+        return convert(F.col(name), found[field.name], field.dataType).alias(field.name)
+
+    return frame.select(*map(fitted, schema))

@@ -3,16 +3,17 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.functions.columns import text_array
-from lading.operators.profiling import column_name, filled
+from lading.operators.frames import shuffle_tasks
+from lading.operators.profiling import filled
 from lading.operators.sketches import estimate_distinct
 
-# Rows are dealt at random into lots of about this size, and only compared within a lot.
-ROWS_PER_LOT = 250_000
+# One task compares about this many rows with each other.
+ROWS_PER_LOT = 50_000
 
 _PROPOSAL = pa.schema(
     {
@@ -31,39 +32,47 @@ def measure_dependencies(
 ) -> DataFrame:
     """How strongly each of ``keys`` determines each column: 1 if fully, about 0 if not at all.
 
-    Every row is compared with a random other row of the same key value. ``strength`` is how
-    often the two agree, beyond how often any two rows do (Cohen's kappa). So a few wrong values
-    lower it only a little, and a nearly constant column isn't credited to every key. Missing
-    values aren't compared. The work is linear in the rows, and ``lots`` splits hot key values.
+    Rows are dealt at random into ``lots`` of equal size, and each is compared with one other row
+    of its lot that has the same key value. ``strength`` is how often such pairs agree, beyond how
+    often any two rows do (Cohen's kappa). So a few wrong values lower it only a little, and a
+    nearly constant column isn't credited to every key. Missing values aren't compared.
+
+    Pairing within a task takes one shuffle for all keys, where windows would take one per key.
     """
-    fields = [field for field in frame.schema if field.name != row_id]
-    values = {field.name: filled(field) for field in fields}
-    hashes = {name: F.when(v.isNotNull(), F.xxhash64(v)) for name, v in values.items()}
-    fingerprints = F.array(*[F.shiftright(h, 48).cast("smallint") for h in hashes.values()])
-    # A last key that all rows share measures agreement by chance.
-    key_values = F.array(*[hashes[key] for key in keys], F.lit(0))
-
-    keyed = frame.select(
-        F.xxhash64(row_id).alias("draw"), fingerprints.alias("own"), key_values.alias("keys")
-    ).select("draw", "own", F.posexplode("keys").alias("key_no", "key_value"))
-    lot = Window.partitionBy("key_no", "key_value", F.pmod("draw", F.lit(lots))).orderBy("draw")
-    pairs = keyed.dropna(subset="key_value").withColumn("other", F.lag("own").over(lot))
-    shares = ", ".join(f"avg(int(own[{i}] = other[{i}]))" for i in range(len(fields)))
-    agreement = (
-        pairs.groupBy("key_no")
-        .agg(F.expr(f"array({shares})").alias("shares"))
-        .select("key_no", F.posexplode("shares").alias("column_no", "share"))
-    )
-    is_control = F.col("key_no") == len(keys)
-    chance = F.max(F.when(is_control, F.col("share"))).over(Window.partitionBy("column_no"))
+    values = {field.name: filled(field) for field in frame.schema if field.name != row_id}
+    names = list(values)
+
+    def compare(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by("_draw")
+        rows = np.column_stack([lot[name].fill_null(0).to_numpy() for name in names])
+
+        def tally(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+            both_filled = (left != 0) & (right != 0)
+            return [both_filled.sum(axis=0), (both_filled & (left == right)).sum(axis=0)]
+
+        by_chance, tallies = tally(rows[:-1], rows[1:]), []
+        for key in keys:
+            key_values = rows[:, names.index(key)]
+            order = np.argsort(key_values, kind="stable")
+            left, right = order[:-1], order[1:]
+            paired = (key_values[left] == key_values[right]) & (key_values[left] != 0)
+            by_key = tally(rows[left[paired]], rows[right[paired]])
+            tallies.append(pa.table([[key] * len(names), names, *by_key, *by_chance], tally_names))
+        return pa.concat_tables(tallies)
+
+    tally_names = ["key_column", "column_name", "pairs", "agreeing", "any_pairs", "any_agreeing"]
+    schema = ", ".join(f"{n} {'string' if i < 2 else 'bigint'}" for i, n in enumerate(tally_names))
+    hashes = [F.when(v.isNotNull(), F.xxhash64(v)).alias(name) for name, v in values.items()]
+    agreement = F.try_divide(F.sum("agreeing"), F.sum("pairs"))
+    chance = F.try_divide(F.sum("any_agreeing"), F.sum("any_pairs"))
     return (
-        agreement.withColumn("strength", F.try_divide(F.col("share") - chance, 1 - chance))
-        .where(~is_control)
-        .select(
-            F.get(text_array(keys), "key_no").alias("key_column"),
-            column_name(list(values)),
-            "strength",
-        )
+        frame.select(F.xxhash64(row_id).alias("_draw"), *hashes)
+        .withColumn("_lot", F.pmod("_draw", F.lit(lots)))
+        .repartition(shuffle_tasks(frame), "_lot")
+        .groupBy("_lot")
+        .applyInArrow(compare, schema)
+        .groupBy("key_column", "column_name")
+        .agg(F.try_divide(agreement - chance, 1 - chance).alias("strength"))
     )
 
 

@@ -29,20 +29,18 @@ def finite_numbers(frame: DataFrame) -> tuple[list[str], DataFrame]:
 
 
 def for_every_column(summary: DataFrame, names: Sequence[str], *counts: str) -> DataFrame:
-    """Name the rows of a summary by ``column_no``, and add one for each column without values."""
-    named = summary.select(column_name(names), "*").drop("column_no")
+    """Complete a summary by a row for each column that had no values, with ``counts`` as 0."""
     every_column = labels(summary.sparkSession, column_name=names)
-    # The summary has at most one row per column.
-    return every_column.join(F.broadcast(named), "column_name", "left").fillna(0, list(counts))
+    found = F.broadcast(summary.drop("column_no"))  # At most one row per column.
+    return every_column.join(found, "column_name", "left").fillna(0, list(counts))
 
 
 def describe_numbers(frame: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of numeric columns."""
     names, values = finite_numbers(frame)
+    figures = ["value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     summary = _summarise(values.groupBy("column_no", "value").count())
-    return for_every_column(summary, names, "value_count").select(
-        "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    return for_every_column(summary.select(column_name(names), *figures), names, "value_count")
 
 
 def describe_dates(frame: DataFrame, columns: Sequence[str], formats: Sequence[str]) -> DataFrame:
@@ -75,7 +73,7 @@ def describe_dates(frame: DataFrame, columns: Sequence[str], formats: Sequence[s
         "value_count",
         *[from_epoch_seconds(value).alias(name) for name, value in moments.items()],
     )
-    summary = unread.join(read, "column_no", "left")
+    summary = unread.join(read, "column_no", "left").select(column_name(columns), "*")
     return for_every_column(summary, columns, "null_count", "unreadable_count", "value_count")
 
 

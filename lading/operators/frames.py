@@ -19,6 +19,14 @@ def labels(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays))
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging partitions that are small but slow.
+    """
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
     return [F.sum(name).alias(name) for name in columns]

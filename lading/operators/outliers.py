@@ -3,17 +3,17 @@
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions.columns import holds
 from lading.functions.numbers import is_finite
-from lading.operators.frames import union_all
+from lading.operators.frames import shuffle_tasks, union_all
 from lading.operators.joins import lookup
 from lading.workspace import checkpoint, scratch_folder, spill
 
-# About 24 MB in a task.
+# About 32 MB in a task.
 MAX_TASK_VALUES = 1_000_000
 
 
@@ -52,22 +52,31 @@ def trim_outliers(
 
 
 def _trim_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    def trim(table: pa.Table) -> pa.Table:
-        table = table.sort_by("value")
-        values, weights = table["value"].to_numpy(), table["count"].to_numpy().copy()
-        passes = np.zeros(len(values), np.int64)
+    def trim(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """The pass that removes each value, or 0."""
+        weights, passes = counted.copy(), np.zeros(len(values), np.int64)
         while np.count_nonzero(weights) > 1:
-            gaps = values - np.average(values, weights=weights)
-            deviation = np.sqrt(np.sum(weights * gaps**2) / (weights.sum() - 1))
+            gaps = values - (weights * values).sum() / weights.sum()
+            deviation = np.sqrt((weights * gaps**2).sum() / (weights.sum() - 1))
             outlying = (weights > 0) & (np.abs(gaps) > sigmas * deviation)
             if not outlying.any():
                 break
             passes[outlying] = passes.max() + 1
             weights[outlying] = 0
-        return table.set_column(2, "trim_pass", pa.array(passes)).filter(passes > 0)
+        return passes
 
-    schema = counts.withColumnRenamed("count", "trim_pass").schema.simpleString()
-    return counts.groupBy("group").applyInArrow(trim, schema)
+    @F.pandas_udf("array<bigint>")
+    def trim_groups(values: pd.Series, counted: pd.Series) -> pd.Series:
+        return pd.Series(map(trim, values, counted))
+
+    histograms = (
+        counts.repartition(shuffle_tasks(counts), "group")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("cells"))
+    )
+    passes = trim_groups("cells.value", "cells.count")
+    fates = F.inline(F.arrays_zip("cells.value", passes)).alias("value", "trim_pass")
+    return histograms.select("group", fates).where(F.col("trim_pass") > 0)
 
 
 def _trim_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:

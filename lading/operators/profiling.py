@@ -36,6 +36,13 @@ def column_kind(field: StructField) -> str:
     return "continuous" if isinstance(field.dataType, FractionalType) else "categorical"
 
 
+def columns_by_type(frame: DataFrame) -> list[list[str]]:
+    groups = defaultdict(list)
+    for name, data_type in frame.dtypes:
+        groups[data_type].append(name)
+    return list(groups.values())
+
+
 def filled(field: StructField) -> Column:
     """The column with NaN as null."""
     name = quoted(field.name)
@@ -113,22 +120,6 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     )
 
 
-def find_constant_columns(frame: DataFrame) -> DataFrame:
-    """Columns with one value or none. Comparing extremes finds them without counting values."""
-
-    def extremes(field: StructField) -> Column:
-        value = filled(field)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count(value).alias("filled_count"),
-            F.min(value).cast("string").alias("only_value"),
-            F.min(value).eqNullSafe(F.max(value)).alias("is_constant"),
-        )
-
-    found = frame.agg(F.array(*map(extremes, frame.schema)).alias("columns"))
-    return found.select(F.inline("columns")).where("is_constant").drop("is_constant")
-
-
 def find_missing_drift(frame: DataFrame, batch: str, margin: float = 0.25) -> DataFrame:
     """Batches in which a column's missing share exceeds the table's by more than ``margin``."""
     fields = [field for field in frame.schema if field.name != batch]
@@ -167,40 +158,13 @@ def find_duplicate_columns(frame: DataFrame, tolerance: float = 0.01) -> DataFra
     the first column that holds the same value. Rows share few patterns, and only those are
     compared pair by pair.
     """
-    by_type = defaultdict(list)
-    for name, data_type in sorted(frame.dtypes):
-        by_type[data_type].append(name)
-    groups = list(by_type.values())
-    names = [name for group in groups for name in group]
-    pairs = [pair for group in groups for pair in combinations(map(names.index, group), 2)]
-
-    arrays = [f"array({', '.join(map(quoted, group))}) AS g{i}" for i, group in enumerate(groups)]
-    first_equal = [
-        f"cast(array_position(g{i}, g{i}[{j}]) AS smallint)"
-        for i, group in enumerate(groups)
-        for j in range(len(group))
-    ]
-    pattern = F.expr(f"array({', '.join(first_equal)})").alias("pattern")
-    patterns = frame.selectExpr(*arrays).groupBy(pattern).count()
-
-    sides = F.arrays_zip(
-        int_array(a for a, _ in pairs).alias("a"), int_array(b for _, b in pairs).alias("b")
-    )
-    differs = ~F.get("pattern", "a").eqNullSafe(F.get("pattern", "b"))
-    return (
-        patterns.select("pattern", "count", F.inline(sides))
-        .groupBy("a", "b")
-        .agg(
-            F.sum(F.col("count") * differs.cast("int")).alias("differing_lines"),
-            F.sum("count").alias("lines"),
-        )
-        .where(F.col("differing_lines") <= F.col("lines") * F.lit(tolerance).cast("decimal(10,9)"))
-        .select(
-            F.get(text_array(names), "a").alias("column_a"),
-            F.get(text_array(names), "b").alias("column_b"),
-            "differing_lines",
-            (F.col("differing_lines") == 0).alias("is_duplicate"),
-        )
+    compared = union_all(_compare_columns(frame, sorted(names)) for names in columns_by_type(frame))
+    allowed = F.col("lines") * F.lit(tolerance).cast("decimal(10,9)")
+    return compared.where(F.col("differing_lines") <= allowed).select(
+        "column_a",
+        "column_b",
+        "differing_lines",
+        (F.col("differing_lines") == 0).alias("is_duplicate"),
     )
 
 
@@ -245,6 +209,27 @@ def fingerprint_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _compare_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For every two of these columns, in how many of all rows they differ."""
+    values = frame.selectExpr(f"array({', '.join(map(quoted, names))}) AS v")
+    first_equal = ", ".join(f"array_position(v, v[{i}])" for i in range(len(names)))
+    patterns = values.groupBy(F.expr(f"array({first_equal})").alias("pattern")).count()
+
+    pairs = list(combinations(range(len(names)), 2))
+    sides = F.arrays_zip(int_array(a for a, _ in pairs), int_array(b for _, b in pairs))
+    differs = ~F.get("pattern", "a").eqNullSafe(F.get("pattern", "b"))
+    return (
+        patterns.select("pattern", "count", F.inline(sides).alias("a", "b"))
+        .groupBy("a", "b")
+        .agg(
+            F.get(text_array(names), "a").alias("column_a"),
+            F.get(text_array(names), "b").alias("column_b"),
+            F.sum(F.col("count") * differs.cast("int")).alias("differing_lines"),
+            F.sum("count").alias("lines"),
+        )
+    )
+
+
 def _count_cells(frame: DataFrame) -> DataFrame:
     """Rows per column and value, missing ones included. Each kind is counted in its own type."""
     nulls = {name: F.lit(None).cast(data_type) for name, data_type in VALUE_COLUMNS.values()}

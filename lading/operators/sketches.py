@@ -1,4 +1,4 @@
-"""Approximate profiles. Tasks exchange small sketches instead of values, whatever the table's size."""
+"""Approximate profiles. Tasks exchange small sketches instead of values."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lading.operators.describe import finite_numbers, for_every_column
-from lading.operators.profiling import column_name, filled, stack_values
+from lading.operators.frames import union_all
+from lading.operators.profiling import column_name, columns_by_type, filled, stack_values
 
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -16,7 +17,7 @@ _HLL_REGISTER_BITS = 14
 
 
 def describe_approx(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact count and extremes of numeric columns, and percentiles within ``1/accuracy`` in rank."""
+    """Count and extremes of numeric columns, and percentiles within ``1/accuracy`` in rank."""
     names, values = finite_numbers(frame)
     sketched = values.groupBy("column_no").agg(
         F.count("*").alias("value_count"),
@@ -25,30 +26,41 @@ def describe_approx(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     percentiles = [F.col("found")[i].alias(name) for i, name in enumerate(PERCENTILES)]
-    summary = sketched.select("column_no", "value_count", "min_value", *percentiles, "max_value")
+    summary = sketched.select(
+        column_name(names), "value_count", "min_value", *percentiles, "max_value"
+    )
     return for_every_column(summary, names, "value_count")
 
 
 def estimate_distinct(frame: DataFrame) -> DataFrame:
     """Per column, the exact number of filled values and an estimate of the distinct ones."""
 
-    def measure(value: Column) -> Column:
-        count = F.count(value)
-        estimate = F.least(F.hll_sketch_estimate(_distinct_sketch(value)), count)
-        return F.struct(count.alias("filled_count"), estimate.alias("distinct_estimate"))
+    def sketch(names: list[str]) -> DataFrame:
+        values = stack_values(frame, [filled(frame.schema[name]) for name in names])
+        estimate = F.hll_sketch_estimate(_distinct_sketch("value"))
+        return (
+            values.where(F.isnotnull("value"))
+            .groupBy("column_no")
+            .agg(
+                column_name(names),
+                F.count("*").alias("filled_count"),
+                F.least(estimate, F.count("*")).alias("distinct_estimate"),
+            )
+        )
 
-    measured = frame.agg(F.array(*[measure(filled(f)) for f in frame.schema]).alias("columns"))
-    per_column = measured.select(F.posexplode("columns").alias("column_no", "found"))
-    return per_column.select(column_name(frame.columns), "found.*")
+    sketched = union_all(map(sketch, columns_by_type(frame)))
+    return for_every_column(sketched, frame.columns, "filled_count", "distinct_estimate")
 
 
 def estimate_distinct_cube(frame: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
-    """Rows and estimated distinct values for every combination of ``dimensions``, totals as null.
+    """Non-null and estimated distinct values per combination of ``dimensions``, totals as null.
 
     Rows are sketched once, at the finest grain. Totals merge those sketches.
     """
-    finest = frame.groupBy(*dimensions).agg(
-        F.count("*").alias("row_count"), _distinct_sketch(F.col(value)).alias("sketch")
+    finest = (
+        frame.where(F.isnotnull(value))
+        .groupBy(*dimensions)
+        .agg(F.count("*").alias("row_count"), _distinct_sketch(value).alias("sketch"))
     )
     return finest.cube(*dimensions).agg(
         F.sum("row_count").alias("row_count"),
@@ -81,6 +93,6 @@ def find_frequent_values(
     )
 
 
-def _distinct_sketch(value: Column) -> Column:
+def _distinct_sketch(value: str) -> Column:
     # Hashing first admits every type, and empty text, which the sketch itself would skip.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_REGISTER_BITS)
+    return F.hll_sketch_agg(F.xxhash64(value), _HLL_REGISTER_BITS)

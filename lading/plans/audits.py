@@ -148,7 +148,7 @@ def count_rows_by_stage(star: Star) -> DataFrame:
         ids.dropna().distinct(),
         *[stage(table, F.count_if(F.col("table_no") == i)) for i, table in enumerate(keys)],
     )
-    places = fill_places(star.cleaned, settings.geography_columns)
+    places = fill_places(star.places(), settings.geography_columns)
     per_place = count_stages(
         places.select(*settings.geography_columns).distinct(), stage(DIM_GEOGRAPHY, F.count("*"))
     )

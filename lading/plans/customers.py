@@ -29,7 +29,7 @@ def customer_history(star: Star) -> DataFrame:
 
 
 def customer_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ordering customer: orders, late and cancelled ones, their time span, products and sales."""
+    """Per customer: orders, late and cancelled ones, their time span, products and sales."""
     owned = orders.where(F.isnotnull("order_customer_id"))
     activity = owned.groupBy("order_customer_id").agg(
         F.count("*").alias("orders"),

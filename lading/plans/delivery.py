@@ -32,7 +32,7 @@ TREND_MEASURES = ("timed_orders", "timed_real_days", "timed_scheduled_days")
 
 def count_orders(orders: DataFrame) -> DataFrame:
     """Add what each order contributes to the additive measures."""
-    is_timed = F.isnotnull("lead_time_deviation")
+    shipped, timed = is_shipped(), F.isnotnull("lead_time_deviation")
 
     def only_if(condition: Column, value: Column | int = 1) -> Column:
         return F.when(condition, value).otherwise(0)
@@ -42,13 +42,13 @@ def count_orders(orders: DataFrame) -> DataFrame:
             "orders": F.lit(1),
             "cancelled_orders": only_if(is_cancelled()),
             "flagged_orders": only_if(is_flagged()),
-            "shipped_orders": only_if(is_shipped()),
+            "shipped_orders": only_if(shipped),
             "on_time_orders": only_if(is_on_time()),
-            "real_days": only_if(is_shipped(), F.col("days_real")),
-            "scheduled_days": only_if(is_shipped(), F.col("days_scheduled")),
-            "timed_orders": only_if(is_timed),
-            "timed_real_days": only_if(is_timed, F.col("days_real")),
-            "timed_scheduled_days": only_if(is_timed, F.col("days_scheduled")),
+            "real_days": only_if(shipped, F.col("days_real")),
+            "scheduled_days": only_if(shipped, F.col("days_scheduled")),
+            "timed_orders": only_if(timed),
+            "timed_real_days": only_if(timed, F.col("days_real")),
+            "timed_scheduled_days": only_if(timed, F.col("days_scheduled")),
         }
     )
 

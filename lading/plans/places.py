@@ -27,7 +27,7 @@ def find_untranslated_countries(
 
 
 def group_city_spellings(lines: DataFrame, place_names: PlaceNames) -> DataFrame:
-    """Raw city names within a country and state, grouped by typos under their commonest spelling."""
+    """The raw city names of each country and state, grouped under their commonest spelling."""
     place = ["order_country", "order_state", "order_city"]
     translated = translate(lines.select(*place).dropna(), {"order_country": place_names["country"]})
     cities = translated.groupBy(*place).agg(F.count("*").alias("line_count"))

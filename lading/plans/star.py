@@ -1,6 +1,6 @@
 """The star schema: five dimensions and two facts, and the views that join them again."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -68,12 +68,16 @@ class Star:
     def geography(self) -> DataFrame:
         """The keyed places. Unlike the other members, first use runs Spark jobs."""
         if self._geography is None:
-            self._geography = number_places(self.cleaned, self.settings.geography_columns)
+            self._geography = number_places(self.places(), self.settings.geography_columns)
         return self._geography
 
     def clean(self, raw: DataFrame) -> DataFrame:
         return clean_lines(raw, self.place_names, self.settings.cleaning)
 
+    def places(self) -> DataFrame:
+        """Each line's ``row_seq`` and cleaned place."""
+        return self.clean(self.lines.select(ROW_SEQ, *self.settings.geography_columns))
+
     def with_geography_key(self, cleaned: DataFrame) -> DataFrame:
         return attach_geography_key(cleaned, self.geography, self.settings.geography_columns)
 
@@ -84,36 +88,47 @@ class Star:
 
     def orders(self) -> DataFrame:
         """Each order's first accepted line, cleaned, with its place spelt out."""
-        return fill_places(self._first_lines("order_id"), self.settings.geography_columns)
+        orders = self.clean(_first_lines(self.accepted, "order_id"))
+        return fill_places(orders, self.settings.geography_columns)
 
     def items(self) -> DataFrame:
         """Each order item's first accepted line, cleaned."""
-        return self._first_lines("order_item_id")
+        return self.clean(_first_lines(self.accepted, "order_item_id"))
 
-    def table(self, name: str, keep_null_key: bool = False) -> DataFrame:
+    def table(self, name: str, keep_null_key: bool = False, one_per_key: bool = False) -> DataFrame:
         """One table, with its declared columns and types.
 
         The header's sales and profit are those of the order's first line, not order totals.
         ``keep_null_key`` leaves a row for lines without the table's key, for a check to find.
+        ``one_per_key`` cuts the line fact, too, to the first line of each key.
         """
+        columns = self.settings.tables[name]
         if name == DIM_GEOGRAPHY:
-            return conform(self.geography, warehouse_schema(self.settings.tables[name]))
-        if name == FACT_LINEITEM:
-            return self.fit(self.clean(self.accepted), name)
-        return self.fit(self._first_lines(PRIMARY_KEYS[name], keep_null_key), name)
-
-    def tables(self, keep_null_keys: bool = False) -> dict[str, DataFrame]:
-        return {name: self.table(name, keep_null_keys) for name in self.settings.tables}
-
-    def fit(self, cleaned: DataFrame, table: str) -> DataFrame:
-        """Cleaned lines as rows of ``table``."""
-        columns = self.settings.tables[table]
-        keyed = self.with_geography_key(cleaned) if GEOGRAPHY_KEY in columns else cleaned
-        return conform(keyed, warehouse_schema(columns))
-
-    def _first_lines(self, key: str, keep_null_key: bool = False) -> DataFrame:
-        lines = self.accepted if keep_null_key else self.accepted.where(F.isnotnull(key))
-        return self.clean(first_per_key(lines, key, ROW_SEQ))
+            return conform(self.geography, warehouse_schema(columns))
+        lines = self.accepted.select(*self._raw_columns(columns))
+        if one_per_key or name != FACT_LINEITEM:
+            lines = _first_lines(lines, PRIMARY_KEYS[name], keep_null_key)
+        rows = self.clean(lines)
+        if GEOGRAPHY_KEY in columns:
+            rows = self.with_geography_key(rows)
+        return conform(rows, warehouse_schema(columns))
+
+    def tables(self, **options: bool) -> dict[str, DataFrame]:
+        """All tables of the settings, with the options of :meth:`table`."""
+        return {name: self.table(name, **options) for name in self.settings.tables}
+
+    def _raw_columns(self, columns: Sequence[str]) -> list[str]:
+        """The columns of the lines that ``columns`` are made from."""
+        derived = {
+            GEOGRAPHY_KEY: self.settings.geography_columns,
+            "lead_time_deviation": ("days_real", "days_scheduled"),
+        }
+        needed = {source for name in (ROW_SEQ, *columns) for source in derived.get(name, [name])}
+        return [name for name in self.lines.columns if name in needed]
+
+
+def _first_lines(lines: DataFrame, key: str, keep_null_key: bool = False) -> DataFrame:
+    return first_per_key(lines if keep_null_key else lines.where(F.isnotnull(key)), key, ROW_SEQ)
 
 
 def declared_keys(settings: Settings = DEFAULT_SETTINGS) -> list[Key]:

@@ -133,7 +133,7 @@ def late_delivery_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 _ORDERS_BY_FACTOR = stacked(
     f"""SELECT '{factor}' AS factor, {level} AS level, (NOT on_time)::INT AS late,
-        avg(late) OVER ({"" if factor == "shipping_mode" else "PARTITION BY shipping_mode"}) AS usual
+        avg(late) OVER (PARTITION BY if(factor = 'shipping_mode', '', shipping_mode)) AS usual
     FROM headers WHERE shipped"""
     for factor, level in {
         "shipping_mode": "shipping_mode",

@@ -50,8 +50,8 @@ cells AS (
     SELECT file_name, line_no, column_name, typed, fields[found_position] AS field,
         if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, field) AS as_text,
         if(field SIMILAR TO '[+-]?\d+', try_cast(field AS BIGINT), NULL) AS as_bigint,
-        if(field SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
-            AND isfinite(try_cast(field AS DOUBLE)), try_cast(field AS DOUBLE), NULL) AS as_double
+        if(field SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?',
+            try_cast(field AS DOUBLE), NULL) AS as_double
     FROM body JOIN layout USING (file_name) LEFT JOIN declared USING (column_name)
     WHERE surplus = 0)"""
 

@@ -42,8 +42,7 @@ _COLUMN_COUNTS = stacked(
     f"""SELECT '{name}' AS column_name, '{_KINDS[kind]}' AS kind,
         '{kind.simpleString()}' AS data_type, coalesce(sum(n), 0)::BIGINT AS row_count,
         coalesce(sum(n) FILTER (v IS NOT NULL), 0)::BIGINT AS filled_count,
-        count(v) AS distinct_count, coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count,
-        min(v)::VARCHAR AS lowest
+        count(v) AS distinct_count, coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count
     FROM (SELECT {_filled(name)} AS v, count(*) AS n FROM order_lines GROUP BY v)"""
     for name, kind in SOURCE_TYPES.items()
 )
@@ -76,11 +75,12 @@ SELECT column_name, missing_pct, missing_rank FROM ({RAW_PROFILE_REPORT_SQL})"""
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Source columns with one value or none."""
-    return profiling.find_constant_columns(source_columns(spark, folder))
+    dead = raw_profile_report(spark, folder).where("is_constant")
+    return dead.select("column_name", "filled_count", "distinct_count")
 
 
 CONSTANT_COLUMNS_SQL = f"""
-SELECT column_name, filled_count, lowest AS only_value
+SELECT column_name, filled_count, distinct_count
 FROM ({_COLUMN_COUNTS}) WHERE distinct_count <= 1"""
 
 
@@ -233,7 +233,8 @@ def null_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 NULL_DRIFT_BY_FILE_SQL = stacked(
     f"""SELECT source_file, '{name}' AS column_name, count(*) AS file_lines,
-        count(*) - count({_filled(name)}) AS missing_lines, missing_lines / file_lines AS file_share,
+        count(*) - count({_filled(name)}) AS missing_lines,
+        missing_lines / file_lines AS file_share,
         sum(missing_lines) OVER () / sum(file_lines) OVER () AS overall_share
     FROM order_lines GROUP BY source_file QUALIFY round(file_share - overall_share, 12) > 0.25"""
     for name in SOURCE_TYPES

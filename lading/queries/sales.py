@@ -60,7 +60,7 @@ FROM {_PRICED_ITEMS} GROUP BY ALL""")
 
 
 def product_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All products by sales with their cumulative share, to find the few that carry the business."""
+    """All products by sales with their cumulative share, to find the few that matter most."""
     return sales.rank_products(plain_star(spark, folder).items())
 
 

@@ -9,7 +9,7 @@ from lading.operators.frames import union_all
 from lading.plans.cleaning import CLEAN, QUARANTINE
 from lading.queries.inputs import new_store, order_lines, place_names
 from lading.queries.landing import CSV_LATIN1_SCAN_SQL
-from lading.queries.shared_sql import PLACE, REJECTED, cleaned, over_lines
+from lading.queries.shared_sql import REJECTED, cleaned, over_lines
 from lading.schema import (
     DIM_GEOGRAPHY,
     GEOGRAPHY_COLUMNS,
@@ -179,12 +179,6 @@ def stream_geography_keys(spark: SparkSession, folder: str) -> DataFrame:
     return places.select(*GEOGRAPHY_COLUMNS, GEOGRAPHY_KEY, F.col("count").alias("line_count"))
 
 
-# The keys are these as long as row_seq follows the order of arrival.
-STREAM_GEOGRAPHY_KEYS_SQL = over_lines(
-    f"SELECT {PLACE}, geography_key, count(*) AS line_count FROM keyed GROUP BY ALL"
-)
-
-
 def stream_review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """Match the streams of quarantined lines and of reviews; how long each line waited."""
     store = new_store(spark, "turnaround")

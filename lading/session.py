@@ -9,6 +9,12 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many similar queries in one session. Keep their compiled code, and spare the
+    # compiler a look into per-session class files, of which there are none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM doesn't compile longer methods, which wide rows easily produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +44,17 @@ class DropFolder:
         self._spark = spark
         self._files = Files(spark)
         self.folder = self._files.qualify(folder)
+        # The path of a file directly in the folder has this many slashes.
+        self._slashes = self.folder.rstrip("/").count("/") + 1
         self._text = spark.read.options(**_TEXT_OPTIONS).text(self.folder)
         self.lines = self._decode(self._text)
 
     @cached_property
     def stored_names(self) -> list[str]:
         """The taken files, from the very listing that ``lines`` is read from."""
-        paths = (urlsplit(path).path.split("/") for path in self._text.inputFiles())
-        return sorted(unquote(path[-1]) for path in paths if len(path) == self._file_depth)
+        paths = (path.replace(":///", ":/") for path in self._text.inputFiles())
+        own = (path for path in paths if path.count("/") == self._slashes)
+        return sorted(unquote(path.rsplit("/", 1)[1]) for path in own)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """``lines`` as a stream that takes each file, present or future, once."""
@@ -85,7 +88,7 @@ class DropFolder:
         )
 
     def archive(self, archive_folder: str, names: Iterable[str]) -> None:
-        """Move the named files, if still here. A name that the archive has stays, with a warning."""
+        """Move those of the named files that are here, unless the archive has their name."""
 
         def move(name: str) -> None:
             try:
@@ -95,30 +98,31 @@ class DropFolder:
 
         self._files.make_folder(archive_folder)
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, set(names).intersection(self.stored_names)))
-
-    @cached_property
-    def _file_depth(self) -> int:
-        """How many pieces the path of a file directly in the folder splits into."""
-        after_scheme = self.folder.split(":", 1)[1]
-        has_host = after_scheme.startswith("//")
-        return after_scheme.rstrip("/").count("/") + (0 if has_host else 2)
+            moves = [pool.submit(move, name) for name in set(names) & set(self.stored_names)]
+        for finished in moves:
+            finished.result()
 
     def _decode(self, text: DataFrame) -> DataFrame:
-        path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-        # Spark reports names as they stand in a URI, where a plus sign is itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+        slashes = F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
         # The text reader hands over a line's bytes without checking that they are UTF-8.
         raw = F.col("value").cast("binary")
-        length = F.length(raw) - F.col("value").endswith("\r").cast("int")
-        return text.where(F.size(F.split(path, "/")) == self._file_depth).select(
-            _real_name(name).alias("file_name"),
+        without_return = F.substr(raw, F.lit(1), F.length(raw) - 1)
+        line = F.when(F.col("value").endswith("\r"), without_return).otherwise(raw)
+        return text.where(slashes == self._slashes).select(
+            _real_name(_from_uri(F.col("_metadata.file_name"))).alias("file_name"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.decode(F.substr(raw, F.lit(1), length), "ISO-8859-1").alias("text"),
+            F.decode(line, "ISO-8859-1").alias("text"),
         )
 
 
+def _from_uri(name: Column) -> Column:
+    """Undo percent-encoding. In a URI's path, unlike in a form, a plus sign is itself."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)
+
+
 def _real_name(stored: Column) -> Column:
     decoded = F.try_url_decode(F.substr(stored, F.lit(len(ESCAPE_PREFIX) + 1)))
     return F.coalesce(F.when(stored.startswith(ESCAPE_PREFIX), decoded), stored)

@@ -7,8 +7,8 @@ from lading.sources.store import Transaction
 
 # Ids are handed out roughly in time order, so a delivery touches few ranges of them. Ranges wrap
 # around into a fixed number of parts. Changing either figure means rebuilding the stored tables.
-RANGE_BITS = 24
-PART_COUNT = 1024
+RANGE_BITS = 22
+PART_COUNT = 4096
 
 
 class KeyRanges:

@@ -25,7 +25,7 @@ def load_place_names(table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) ->
     entries = table.select("kind", "source_name", "english_name").dropna()
     head = entries.take(max_inline + 1)
     if len(head) <= max_inline:
-        lowest_last = sorted(head, reverse=True)
-        return {kind: {old: new for k, old, new in lowest_last if k == kind} for kind in PLACE_KINDS}
+        head.sort(reverse=True)
+        return {kind: {old: new for k, old, new in head if k == kind} for kind in PLACE_KINDS}
     unique = entries.groupBy("kind", "source_name").agg(F.min("english_name"))
     return {kind: unique.where(F.col("kind") == kind).drop("kind") for kind in PLACE_KINDS}

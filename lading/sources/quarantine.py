@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lading.operators.frames import shuffle_tasks
 from lading.operators.joins import lookup
 from lading.schema import PERSONAL_COLUMNS, SOURCE_FILE
-from lading.sources.store import CSV, TableStore
+from lading.sources.formats import CSV
+from lading.sources.store import TableStore
 
 _REJECTED, _COVERED, _RUN = "rejected_lines", "covered_files", "quarantine_run"
 
@@ -22,11 +24,10 @@ class QuarantineFolder:
     def write(self, rejected: DataFrame, covered: DataFrame, order: str) -> None:
         """Store ``rejected``, sorted by ``order``, for all source files that ``covered`` names."""
         # Ranges keep a file's lines together, yet spread a very large file over several tasks.
-        tasks = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
         lines = (
             rejected.drop(*PERSONAL_COLUMNS)
             .withColumn("file", _folder_name(F.col(SOURCE_FILE)))
-            .repartitionByRange(tasks, "file", order)
+            .repartitionByRange(shuffle_tasks(rejected), "file", order)
             .sortWithinPartitions("file", order)
         )
         files = covered.select(SOURCE_FILE).distinct()

@@ -12,38 +12,56 @@ import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from lading.functions.columns import text_array, text_map
+from lading.functions.columns import int_array, text_array, text_map
 from lading.functions.csv_fields import count_fields, is_missing_token, read_field, split_fields
-from lading.schema import IRREGULAR_HEADERS, REAL, SOURCE_TYPES, TEXT, WHOLE
+from lading.schema import IRREGULAR_HEADERS, REAL, ROW_SEQ, SOURCE_FILE, SOURCE_TYPES, TEXT, WHOLE
 
 _BLOCK = ["file_name", "block"]
 
+# The blocks that tasks read are cut further, to 2**13 lines, which spreads the parsing evenly.
+_BLOCK_LINE_BITS = 13
+
 
 def read_records(lines: DataFrame) -> DataFrame:
     """``file_name``, ``record_no`` (from 1) and the source columns of each well-formed record.
 
     Columns that a file lacks are null, as are missing values and numbers that can't be read.
     """
-    records = _locate(lines).where(F.col("record_no") > 0)
-    arranged = records.withColumn("fields", split_fields(F.col("text"))).select(
-        "file_name", "record_no", *[_field(i).alias(name) for i, name in enumerate(SOURCE_TYPES)]
-    )
-    return arranged.withColumns(
-        {name: read_field(F.col(name), kind) for name, kind in SOURCE_TYPES.items()}
+
+    def read_all(kind: DataType) -> Column:
+        fields = F.transform(int_array(_column_numbers(kind)), _field)
+        return F.transform(fields, lambda field: read_field(field, kind))
+
+    # One loop per type, because an expression per column makes a method too long for the JIT.
+    records = (
+        _locate(lines)
+        .where(F.col("record_no") > 0)
+        .withColumn("fields", split_fields(F.col("text")))
+        .withColumns({kind.typeName(): read_all(kind) for kind in (TEXT, WHOLE, REAL)})
     )
+    columns = [
+        f"{kind.typeName()}[{_column_numbers(kind).index(i)}] AS {name}"
+        for i, (name, kind) in enumerate(SOURCE_TYPES.items())
+    ]
+    return records.selectExpr("file_name", "record_no", *columns)
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """Add a ``row_seq`` that sorts records by their ``source_file``, then by ``record_no``."""
+    return records.withColumn(ROW_SEQ, F.struct(SOURCE_FILE, "record_no"))
 
 
 def find_bad_records(lines: DataFrame) -> DataFrame:
     """Lines with too few or too many fields, and numbers that can't be read, by line number."""
-    numeric = [i for i, kind in enumerate(SOURCE_TYPES.values()) if kind != TEXT]
-    whole = [i for i, kind in enumerate(SOURCE_TYPES.values()) if kind == WHOLE]
+    whole, numeric = _column_numbers(WHOLE), int_array(_column_numbers(WHOLE, REAL))
     width, header_width, column_no = F.col("width"), F.col("header_width"), F.col("column_no")
 
     body = _locate(lines).where((width > 0) & ~F.col("record_no").eqNullSafe(0))
     cells = (
         body.withColumn("fields", split_fields(F.col("text")))
-        .withColumn("column_no", F.explode_outer(F.when(width == header_width, F.lit(numeric))))
+        .withColumn("column_no", F.explode_outer(F.when(width == header_width, numeric)))
         .withColumn("field_text", _field(column_no))
     )
     text = F.col("field_text")
@@ -107,10 +125,12 @@ def find_header_drift(lines: DataFrame) -> DataFrame:
 
 def _measure(lines: DataFrame) -> DataFrame:
     """Add each line's number of fields, and a position that rises within its block."""
-    return lines.select(
-        *_BLOCK,
+    piece = F.shiftright("position", _BLOCK_LINE_BITS).alias("piece")
+    return lines.withColumn("position", F.monotonically_increasing_id()).select(
+        "file_name",
+        F.struct("block", piece).alias("block"),
+        "position",
         "text",
-        F.monotonically_increasing_id().alias("position"),
         count_fields(F.col("text")).alias("width"),
     )
 
@@ -145,11 +165,11 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     candidate = F.when(F.col("width") > 0, F.struct("block", "first", "width"))
     file = Window.partitionBy("file_name")
     fitting = F.when(F.col("width") == F.col("header.width"), F.col("lines"))
+    names = F.transform(split_fields(F.col("header.first.text")), _column_for_header)
     blocks = (
         widths.withColumn("header", F.min(candidate).over(file))
-        .groupBy(*_BLOCK, "header")
+        .groupBy(*_BLOCK, F.col("header.width").alias("header_width"), names.alias("names"))
         .agg(F.sum("lines").alias("lines"), F.sum(fitting).alias("fitting"))
-        .withColumn("names", F.transform(split_fields(F.col("header.first.text")), _column_for_header))
     )
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     field_numbers = F.transform(
@@ -157,14 +177,18 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     )
     return blocks.select(
         *_BLOCK,
-        F.col("header.width").alias("header_width"),
+        "header_width",
         field_numbers.alias("field_numbers"),
         F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
         F.zeroifnull(F.sum("fitting").over(earlier)).alias("fitting_before"),
     )
 
 
-def _field(column_no: Column | int) -> Column:
+def _column_numbers(*kinds: DataType) -> list[int]:
+    return [i for i, kind in enumerate(SOURCE_TYPES.values()) if kind in kinds]
+
+
+def _field(column_no: Column) -> Column:
     """The text of a source column, by its declared number; null if the file lacks it."""
     return F.get("fields", F.get("field_numbers", column_no))
 

@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 def record_run(spark: SparkSession, folder: str, report: Any) -> None:
     """Add the fields of the dataclass ``report``, with the time at which the run ended."""
-    now = datetime.now(timezone.utc)
+    now = datetime.now(UTC)
     entry = json.dumps({"finished_at": now.isoformat(), **asdict(report)})
     log.info("%s", entry)
     Files(spark).create_text(f"{folder}/{now:%Y%m%dT%H%M%S%f}.json", entry + "\n")

@@ -14,40 +14,13 @@ stops early is never seen. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lading.sources.files import Files
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-# UTF-8 CSV from which every value reads back as it was, except that empty text becomes null.
-CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-        # One task reads a multi-line file whole, so no file may grow without bound.
-        "maxRecordsPerFile": "1000000",
-    },
-)
+from lading.sources.formats import PARQUET, FileFormat
 
 
 class Snapshot:
@@ -79,11 +52,9 @@ class Snapshot:
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """All of ``table``, or only the named parts (see :meth:`Transaction.replace_parts`)."""
-        paths, file_format = self.paths(table, parts), self._store.file_format
+        paths = self.paths(table, parts)
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self._store.spark.read.load(
-            paths, file_format.name, schema, recursiveFileLookup=True, **file_format.options
-        )
+        return self._store.file_format.read(self._store.spark, paths, schema)
 
     def tables(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in self}
@@ -113,19 +84,11 @@ class Transaction(Snapshot):
             self._tables.pop(table, None)
 
     def append(self, tables: Mapping[str, DataFrame], folder_per: str | None = None) -> None:
-        """Add rows to several tables, written side by side.
-
-        With ``folder_per``, that column's values name subfolders and aren't stored as a column.
-        """
-        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
-            in_job_group = inheritable_thread_target(self._store.spark)
-            writes = [
-                pool.submit(in_job_group(self._write), frame, table, folder_per)
-                for table, frame in tables.items()
-            ]
-        for write, (table, frame) in zip(writes, tables.items()):
+        """Add rows to several tables. The column ``folder_per`` only names subfolders."""
+        self._store.file_format.write(tables, self.folder, folder_per)
+        for table, frame in tables.items():
             rows = frame.drop(folder_per) if folder_per else frame
-            self._add_parts(table, rows, {self._name: write.result()})
+            self._add_parts(table, rows, {self._name: f"{self._name}/{table}"})
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give several tables new contents."""
@@ -148,17 +111,13 @@ class Transaction(Snapshot):
         text = json.dumps({"runs": runs, "tables": self._tables})
         self._store.files.create_text(self._commit_path(), text)
 
-    def _write(self, frame: DataFrame, name: str, folder_per: str | None) -> str:
-        file_format = self._store.file_format
-        frame.write.save(
-            f"{self.folder}/{name}", file_format.name, partitionBy=folder_per, **file_format.options
-        )
-        return f"{self._name}/{name}"
-
     def _write_parts(self, frame: DataFrame, name: str) -> dict[str, str]:
-        path = self._write(frame, name, "part")
-        folders = self._store.files.names(f"{self.folder}/{name}")
-        return {f.removeprefix("part="): f"{path}/{f}" for f in folders if f.startswith("part=")}
+        self._store.file_format.write({name: frame}, self.folder, by="part")
+        return {
+            folder.removeprefix("part="): f"{self._name}/{name}/{folder}"
+            for folder in self._store.files.names(f"{self.folder}/{name}")
+            if folder.startswith("part=")
+        }
 
     def _add_parts(self, table: str, rows: DataFrame, parts: Mapping[str, str]) -> None:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "parts": {}})

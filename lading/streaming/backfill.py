@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lading.functions.dates import to_epoch_seconds
 from lading.sources.files import Files
-from lading.workspace import scratch_folder
+from lading.workspace import SCRATCH_OPTIONS, scratch_folder
 
 WAVE = "wave"
 DEFAULT_WAVES = 3
@@ -35,7 +35,8 @@ def backfill(
     with scratch_folder(spark) as folder:
         feeds, streams = [f"{folder}/{i}" for i in range(len(tables))], []
         for feed, (table, time) in zip(feeds, tables):
-            assign_waves(table, time, waves).write.parquet(f"{feed}/waiting", partitionBy=WAVE)
+            writer = assign_waves(table, time, waves).write.options(**SCRATCH_OPTIONS)
+            writer.parquet(f"{feed}/waiting", partitionBy=WAVE)
             files.make_folder(f"{feed}/arrived")
             reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{feed}/arrived"))

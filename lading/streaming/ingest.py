@@ -47,4 +47,8 @@ def ingest_drop_folder(
     # Listed before the stream starts, so every listed file is staged once it has caught up.
     drop = DropFolder(spark, settings.folders.landing)
     commit_batches(drop.stream_lines(files_per_batch), staging, stage).awaitTermination()
+    if CLEAN not in staging.snapshot():
+        # No file has come yet. Readers should find empty tables rather than none.
+        with staging.transaction() as transaction:
+            stage(transaction, drop.lines.limit(0))
     drop.archive(settings.folders.archive, drop.stored_names)

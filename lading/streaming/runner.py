@@ -9,9 +9,11 @@ from lading.sources.store import TableStore, Transaction
 
 
 def triggered(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval`` (such as '1 minute'), or else until it has caught up."""
+    """A writer that runs every ``interval`` (such as '1 minute'), or until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def commit_batches(

@@ -13,6 +13,9 @@ from lading.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks read back what few tasks wrote.
+SCRATCH_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
@@ -36,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, now, and cut its lineage. Best for narrow rows that are read whole."""
+    """Compute ``frame`` once, now, and cut its lineage. Best for rows that are read whole."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -47,7 +50,7 @@ def spill(frame: DataFrame, folder: str) -> DataFrame:
     Unlike a checkpoint, the result lets readers skip columns and tells Spark its true size.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**SCRATCH_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
