@@ -14,17 +14,19 @@ from lading.sources.store import TableStore
 from lading.workspace import scratch_folder, spill
 
 
-def publish_star(store: TableStore, star: Star, alongside: Tables | None = None) -> dict[str, int]:
-    """Replace everything in ``store`` by the star's tables, and return their row counts.
+def publish_star(
+    store: TableStore, tables: Tables, settings: Settings = DEFAULT_SETTINGS
+) -> dict[str, int]:
+    """Replace everything in ``store`` by ``tables``, and return the row counts of the star's.
 
     The keys are checked on the written files, before anyone can see them. If one is broken, this
     raises :class:`lading.operators.keys.KeyViolation` and the old tables stay.
     """
     with store.transaction() as transaction:
         transaction.clear(*transaction)
-        transaction.append({**star.tables(keep_null_key=True), **(alongside or {})})
-        written = {table: transaction.read(table) for table in star.settings.tables}
-        return require_keys(written, declared_keys(star.settings))
+        transaction.append(tables)
+        written = {table: transaction.read(table) for table in settings.tables}
+        return require_keys(written, declared_keys(settings))
 
 
 def rebuild_warehouse(
@@ -42,7 +44,8 @@ def rebuild_warehouse(
         staged = spill(judged, folder)
         geography = Star(lines, place_names, settings).geography
         star = Star(staged.where(F.isnull("reason")), place_names, settings, geography)
-        return publish_star(store, star, {QUARANTINE: staged.where(F.isnotnull("reason"))})
+        set_aside = staged.where(F.isnotnull("reason"))
+        return publish_star(store, {**star.tables(), QUARANTINE: set_aside}, settings)
 
 
 def rebuild_from_staging(spark: SparkSession, settings: Settings) -> dict[str, int]:

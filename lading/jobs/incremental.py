@@ -30,7 +30,7 @@ def load_increment(
 
     Stored rows never change, so only new rows are written and only the stored keys are read.
     Known places keep their geography key, and new ones get the next numbers. The quarantined
-    lines are appended in the same commit.
+    lines are appended in the same commit. The first run starts from an empty store.
     """
     with store.transaction() as transaction:
         known = transaction.read(DIM_GEOGRAPHY) if DIM_GEOGRAPHY in transaction else None
@@ -73,8 +73,8 @@ def yearly_runs(lines: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
     No lines make one empty run, so that loading them still creates the tables.
     """
-    years = lines.select(F.year(F.col(LANDED_AT).cast("date"))).distinct().collect()
-    for year in sorted(year for (year,) in years) or [1]:
-        # A range on the stored column, unlike year(), lets the scan skip other years' row groups.
-        start, end = (F.lit(f"{y:04d}").cast("timestamp_ntz") for y in (year, year + 1))
-        yield year, lines.where((F.col(LANDED_AT) >= start) & (F.col(LANDED_AT) < end))
+    arrival = F.year(F.col(LANDED_AT).cast("date"))
+    spans = lines.groupBy(arrival).agg(F.min(ROW_SEQ), F.max(ROW_SEQ)).collect()
+    for year, first, last in sorted(spans) or [(0, 0, 0)]:
+        # The range changes no result. Unlike the year, it lets the scan skip other row groups.
+        yield year, lines.where((arrival == year) & F.col(ROW_SEQ).between(first, last))

@@ -68,9 +68,10 @@ def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadRe
         rejected = spill(star.quarantine().drop(ROW_SEQ), folder)
         QuarantineFolder(spark, settings.folders.quarantine).write(rejected, lines, "record_no")
         counts = (len(drop.stored_names), lines.count(), rejected.count())
-        files = labels(spark, name=drop.stored_names)
+        tables = star.tables(keep_null_key=True)
+        tables[_UNARCHIVED] = labels(spark, name=drop.stored_names)
         try:
-            written = publish_star(warehouse, star, {_UNARCHIVED: files})
+            written = publish_star(warehouse, tables, settings)
         except KeyViolation as violation:
             return LoadReport(REFUSED, *counts, problem=str(violation))
     return LoadReport(PUBLISHED, *counts, written)

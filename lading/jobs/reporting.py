@@ -22,13 +22,13 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     before it to ``<folder>/earlier``. Returns figures per column, computed from the written files;
     if nothing was lost they equal those that ``fingerprint_tables`` gives for ``tables``.
     """
-    files, stamp = Files(spark), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    current, pending = f"{folder}/current", f"{folder}/pending-{stamp}"
-    CSV.write(tables, pending)
-    if files.exists(current):
-        files.make_folder(f"{folder}/earlier")
-        files.move(current, f"{folder}/earlier/until-{stamp}")
-    files.move(pending, current)
+    files, current = Files(spark), f"{folder}/current"
+    with files.own_path(f"{folder}/pending-") as pending:
+        CSV.write(tables, pending)
+        if files.exists(current):
+            files.make_folder(f"{folder}/earlier")
+            files.move(current, f"{folder}/earlier/until-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        files.move(pending, current)
     return fingerprint_tables(
         {name: CSV.read(spark, [f"{current}/{name}"], rows.schema) for name, rows in tables.items()}
     )

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.operators.joins import lookup
+from lading.operators.joins import lookup, with_group_aggregates
 from lading.workspace import checkpoint, scratch_folder, spill
 
 
 def group_by_shared_tokens(nodes: DataFrame, tokens: DataFrame, node: str) -> DataFrame:
     """Add ``group_id`` to ``nodes``: the lowest node reached by any chain of shared tokens.
 
-    ``tokens`` has the columns ``node`` and ``token``. The holders of a token are each linked to
-    its lowest holder, never to one another, so a common token costs one link per holder.
+    ``tokens`` has distinct rows of ``node`` and ``token``. The holders of a token are each linked
+    to its lowest holder, never to one another, so a common token costs one link per holder.
     """
-    held = tokens.select(F.col(node).alias("high"), "token").dropna()
-    lowest = held.groupBy("token").agg(F.min("high").alias("low"), F.max("high").alias("highest"))
-    shared = lowest.where(F.col("low") < F.col("highest")).drop("highest")
-    links = lookup(held, shared, ["token"]).select("high", "low")
+    held = with_group_aggregates(tokens.dropna(), "token", node, lowest=(F.min, node))
+    links = held.select(node, "lowest")
     grouped = lookup(nodes, connected_components(links), {node: "node"})
     return grouped.withColumn("group_id", F.coalesce("group_id", node))
 
@@ -34,25 +32,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch_folder(links.sparkSession) as folder:
         edges = spill(ends.where(F.col("high") > F.col("low")).distinct(), folder)
         while not _is_settled(edges):
-            edges = spill(_small_star(_large_star(edges)).distinct(), folder)
+            edges = spill(_large_star(edges).distinct(), folder)
+            edges = spill(_small_star(edges).distinct(), folder)
         return checkpoint(edges.toDF("node", "group_id"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest neighbour."""
-    joined = lookup(edges, _lowest_neighbours(edges), {"low": "node"})
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    """Link each node's higher neighbours to the lowest of it and its neighbours."""
+    both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
+    around = with_group_aggregates(both_ways, "node", "neighbour", lowest=(F.min, "neighbour"))
+    higher = around.where(F.col("neighbour") > F.col("node"))
+    return higher.select(F.col("neighbour").alias("high"), F.least("lowest", "node").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's lower neighbours to the lowest of them."""
-    joined = lookup(edges, _lowest_neighbours(edges), {"high": "node"})
+    """Link each node and its lower neighbours to the lowest of them."""
+    around = with_group_aggregates(edges, "high", "low", lowest=(F.min, "low"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
+    return around.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
 def _is_settled(edges: DataFrame) -> bool:

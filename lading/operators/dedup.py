@@ -1,7 +1,9 @@
 """Choosing among rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,17 @@ def mark_repeats(frame: DataFrame, key: Column, sequence: str, flag: str) -> Dat
         .withColumn(flag, key.isNotNull() & F.col("_is_first").isNull())
         .drop("_is_first")
     )
+
+
+def drop_nearby_repeats(frame: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each run of some thousand rows, without a shuffle.
+
+    A streaming ``dropDuplicates`` shuffles every row as it is, and streams allow no window. Put
+    ahead of it, this stops a key with very many rows from sending them all to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return frame.mapInArrow(thin, frame.schema)

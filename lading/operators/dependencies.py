@@ -15,6 +15,9 @@ from lading.operators.sketches import estimate_distinct
 # One task compares about this many rows with each other.
 ROWS_PER_LOT = 50_000
 
+# What xxhash64 gives for null: its seed.
+_MISSING = 42
+
 _PROPOSAL = pa.schema(
     {
         "entity_key": pa.string(),
@@ -44,10 +47,10 @@ def measure_dependencies(
 
     def compare(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("_draw")
-        rows = np.column_stack([lot[name].fill_null(0).to_numpy() for name in names])
+        rows = np.column_stack([lot[name].to_numpy() for name in names])
 
         def tally(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-            both_filled = (left != 0) & (right != 0)
+            both_filled = (left != _MISSING) & (right != _MISSING)
             return [both_filled.sum(axis=0), (both_filled & (left == right)).sum(axis=0)]
 
         by_chance, tallies = tally(rows[:-1], rows[1:]), []
@@ -55,20 +58,20 @@ def measure_dependencies(
             key_values = rows[:, names.index(key)]
             order = np.argsort(key_values, kind="stable")
             left, right = order[:-1], order[1:]
-            paired = (key_values[left] == key_values[right]) & (key_values[left] != 0)
+            paired = (key_values[left] == key_values[right]) & (key_values[left] != _MISSING)
             by_key = tally(rows[left[paired]], rows[right[paired]])
             tallies.append(pa.table([[key] * len(names), names, *by_key, *by_chance], tally_names))
         return pa.concat_tables(tallies)
 
     tally_names = ["key_column", "column_name", "pairs", "agreeing", "any_pairs", "any_agreeing"]
     schema = ", ".join(f"{n} {'string' if i < 2 else 'bigint'}" for i, n in enumerate(tally_names))
-    hashes = [F.when(v.isNotNull(), F.xxhash64(v)).alias(name) for name, v in values.items()]
+    hashes = [F.xxhash64(value).alias(name) for name, value in values.items()]
     agreement = F.try_divide(F.sum("agreeing"), F.sum("pairs"))
     chance = F.try_divide(F.sum("any_agreeing"), F.sum("any_pairs"))
     return (
         frame.select(F.xxhash64(row_id).alias("_draw"), *hashes)
         .withColumn("_lot", F.pmod("_draw", F.lit(lots)))
-        .repartition(shuffle_tasks(frame), "_lot")
+        .repartition(min(shuffle_tasks(frame), lots), "_lot")
         .groupBy("_lot")
         .applyInArrow(compare, schema)
         .groupBy("key_column", "column_name")

@@ -1,13 +1,15 @@
 """Joins that keep the left side's grain and stay balanced when one key holds most of its rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lading.operators.frames import union_all
 from lading.operators.ordered import scan, sort_into_slices
 
+_SALTS = 4096
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Mapping[str, str] | Sequence[str]
@@ -28,6 +30,29 @@ def lookup(
     return facts.join(keyed, matches, "left").drop(*aliases.values())
 
 
+def with_group_aggregates(
+    frame: DataFrame,
+    key: str,
+    salt_by: str,
+    **aggregates: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give each row aggregates over all rows of its key, as a window would, but salted.
+
+    Each aggregate is ``F.min``, ``F.max`` or ``F.sum`` with its input. A key's rows are spread
+    by a hash of ``salt_by``, and only their partial results meet in one task. Rows with a null key
+    get nulls.
+    """
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    partial = salted.groupBy(key, "_salt").agg(
+        *[combine(value).alias(name) for name, (combine, value) in aggregates.items()]
+    )
+    whole_key = Window.partitionBy(key)
+    totals = partial.withColumns(
+        {name: combine(name).over(whole_key) for name, (combine, _) in aggregates.items()}
+    )
+    return salted.join(totals, [key, "_salt"], "left").select(*frame.columns, *aggregates)
+
+
 def join_next_event(
     rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lading.functions.columns import any_null, text_array
+from lading.functions.columns import any_null, quoted, text_array
 from lading.operators.frames import union_all
 
 
@@ -86,12 +86,13 @@ def _key_values(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFra
     """
     stacks = [_stack_sides(tables, key) for key in keys]
     whole = all(isinstance(f.dataType, IntegralType) for stack in stacks for f in stack.schema)
+    common_type = "bigint" if whole else "string"
     parts = [f"part_{i}" for i in range(max(len(key.columns) for key in keys))]
 
     def align(key_no: int, stack: DataFrame) -> DataFrame:
-        padded = {name: F.col(name) if name in stack.columns else F.lit(0) for name in parts}
-        common = {name: part.cast("bigint" if whole else "string") for name, part in padded.items()}
-        return stack.withColumns({**common, "key_no": F.lit(key_no)})
+        padded = {name: name if name in stack.columns else "0" for name in parts}
+        casts = [f"cast({value} AS {common_type}) AS {name}" for name, value in padded.items()]
+        return stack.selectExpr(f"{key_no} AS key_no", "own", *casts)
 
     counted = (
         union_all(align(key_no, stack) for key_no, stack in enumerate(stacks))
@@ -113,8 +114,8 @@ def _stack_sides(tables: Mapping[str, DataFrame], key: Key) -> DataFrame:
     """The key's values in its own table (``own`` is 1) and in its parent (``own`` is 0)."""
 
     def side(holder: Key, own: int) -> DataFrame:
-        parts = [F.col(name).alias(f"part_{i}") for i, name in enumerate(holder.columns)]
-        return tables[holder.table].select(F.lit(own).alias("own"), *parts)
+        parts = [f"{quoted(name)} AS part_{i}" for i, name in enumerate(holder.columns)]
+        return tables[holder.table].selectExpr(f"{own} AS own", *parts)
 
     values = side(key, 1)
     return values.union(side(key.parent, 0)) if isinstance(key, ForeignKey) else values

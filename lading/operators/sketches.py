@@ -16,7 +16,7 @@ PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _HLL_REGISTER_BITS = 14
 
 
-def describe_approx(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def describe_approx(frame: DataFrame, accuracy: int = 2500) -> DataFrame:
     """Count and extremes of numeric columns, and percentiles within ``1/accuracy`` in rank."""
     names, values = finite_numbers(frame)
     sketched = values.groupBy("column_no").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lading.functions.text import digest, folded
 from lading.operators.components import group_by_shared_tokens
-from lading.operators.joins import lookup
+from lading.operators.joins import lookup, with_group_aggregates
 from lading.workspace import checkpoint
 
 
@@ -31,11 +31,11 @@ def group_spellings(names: DataFrame, within: Sequence[str], name: str, weight:
     tokens = cuts.select("_node", digest(*within, before, after).alias("token"))
 
     grouped = group_by_shared_tokens(nodes, checkpoint(tokens), "_node")
-    groups = grouped.groupBy("group_id").agg(
-        F.min_by(name, F.struct(-F.col(weight), name)).alias("canonical"),
-        F.count("*").alias("group_size"),
+    preference = F.struct((-F.col(weight)).alias("rarity"), name)
+    summed = with_group_aggregates(
+        grouped, "group_id", "_node", best=(F.min, preference), group_size=(F.sum, F.lit(1))
     )
-    return lookup(grouped, groups, ["group_id"]).drop("_node", "group_id")
+    return summed.select(*names.columns, F.col("best")[name].alias("canonical"), "group_size")
 
 
 def suggest_nearest(

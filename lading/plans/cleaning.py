@@ -107,9 +107,8 @@ def log_changes(
     lines: DataFrame, place_names: PlaceNames, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every text value that cleaning replaces: by what, how often and first where."""
-    watched = sorted(
-        {*ADDRESS_COLUMNS, *rules.fill_columns, *rules.strip_columns, *rules.translate_columns}
-    )
+    ruled = {*ADDRESS_COLUMNS, *rules.fill_columns, *rules.strip_columns, *rules.translate_columns}
+    watched = [name for name in lines.columns if name in ruled]
     with_raw = lines.select(ROW_SEQ, *watched, F.struct(*watched).alias("raw"))
 
     def change(name: str) -> Column:

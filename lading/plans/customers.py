@@ -10,7 +10,7 @@ from lading.functions.numbers import to_cents
 from lading.functions.text import digest, folded
 from lading.operators.components import group_by_shared_tokens
 from lading.operators.history import track_versions
-from lading.operators.joins import lookup
+from lading.operators.joins import lookup, with_group_aggregates
 from lading.operators.sketches import estimate_distinct_cube
 from lading.plans.cleaning import ADDRESS_COLUMNS
 from lading.plans.geography import fill_places
@@ -113,7 +113,7 @@ def link_accounts(lines: DataFrame) -> DataFrame:
         "customer_id", "customer_email", "customer_street", "customer_zipcode"
     )
     both = F.array(token("customer_email"), token("customer_street", "customer_zipcode"))
-    tokens = checkpoint(contacts.distinct().select("customer_id", F.explode(both).alias("token")))
+    held = contacts.distinct().select("customer_id", F.explode(both).alias("token"))
+    tokens = checkpoint(held.distinct())
     grouped = group_by_shared_tokens(tokens.select("customer_id").distinct(), tokens, "customer_id")
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, sizes, ["group_id"])
+    return with_group_aggregates(grouped, "group_id", "customer_id", group_size=(F.sum, F.lit(1)))

@@ -167,11 +167,11 @@ FROM order_lines"""
 
 
 def drop_redundant(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines without their unused, constant and duplicate columns."""
-    return order_lines(spark, folder).drop(*DEFAULT_RULES.drop_columns)
+    """The raw lines without their unused, constant and duplicate columns, or the personal ones."""
+    return drop_pii(spark, folder).drop(*DEFAULT_RULES.drop_columns)
 
 
-DROP_REDUNDANT_SQL = f"SELECT * EXCLUDE ({REDUNDANT}) FROM order_lines"
+DROP_REDUNDANT_SQL = f"SELECT * EXCLUDE ({PERSONAL}, {REDUNDANT}) FROM order_lines"
 
 
 def drop_pii(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The batch jobs, each run into a new folder and shown by what it stored there."""
 
 import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.jobs import incremental, reporting, review
-from lading.jobs.build import rebuild_warehouse
+from lading.jobs.build import publish_star, rebuild_warehouse
 from lading.jobs.load import PUBLISHED, run_load
 from lading.operators.joins import lookup
 from lading.operators.keys import audit_keys
@@ -41,7 +42,7 @@ from lading.schema import (
     WAREHOUSE_TYPES,
     warehouse_schema,
 )
-from lading.settings import DEFAULT_RULES, load_settings
+from lading.settings import DEFAULT_RULES, Folders, load_settings
 from lading.sources.bundles import unpack_files
 from lading.sources.files import Files
 from lading.sources.quarantine import QuarantineFolder
@@ -68,9 +69,12 @@ COUNTRY_LEVEL_SETTINGS = {
 
 def _write_settings(spark: SparkSession, folder: str, **settings: object) -> str:
     """A settings file in a new folder, with the place names of ``folder``."""
-    files, path = Files(spark), f"{new_folder(spark, 'site')}/settings.json"
-    names = files.qualify(table_path(folder, "place_names"))
-    files.create_text(path, json.dumps({"place_names_table": names, **settings}, indent=2))
+    files, path = Files(spark), f"{new_folder(spark, 'site')}/warehouse.json"
+    locations = {
+        "folders": asdict(Folders()),
+        "place_names_table": files.qualify(table_path(folder, "place_names")),
+    }
+    files.create_text(path, json.dumps({**locations, **settings}, indent=2))
     return path
 
 
@@ -219,7 +223,8 @@ def settings_driven_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build a country-level warehouse from a settings file; its orders with their places."""
     settings = load_settings(spark, _write_settings(spark, folder, **COUNTRY_LEVEL_SETTINGS))
     store = TableStore(spark, settings.folders.warehouse)
-    store.publish(Star(order_lines(spark, folder), settings.place_names(spark), settings).tables())
+    star = Star(order_lines(spark, folder), settings.place_names(spark), settings)
+    publish_star(store, star.tables(), settings)
     return order_view(store.snapshot().tables())
 
 
@@ -320,7 +325,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the address reviews to the quarantine; what became of each line."""
     store = new_store(spark, "staging")
     waiting = quarantined_lines(order_lines(spark, folder))
-    store.publish({QUARANTINE: clean_lines(waiting, place_names(spark, folder))})
+    store.publish({QUARANTINE: clean_lines(waiting, {})})
     review.replay_quarantine(store, read_table(spark, folder, "address_reviews"))
     decisions = store.read(review.LAST_REPLAY)
     return decisions.select(ROW_SEQ, "customer_id", "review_id", "outcome", *ADDRESS_COLUMNS)

@@ -242,7 +242,7 @@ NULL_DRIFT_BY_FILE_SQL = stacked(
 
 
 def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Quartiles and tails of every numeric source column, to within 0.01% in rank."""
+    """Quartiles and tails of every numeric source column, to within 0.04% in rank."""
     return sketches.describe_approx(source_columns(spark, folder))
 
 

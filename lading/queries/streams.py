@@ -15,10 +15,11 @@ from lading.schema import (
     GEOGRAPHY_COLUMNS,
     GEOGRAPHY_KEY,
     LANDED_AT,
+    PERSONAL_COLUMNS,
     ROW_SEQ,
     SOURCE_FILE,
 )
-from lading.settings import Folders, Settings
+from lading.settings import DEFAULT_RULES, Folders, Settings
 from lading.sources.bundles import unpack_files
 from lading.sources.store import TableStore
 from lading.sources.tables import read_table, table_path
@@ -93,7 +94,8 @@ def stream_clean_and_route(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the lines as a stream; each with the table it was appended to."""
     store = new_store(spark, "staging")
     job = partial(ingest.clean_and_route, store=store, place_names=place_names(spark, folder))
-    backfill(job, (order_lines(spark, folder), LANDED_AT))
+    lines = order_lines(spark, folder).drop(*PERSONAL_COLUMNS, *DEFAULT_RULES.drop_columns)
+    backfill(job, (lines, LANDED_AT))
     return _routed(store).select(
         ROW_SEQ,
         "destination",
@@ -115,9 +117,14 @@ FROM cleaned""")
 
 def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop unchanged re-deliveries from the line stream; the lines that got through."""
-    site = new_folder(spark, "distinct-lines")
-    job = partial(drop_redeliveries, table=f"{site}/table", checkpoint=f"{site}/checkpoint")
-    backfill(job, (order_lines(spark, folder), LANDED_AT))
+    site, lines = new_folder(spark, "distinct-lines"), order_lines(spark, folder)
+    job = partial(
+        drop_redeliveries,
+        table=f"{site}/table",
+        checkpoint=f"{site}/checkpoint",
+        expected_lines=lines.count(),
+    )
+    backfill(job, (lines, LANDED_AT))
     return spark.read.parquet(f"{site}/table").select(
         "order_item_id",
         "order_id",

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from lading.schema import (
+    DIM_GEOGRAPHY,
     GEOGRAPHY_COLUMNS,
     PRIMARY_KEYS,
     TABLE_COLUMNS,
@@ -90,6 +91,8 @@ class Settings:
                 raise ValueError(f"{table} needs its key column {PRIMARY_KEYS[table]}")
             if unknown := sorted(set(columns) - set(WAREHOUSE_TYPES)):
                 raise ValueError(f"{table} can't hold {unknown}")
+            if table == DIM_GEOGRAPHY and not set(self.geography_columns) <= set(columns):
+                raise ValueError(f"{table} needs all geography columns")
 
     def place_names(self, spark: SparkSession) -> PlaceNames:
         """Per kind, the list stated in the settings, else the table's, else the built-in one."""

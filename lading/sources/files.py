@@ -1,6 +1,9 @@
 """File housekeeping on whichever file system Spark itself would use for a path."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,26 +38,16 @@ class Files:
 
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        pending = f"{path}.{uuid.uuid4().hex}.tmp"
-        system, location = self._resolve(pending)
-        stream = system.create(location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
+        with self.own_path(f"{posixpath.dirname(path)}/_pending-") as pending:
+            system, location = self._resolve(pending)
+            with closing(system.create(location, False)) as stream:
+                stream.write(text.encode())
             self.move(pending, path)
-        except OSError:
-            self.discard(pending)
-            raise
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder into an existing folder, never over something that is there."""
@@ -64,10 +57,21 @@ class Files:
         if not system.rename(self._path_type(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def discard(self, own_path: str) -> None:
-        """Remove a uniquely named working path that the calling code created in this run."""
-        system, location = self._resolve(own_path)
-        system.delete(location, True)
+    @contextmanager
+    def own_path(self, prefix: str, keep: bool = False) -> Iterator[str]:
+        """A new path, ``prefix`` plus a random part, that is removed when the block ends.
+
+        With ``keep`` it is removed only if the block fails. Nothing else is ever removed.
+        """
+        path = prefix + uuid.uuid4().hex
+        system, location = self._resolve(path)
+        succeeded = False
+        try:
+            yield path
+            succeeded = True
+        finally:
+            if not (keep and succeeded):
+                system.delete(location, True)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_type(path)

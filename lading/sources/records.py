@@ -160,27 +160,33 @@ def _locate(lines: DataFrame) -> DataFrame:
 def _summarise_blocks(lines: DataFrame) -> DataFrame:
     """Per block: the file's layout, and how many lines and fitting lines earlier blocks hold."""
     widths = lines.groupBy(*_BLOCK, "width").agg(
-        F.count("*").alias("lines"), F.min(F.struct("position", "text")).alias("first")
+        F.count("*").alias("lines"),
+        F.min(F.struct("block", "position", "text", "width")).alias("first"),
     )
-    candidate = F.when(F.col("width") > 0, F.struct("block", "first", "width"))
-    file = Window.partitionBy("file_name")
-    fitting = F.when(F.col("width") == F.col("header.width"), F.col("lines"))
-    names = F.transform(split_fields(F.col("header.first.text")), _column_for_header)
-    blocks = (
-        widths.withColumn("header", F.min(candidate).over(file))
-        .groupBy(*_BLOCK, F.col("header.width").alias("header_width"), names.alias("names"))
-        .agg(F.sum("lines").alias("lines"), F.sum(fitting).alias("fitting"))
+    blocks = widths.groupBy(*_BLOCK).agg(
+        F.sum("lines").alias("lines"),
+        F.map_from_entries(F.collect_list(F.struct("width", "lines"))).alias("lines_by_width"),
+        F.min(F.when(F.col("width") > 0, F.col("first"))).alias("first"),
     )
+    file = Window.partitionBy("file_name")
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    field_numbers = F.transform(
-        text_array(SOURCE_TYPES), lambda name: (F.array_position("names", name) - 1).cast("int")
+    headed = blocks.withColumn("header", F.min("first").over(file)).withColumn(
+        "names", F.transform(split_fields(F.col("header.text")), _column_for_header)
+    )
+    fitting = F.try_element_at("lines_by_width", "header.width")
+    counted = headed.withColumns(
+        {
+            "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
+            "fitting_before": F.zeroifnull(F.sum(fitting).over(earlier)),
+        }
     )
-    return blocks.select(
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in SOURCE_TYPES)
+    return counted.selectExpr(
         *_BLOCK,
-        "header_width",
-        field_numbers.alias("field_numbers"),
-        F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
-        F.zeroifnull(F.sum("fitting").over(earlier)).alias("fitting_before"),
+        "lines_before",
+        "fitting_before",
+        "header.width AS header_width",
+        f"array({positions}) AS field_numbers",
     )
 
 

@@ -4,7 +4,7 @@ Spark's writers are atomic for one path at best, and overwriting a path destroys
 before the new ones exist. So every run writes to a new folder and then adds one small commit
 file, which names the folders that make up each table::
 
-    <store>/data/00000002-5f1c9e0a/dim_product/part-....parquet
+    <store>/data/00000002-5f1c.../dim_product/part-....parquet
     <store>/commits/00000002.json
 
 Readers follow the newest commit. Committed files are never changed or removed, and a run that
@@ -12,7 +12,7 @@ stops early is never seen. A store has one writer at a time.
 """
 
 import json
-import uuid
+import posixpath
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -24,16 +24,15 @@ from lading.sources.formats import PARQUET, FileFormat
 
 
 class Snapshot:
-    """The tables of a store as of its newest commit."""
+    """The tables of a store as of one commit. Version 0 is the empty store."""
 
-    def __init__(self, store: "TableStore"):
-        self._store = store
-        names = store.files.names(f"{store.folder}/commits")
-        self.version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
-        commit = {"runs": [], "tables": {}}
+    def __init__(self, store: "TableStore", version: int):
+        self._store, self.version = store, version
+        commit = {"last_batch": -1, "tables": {}}
         if self.version:
             commit = json.loads(store.files.read_text(self._commit_path()))
-        self.runs: list[str] = commit["runs"]
+        # The last batch that a stream has committed here.
+        self.last_batch: int = commit["last_batch"]
         self._tables: dict[str, dict] = commit["tables"]
 
     def __contains__(self, table: str) -> bool:
@@ -56,6 +55,9 @@ class Snapshot:
         schema = StructType.fromJson(self._tables[table]["schema"])
         return self._store.file_format.read(self._store.spark, paths, schema)
 
+    def is_split_by_key(self, table: str) -> bool:
+        return self._tables[table]["by_key"]
+
     def tables(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in self}
 
@@ -72,11 +74,10 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it commits."""
 
-    def __init__(self, store: "TableStore"):
-        super().__init__(store)
-        self.version += 1
-        self._name = f"{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        self.folder = f"{store.folder}/data/{self._name}"
+    def __init__(self, store: "TableStore", version: int, folder: str):
+        super().__init__(store, version - 1)
+        self.version, self.folder = version, folder
+        self._name = posixpath.basename(folder)
 
     def clear(self, *tables: str) -> None:
         """Leave the stored rows of ``tables`` out of this version."""
@@ -98,17 +99,18 @@ class Transaction(Snapshot):
     def route(self, frame: DataFrame, destination: Column, tables: Sequence[str]) -> None:
         """Append each row to the one of ``tables`` that ``destination`` names, in a single pass."""
         written = self._write_parts(frame.withColumn("part", destination), "-".join(tables))
+        if unknown := set(written) - set(tables):
+            raise ValueError(f"Rows are bound for {sorted(unknown)}, not for one of {tables}")
         for table in tables:
             self._add_parts(table, frame, {self._name: written[table]} if table in written else {})
 
     def replace_parts(self, table: str, frame: DataFrame, part: Column) -> None:
         """Replace those parts of ``table`` for which ``frame`` has rows, and keep the others."""
         parted = frame.withColumn("part", part).hint("rebalance", "part")
-        self._add_parts(table, frame, self._write_parts(parted, table))
+        self._add_parts(table, frame, self._write_parts(parted, table), by_key=True)
 
-    def commit(self, run: str | None) -> None:
-        runs = [*self.runs, run] if run else self.runs
-        text = json.dumps({"runs": runs, "tables": self._tables})
+    def commit(self) -> None:
+        text = json.dumps({"last_batch": self.last_batch, "tables": self._tables})
         self._store.files.create_text(self._commit_path(), text)
 
     def _write_parts(self, frame: DataFrame, name: str) -> dict[str, str]:
@@ -119,8 +121,13 @@ class Transaction(Snapshot):
             if folder.startswith("part=")
         }
 
-    def _add_parts(self, table: str, rows: DataFrame, parts: Mapping[str, str]) -> None:
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "parts": {}})
+    def _add_parts(
+        self, table: str, rows: DataFrame, parts: Mapping[str, str], by_key: bool = False
+    ) -> None:
+        empty = {"schema": rows.schema.jsonValue(), "by_key": by_key, "parts": {}}
+        entry = self._tables.setdefault(table, empty)
+        if entry["by_key"] != by_key:
+            raise ValueError(f"{table!r} can be appended to or replaced in parts, but not both")
         stored = {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(entry["schema"])}
         if different := stored ^ set(rows.dtypes):
             raise ValueError(f"New and stored rows of {table!r} differ in {sorted(different)}")
@@ -137,8 +144,8 @@ class TableStore:
         self.file_format = file_format
 
     def snapshot(self) -> Snapshot:
-        """Take one to read several tables as of the same commit."""
-        return Snapshot(self)
+        """The newest commit. Take one to read several tables that belong together."""
+        return Snapshot(self, self._newest_version())
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -150,21 +157,19 @@ class TableStore:
             transaction.append(tables)
 
     @contextmanager
-    def transaction(self, run: str | None = None) -> Iterator[Transaction]:
-        """Commit what the block writes, unless it raises. Each table can be written once.
-
-        ``run`` is recorded in :attr:`Snapshot.runs`, so that a job can tell what it has done.
-        """
-        transaction = Transaction(self)
-        try:
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit what the block writes, unless it raises. Each table can be written once."""
+        version = self._newest_version() + 1
+        with self.files.own_path(f"{self.folder}/data/{version:08d}-", keep=True) as folder:
+            transaction = Transaction(self, version, folder)
             yield transaction
-        except Exception:
-            self.files.discard(transaction.folder)
-            raise
-        transaction.commit(run)
+        # The data stays even if this fails, because the commit may have gone through.
+        transaction.commit()
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends as a few well-sized files."""
+        if self.snapshot().is_split_by_key(table):
+            return  # Its parts are rewritten whole anyway, and must stay apart.
         with self.transaction() as transaction:
             transaction.replace({table: transaction.read(table).hint("rebalance")})
 
@@ -176,3 +181,7 @@ class TableStore:
         used = {path.removeprefix(data).split("/")[0] for path in paths}
         finished = [n for n in self.files.names(data) if int(n.split("-")[0]) <= snapshot.version]
         return [data + name for name in finished if name not in used]
+
+    def _newest_version(self) -> int:
+        names = self.files.names(f"{self.folder}/commits")
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)

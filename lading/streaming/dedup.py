@@ -1,6 +1,6 @@
 """Dropping lines that are delivered again unchanged."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,47 +8,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lading.functions.text import digest
+from lading.operators.dedup import drop_nearby_repeats
 from lading.schema import PERSONAL_COLUMNS, REAL, SOURCE_TYPES
 from lading.streaming.runner import triggered
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LINES_PER_PARTITION = 10_000_000
 
 
 def drop_redeliveries(
-    lines: DataFrame, table: str, checkpoint: str, interval: str | None = None
+    lines: DataFrame, table: str, checkpoint: str, expected_lines: int, interval: str | None = None
 ) -> StreamingQuery:
     """Append one of each set of lines equal in all source columns to a Parquet ``table``.
 
     A copy may come any time later, so there is no watermark. The state is a 32-byte digest per
-    distinct line, which keeps it small and free of personal data.
+    distinct line, so it holds no email, password or street. It can't be split differently
+    later, so it is laid out for the ``expected_lines`` of the stream's whole life.
     """
     # Adding zero turns -0.0 into 0.0.
     values = [
         (F.col(name) + 0).alias(name) if kind == REAL else name
         for name, kind in SOURCE_TYPES.items()
     ]
-    distinct = (
-        lines.withColumn("_digest", digest(*values))
-        .drop(*PERSONAL_COLUMNS)
-        .dropDuplicates(["_digest"])
-        .drop("_digest")
-    )
-    with _state_on_disk(lines.sparkSession):
+    digested = lines.withColumn("_digest", digest(*values)).drop(*PERSONAL_COLUMNS)
+    distinct = drop_nearby_repeats(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
+    spark = lines.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, expected_lines // _LINES_PER_PARTITION)
+    state_layout = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Spark's default store keeps all state on the heap, which this state would outgrow.
+        _STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB),
+    }
+    with _session_settings(spark, state_layout):
         return triggered(distinct, checkpoint, interval).start(table, "parquet")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep their state in RocksDB, unless the session made its own choice.
-
-    Spark's default holds all state on the heap, which state that only grows would outgrow.
-    """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the block. A query keeps those in force when it was started."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -29,9 +29,9 @@ def commit_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id}"
-        if run not in store.snapshot().runs:
-            with store.transaction(run) as transaction:
+        if batch_id > store.snapshot().last_batch:
+            with store.transaction() as transaction:
                 apply(transaction, batch)
+                transaction.last_batch = batch_id
 
     return triggered(stream, f"{store.folder}/checkpoint", interval).foreachBatch(commit).start()

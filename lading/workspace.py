@@ -4,8 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,14 +53,9 @@ def spill(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder for :func:`spill`, removed when the block ends."""
-    folder = new_folder(spark, "scratch")
-    try:
-        yield folder
-    finally:
-        Files(spark).discard(folder)
+    return Files(spark).own_path(f"{shared_folder(spark)}/lading-scratch-")
 
 
 def _temporary_folder() -> str:

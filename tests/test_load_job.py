@@ -16,8 +16,8 @@ class Site:
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
-        self.settings = str(folder / "settings.json")
-        (folder / "settings.json").write_text("{}")
+        self.settings = str(folder / "warehouse.json")
+        (folder / "warehouse.json").write_text("{}")
         (folder / "landing").mkdir()
 
     def deliver(self, name, *lines):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lading.operators.components import connected_components, group_by_shared_tokens
 from lading.operators.conform import conform
-from lading.operators.dedup import first_per_key
+from lading.operators.dedup import drop_nearby_repeats, first_per_key
 from lading.operators.describe import describe_numbers
-from lading.operators.joins import join_next_event, lookup
+from lading.operators.joins import join_next_event, lookup, with_group_aggregates
 from lading.operators.keys import ForeignKey, KeyViolation, PrimaryKey, bad_key_values, require_keys
 from lading.operators.ordered import SLICE, number_rows, scan, sort_into_slices
 from lading.operators.outliers import trim_outliers
@@ -37,6 +37,13 @@ def test_first_row_keeps_its_nulls(spark):
     assert first_per_key(rows, "key", "seq").collect() == [(1, 1, None)]
 
 
+def test_nearby_repeats_of_a_hot_key_go_but_no_key_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, null, id) AS key")
+    thinned = drop_nearby_repeats(rows, "key")
+    assert thinned.distinct().count() == rows.distinct().count()
+    assert thinned.where("key IS NULL").count() <= 4
+
+
 def test_lookup_keeps_the_grain_and_matches_no_null(spark):
     facts = spark.createDataFrame([(1,), (1,), (2,), (None,)], "fk int")
     dimension = spark.createDataFrame([(1, "one"), (None, "none")], "pk int, name string")
@@ -44,6 +51,14 @@ def test_lookup_keeps_the_grain_and_matches_no_null(spark):
     assert_same_rows(found, [(1, "one"), (1, "one"), (2, None), (None, None)])
 
 
+def test_group_aggregates_equal_a_window(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key")
+    found = with_group_aggregates(rows, "key", "id", low=(F.min, "id"), size=(F.sum, F.lit(1)))
+    whole_key = "OVER (PARTITION BY key)"
+    expected = rows.selectExpr("*", f"min(id) {whole_key}", f"count(*) {whole_key}")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_numbers_have_no_gaps_across_slices(spark):
     values = random.Random(1).sample(range(-(10**12), 10**12), 500)
     frame = spark.createDataFrame([(value,) for value in values], "v long").repartition(5)

@@ -1,20 +1,32 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lading.queries.catalog import all_queries, sql_of
 from tests.comparison import assert_matches_sql
 
-pytestmark = pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
-
 
-def test_on_sample_tables(spark, sample_tables, query):
-    assert_matches_sql(query(spark, sample_tables), sql_of(query), sample_tables)
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
+def comparisons(request, spark):
+    """The selected queries, running a few at a time: on small tables each mostly just plans."""
+    folder = request.getfixturevalue(request.param)
 
+    def compare(query):
+        session = spark.newSession()
+        if request.param == "awkward_tables":
+            # Small shuffles stay apart, so that work across partition boundaries is exercised.
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert_matches_sql(query(session, folder), sql_of(query), folder)
 
-def test_on_awkward_tables(spark, several_partitions, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), sql_of(query), awkward_tables)
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), sql_of(query), empty_tables)
+@pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

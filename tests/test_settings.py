@@ -12,8 +12,8 @@ from lading.workspace import CHECKPOINT_SETTING, checkpoint, scratch_folder, sha
 @pytest.fixture
 def load(spark, tmp_path):
     def write_and_load(**values):
-        (tmp_path / "settings.json").write_text(json.dumps(values))
-        return load_settings(spark, str(tmp_path / "settings.json"))
+        (tmp_path / "warehouse.json").write_text(json.dumps(values))
+        return load_settings(spark, str(tmp_path / "warehouse.json"))
 
     return write_and_load
 
@@ -47,6 +47,7 @@ def test_a_stated_list_replaces_only_its_kind(load, spark):
         ({"tables": {"dim_planet": ["market"]}}, "Unknown table"),
         ({"tables": {"dim_customer": ["customer_city"]}}, "needs its key"),
         ({"tables": {"dim_customer": ["customer_id", "customer_email"]}}, "can't hold"),
+        ({"geography_columns": ["market", "customer_state"]}, "needs all geography columns"),
     ],
 )
 def test_mistakes_are_refused(load, values, message):

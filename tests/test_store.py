@@ -63,6 +63,20 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert len(store.unused_folders()) == 3
 
 
+def test_parts_by_key_are_never_mixed_with_appended_rows(spark, store):
+    with store.transaction() as transaction:
+        transaction.replace_parts("a", spark.range(4), F.col("id") % 2)
+    store.compact("a")
+    assert sorted(store.snapshot().read("a", parts={"1"}).collect()) == [(1,), (3,)]
+    with pytest.raises(ValueError, match="not both"), store.transaction() as transaction:
+        transaction.append({"a": spark.range(1)})
+
+
+def test_a_row_without_a_known_destination_is_an_error(spark, store):
+    with pytest.raises(ValueError, match="bound for"), store.transaction() as transaction:
+        transaction.route(spark.range(2), F.when(F.col("id") == 0, "a"), ["a", "b"])
+
+
 def test_values_survive_csv(spark, tmp_path):
     moment = datetime(2021, 3, 14, 2, 30)
     rows = [

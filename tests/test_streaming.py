@@ -48,9 +48,9 @@ def test_a_batch_counts_once_wherever_the_job_stops(store, run, monkeypatch, com
     job, commit = partial(maintain_order_headers, store=store), Transaction.commit
     run(job, line(5, order_id=1))
 
-    def stop(transaction, name):
+    def stop(transaction):
         if committed:
-            commit(transaction, name)
+            commit(transaction)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -92,8 +92,8 @@ def test_streamed_geography_has_every_place_under_dense_keys(spark, request, tab
 
 
 def test_copies_are_remembered_across_restarts(spark, run, tmp_path):
-    table = str(tmp_path / "table")
-    job = partial(drop_redeliveries, table=table, checkpoint=str(tmp_path / "checkpoint"))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    job = partial(drop_redeliveries, table=table, checkpoint=checkpoint, expected_lines=3)
     same = {"order_id": 1, "order_item_id": 1, "latitude": 0.0}
     run(job, line(1, **same))
     run(job, {**line(2, **same), "latitude": -0.0}, line(3, **same, customer_email="changed"))
@@ -114,6 +114,7 @@ def test_a_job_with_an_interval_keeps_running(spark, store, tmp_path):
             assert store.read(CLEAN).count() == count
     finally:
         query.stop()
+    assert not set(PERSONAL_COLUMNS) & set(store.read(CLEAN).columns)
 
 
 def test_each_landed_file_is_ingested_once(spark, tmp_path):
