@@ -15,6 +15,9 @@ from lading.plans.star import Tables, order_view
 from lading.queries.catalog import all_queries
 from lading.session import build_session
 from lading.settings import Settings, load_settings
+from lading.sources.formats import CSV
+from lading.sources.landing import DropFolder
+from lading.sources.records import find_bad_records, find_header_drift
 from lading.sources.store import TableStore
 from lading.streaming.ingest import ingest_drop_folder
 
@@ -29,6 +32,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return command(build_session(), **options) or 0
 
 
+def _inspect(spark: SparkSession, settings_file: str, output: str) -> None:
+    """Write the drop folder's files, header changes and bad records as CSV, loading nothing."""
+    drop = DropFolder(spark, load_settings(spark, settings_file).folders.landing)
+    findings = {
+        "files": drop.inventory(),
+        "header_drift": find_header_drift(drop.lines),
+        "bad_records": find_bad_records(drop.lines),
+    }
+    CSV.write(findings, output)
+
+
 def _load(spark: SparkSession, settings_file: str) -> int:
     """Replace the warehouse by the files in the drop folder. Exits with 1 if a key is broken."""
     return int(run_load(spark, settings_file).status == REFUSED)
@@ -87,12 +101,13 @@ def _published(spark: SparkSession, settings: Settings) -> Tables:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lading", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    jobs, parsers = (_load, _ingest, _replay, _build, _export, _dashboard), {}
+    jobs, parsers = (_inspect, _load, _ingest, _replay, _build, _export, _dashboard), {}
     for command in (*jobs, _query, _list):
         parsers[command] = subparsers.add_parser(command.__name__.strip("_"), help=command.__doc__)
         parsers[command].set_defaults(command=command)
     for job in jobs:
         parsers[job].add_argument("settings_file", help="JSON file with folders and rules")
+    parsers[_inspect].add_argument("output", help="new folder for the findings")
     parsers[_replay].add_argument("reviews", help="Parquet table of address reviews")
     parsers[_query].add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
     parsers[_query].add_argument("folder", help="folder with order_lines.parquet and the others")

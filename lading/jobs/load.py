@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lading.jobs.build import publish_star
 from lading.operators.frames import labels
@@ -29,8 +30,11 @@ _UNARCHIVED = "unarchived_files"
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a run did. Malformed lines have too few or too many fields, and aren't read."""
+
     status: str
     files: int = 0
+    malformed_lines: int = 0
     rows_read: int = 0
     rows_quarantined: int = 0
     rows_written: Mapping[str, int] = field(default_factory=dict)
@@ -59,15 +63,17 @@ def run_load(spark: SparkSession, settings_path: str) -> LoadReport:
 
 def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadReport:
     spark = warehouse.spark
-    records = read_records(drop.lines).withColumnRenamed("file_name", SOURCE_FILE)
+    records = read_records(drop.lines, keep_malformed=True)
     with scratch_folder(spark) as folder:
         # Parsed once; each table then reads just its own columns.
-        lines = spill(records.drop(*PERSONAL_COLUMNS, *settings.cleaning.drop_columns), folder)
+        parsed = spill(records.drop(*PERSONAL_COLUMNS, *settings.cleaning.drop_columns), folder)
+        found, read = parsed.agg(F.count("*"), F.count("record_no")).first()
+        lines = parsed.dropna(subset="record_no").withColumnRenamed("file_name", SOURCE_FILE)
         star = Star(in_file_order(lines), settings.place_names(spark), settings)
 
         rejected = spill(star.quarantine().drop(ROW_SEQ), folder)
         QuarantineFolder(spark, settings.folders.quarantine).write(rejected, lines, "record_no")
-        counts = (len(drop.stored_names), lines.count(), rejected.count())
+        counts = (len(drop.stored_names), found - read, read, rejected.count())
         tables = star.tables(keep_null_key=True)
         tables[_UNARCHIVED] = labels(spark, name=drop.stored_names)
         try:

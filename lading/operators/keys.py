@@ -67,13 +67,16 @@ def bad_key_values(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
 def require_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> dict[str, int]:
     """Return each table's row count, or raise :class:`KeyViolation`. Foreign keys may be null."""
     audit = audit_keys(tables, keys).collect()  # One row per declared key.
-    problems = [
-        f"{row.key_kind} key {row.table_name}({row.key_columns}) has {row.bad_rows} bad rows"
-        f" and {row.null_rows} null rows"
-        for row in sorted(audit)
-        if row.bad_rows or (row.null_rows and row.key_kind == PrimaryKey.kind)
-    ]
-    if problems:
+    broken = [r for r in audit if r.bad_rows or (r.null_rows and r.key_kind == PrimaryKey.kind)]
+    if broken:
+        by_key = bad_key_values(tables, keys).groupBy("table_name", "key_kind", "key_columns")
+        lowest = by_key.agg(F.min("key_value")).collect()
+        examples = {row[:3]: f" (such as {row[3]})" for row in lowest}
+        problems = [
+            f"{row.key_kind} key {row.table_name}({row.key_columns}) has {row.bad_rows} bad rows"
+            f"{examples.get(row[:3], '')} and {row.null_rows} null rows"
+            for row in sorted(broken)
+        ]
         raise KeyViolation("; ".join(problems))
     return {row.table_name: row.row_count for row in audit}
 

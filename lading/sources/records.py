@@ -24,21 +24,23 @@ _BLOCK = ["file_name", "block"]
 _BLOCK_LINE_BITS = 13
 
 
-def read_records(lines: DataFrame) -> DataFrame:
+def read_records(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """``file_name``, ``record_no`` (from 1) and the source columns of each well-formed record.
 
     Columns that a file lacks are null, as are missing values and numbers that can't be read.
+    With ``keep_malformed``, each malformed line gives a row with nothing but its file's name.
     """
 
     def read_all(kind: DataType) -> Column:
         fields = F.transform(int_array(_column_numbers(kind)), _field)
         return F.transform(fields, lambda field: read_field(field, kind))
 
+    is_record = F.col("record_no") > 0
     # One loop per type, because an expression per column makes a method too long for the JIT.
     records = (
         _locate(lines)
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", split_fields(F.col("text")))
+        .where(_follows_header() if keep_malformed else is_record)
+        .withColumn("fields", F.when(is_record, split_fields(F.col("text"))))
         .withColumns({kind.typeName(): read_all(kind) for kind in (TEXT, WHOLE, REAL)})
     )
     columns = [
@@ -58,9 +60,10 @@ def find_bad_records(lines: DataFrame) -> DataFrame:
     whole, numeric = _column_numbers(WHOLE), int_array(_column_numbers(WHOLE, REAL))
     width, header_width, column_no = F.col("width"), F.col("header_width"), F.col("column_no")
 
-    body = _locate(lines).where((width > 0) & ~F.col("record_no").eqNullSafe(0))
     cells = (
-        body.withColumn("fields", split_fields(F.col("text")))
+        _locate(lines)
+        .where(_follows_header())
+        .withColumn("fields", split_fields(F.col("text")))
         .withColumn("column_no", F.explode_outer(F.when(width == header_width, numeric)))
         .withColumn("field_text", _field(column_no))
     )
@@ -157,6 +160,11 @@ def _locate(lines: DataFrame) -> DataFrame:
     )
 
 
+def _follows_header() -> Column:
+    """Whether a located line is neither empty nor its file's header."""
+    return (F.col("width") > 0) & ~F.col("record_no").eqNullSafe(0)
+
+
 def _summarise_blocks(lines: DataFrame) -> DataFrame:
     """Per block: the file's layout, and how many lines and fitting lines earlier blocks hold."""
     widths = lines.groupBy(*_BLOCK, "width").agg(

@@ -41,10 +41,13 @@ def site(spark, tmp_path):
 def test_a_good_load_publishes_quarantines_archives_and_records(spark, site):
     site.deliver("b.csv", line(3, order_id=1, shipping_mode="later file"))
     site.deliver("a.csv", line(1, shipping_mode="first file"), line(2, customer_state="95758"))
+    with open(site.folder / "landing" / "a.csv", "a") as file:
+        file.write("\nEND OF EXPORT\n")
     report = run_load(spark, site.settings)
 
     assert report.status == PUBLISHED
     assert (report.files, report.rows_read, report.rows_quarantined) == (2, 3, 1)
+    assert report.malformed_lines == 1
     assert report.rows_written == {**dict.fromkeys(TABLE_COLUMNS, 1), FACT_LINEITEM: 2}
     tables = site.store("warehouse").snapshot().tables()
     assert {name: tuple(rows.columns) for name, rows in tables.items()} == TABLE_COLUMNS
@@ -72,6 +75,7 @@ def test_broken_keys_refuse_the_load_and_leave_everything(spark, site):
     assert "primary key fact_order_lineitem(order_item_id) has 2 bad rows" in report.problem
     assert "primary key dim_product_department" in report.problem
     assert "foreign key fact_order_header(order_customer_id)" in report.problem
+    assert "has 1 bad rows (such as [404])" in report.problem
     assert (site.order_ids(), site.files("landing")) == ([7], ["a.csv"])
 
 
@@ -94,6 +98,14 @@ def test_a_run_stopped_while_archiving_is_finished_not_loaded_again(spark, site,
     assert (site.order_ids(), site.files("archive")) == ([1, 2], ["a.csv", "b.csv"])
 
 
+def test_inspection_reports_bad_records_and_moves_nothing(spark, site):
+    site.deliver("a.csv", line(1), line(2, days_real="two"))
+    assert main(["inspect", site.settings, str(site.folder / "findings")]) == 0
+    found = spark.read.csv(str(site.folder / "findings" / "bad_records"), header=True)
+    assert found.collect() == [("a.csv", "3", "days_real", "bad_number", "two")]
+    assert site.files("landing") == ["a.csv"]
+
+
 def test_commands_from_the_drop_folder_to_the_dashboard(spark, site):
     unplaced = line(2, customer_id=5, customer_city="Unknown")
     site.deliver("a.csv", line(1, order_country="Alemania"), unplaced)
