@@ -57,16 +57,17 @@ def _epoch() -> Column:
 
 def _iso_rewrite(date_format: str) -> tuple[str, str]:
     """A pattern for text in this format, and a replacement that puts its fields in ISO order."""
-    shape, letters = "", set()
+    shape, groups = "", {}
     for token in re.finditer(r"(.)\1*", date_format):
-        if token[0] in _FIELD_DIGITS:
-            letters.add(token[1])
-            shape += f"(?<{token[1]}>{_FIELD_DIGITS[token[0]]})"
-        elif token[0].isalpha() and token[0] != "T":
-            raise ValueError(f"Unsupported field {token[0]!r} in date format {date_format!r}")
+        written, letter = token[0], token[1]
+        if written in _FIELD_DIGITS and letter not in groups:
+            groups[letter] = f"${len(groups) + 1}"
+            shape += f"({_FIELD_DIGITS[written]})"
+        elif written.isalpha() and written != "T":
+            raise ValueError(f"Unsupported field {written!r} in date format {date_format!r}")
         else:
-            shape += re.escape(token[0])
-    if not letters >= set("yMd"):
+            shape += re.escape(written)
+    if not set("yMd") <= set(groups):
         raise ValueError(f"Date format {date_format!r} needs a year, a month and a day")
-    time = ":".join(f"${{{letter}}}" if letter in letters else "0" for letter in "Hms")
-    return rf"\A{shape}\z", "${y}-${M}-${d} " + time
+    fields = {"H": "0", "m": "0", "s": "0", **groups}
+    return rf"\A{shape}\z", "{y}-{M}-{d} {H}:{m}:{s}".format(**fields)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def run_load(spark: SparkSession, settings_path: str) -> LoadReport:
     """Replace the warehouse by the star of all files in the drop folder, then archive them.
 
     Quarantined lines are written first, so they can be looked at even if a broken key then
-    refuses the load. A refused load leaves the old tables and the files where they are, and an
-    empty folder changes nothing. Every other run is recorded in the run log.
+    refuses the load. A refused load leaves the old tables and the files where they are, and so
+    does one without a single record. Every run that finds files is recorded in the run log.
     """
     settings = load_settings(spark, settings_path)
     warehouse = TableStore(spark, settings.folders.warehouse)
@@ -68,19 +68,23 @@ def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadRe
         # Parsed once; each table then reads just its own columns.
         parsed = spill(records.drop(*PERSONAL_COLUMNS, *settings.cleaning.drop_columns), folder)
         found, read = parsed.agg(F.count("*"), F.count("record_no")).first()
+        report = LoadReport(IDLE, len(drop.stored_names), found - read, read)
+        if not read:
+            return report
         lines = parsed.dropna(subset="record_no").withColumnRenamed("file_name", SOURCE_FILE)
         star = Star(in_file_order(lines), settings.place_names(spark), settings)
 
         rejected = spill(star.quarantine().drop(ROW_SEQ), folder)
         QuarantineFolder(spark, settings.folders.quarantine).write(rejected, lines, "record_no")
-        counts = (len(drop.stored_names), found - read, read, rejected.count())
+        report = replace(report, rows_quarantined=rejected.count())
+
         tables = star.tables(keep_null_key=True)
         tables[_UNARCHIVED] = labels(spark, name=drop.stored_names)
         try:
             written = publish_star(warehouse, tables, settings)
         except KeyViolation as violation:
-            return LoadReport(REFUSED, *counts, problem=str(violation))
-    return LoadReport(PUBLISHED, *counts, written)
+            return replace(report, status=REFUSED, problem=str(violation))
+    return replace(report, status=PUBLISHED, rows_written=written)
 
 
 def _archive_loaded_files(warehouse: TableStore, folders: Folders) -> None:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lading.operators.frames import shuffle_tasks
 from lading.operators.profiling import filled
@@ -18,6 +19,16 @@ ROWS_PER_LOT = 50_000
 # What xxhash64 gives for null: its seed.
 _MISSING = 42
 
+_TALLY = (
+    StructType()
+    .add("key_column", "string")
+    .add("column_name", "string")
+    .add("pairs", "long")
+    .add("agreeing", "long")
+    .add("any_pairs", "long")
+    .add("any_agreeing", "long")
+)
+
 _PROPOSAL = pa.schema(
     {
         "entity_key": pa.string(),
@@ -60,11 +71,9 @@ def measure_dependencies(
             left, right = order[:-1], order[1:]
             paired = (key_values[left] == key_values[right]) & (key_values[left] != _MISSING)
             by_key = tally(rows[left[paired]], rows[right[paired]])
-            tallies.append(pa.table([[key] * len(names), names, *by_key, *by_chance], tally_names))
+            tallies.append(pa.table([[key] * len(names), names, *by_key, *by_chance], _TALLY.names))
         return pa.concat_tables(tallies)
 
-    tally_names = ["key_column", "column_name", "pairs", "agreeing", "any_pairs", "any_agreeing"]
-    schema = ", ".join(f"{n} {'string' if i < 2 else 'bigint'}" for i, n in enumerate(tally_names))
     hashes = [F.xxhash64(value).alias(name) for name, value in values.items()]
     agreement = F.try_divide(F.sum("agreeing"), F.sum("pairs"))
     chance = F.try_divide(F.sum("any_agreeing"), F.sum("any_pairs"))
@@ -73,7 +82,7 @@ def measure_dependencies(
         .withColumn("_lot", F.pmod("_draw", F.lit(lots)))
         .repartition(min(shuffle_tasks(frame), lots), "_lot")
         .groupBy("_lot")
-        .applyInArrow(compare, schema)
+        .applyInArrow(compare, _TALLY)
         .groupBy("key_column", "column_name")
         .agg(F.try_divide(agreement - chance, 1 - chance).alias("strength"))
     )

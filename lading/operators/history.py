@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lading.functions.columns import text_array
 from lading.operators.frames import union_all
 from lading.operators.ordered import scan, sort_into_slices
+from lading.workspace import checkpoint
 
 
 def track_versions(
@@ -16,10 +17,13 @@ def track_versions(
     """A slowly changing dimension: one row per stretch of time in which the attributes held.
 
     Returning to earlier values starts a new version, and null equals null. ``valid_to`` is the
-    next version's ``valid_from``, null for the last. A key may have any number of rows.
+    next version's ``valid_from``, null for the last. A key may have any number of rows; rows
+    without a key or a time are ignored.
     """
     observed = frame.select(key, time, tie_break, F.struct(*attributes).alias("_state"))
-    timeline = sort_into_slices(observed, key, time, tie_break)
+    # The filter and the sampling of slice boundaries would each compute these columns again.
+    dated = checkpoint(observed).dropna(subset=[key, time])
+    timeline = sort_into_slices(dated, key, time, tie_break)
     compared = scan(timeline, [key], previous={"_before": F.col("_state")})
     changes = compared.where(~F.col("_state").eqNullSafe(F.col("_before")))
     versions = scan(

@@ -23,9 +23,8 @@ _DAY_SECONDS = 24 * 60 * 60
 
 def customer_history(star: Star) -> DataFrame:
     """Each customer's versions of segment and address, in order of the lines' order dates."""
-    dated = star.clean(star.accepted).dropna(subset=["customer_id", "order_date"])
     tracked = ["customer_segment", *ADDRESS_COLUMNS]
-    return track_versions(dated, "customer_id", tracked, "order_date", ROW_SEQ)
+    return track_versions(star.clean(star.accepted), "customer_id", tracked, "order_date", ROW_SEQ)
 
 
 def customer_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:

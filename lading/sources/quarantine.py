@@ -39,17 +39,12 @@ class QuarantineFolder:
     def read(self) -> DataFrame:
         """The lines that wait for review, with the ``csv_path`` at which each can be found."""
         snapshot = self.store.snapshot()
-        named = F.coalesce(SOURCE_FILE, F.lit(""))
-        latest = (
-            snapshot.read(_COVERED)
-            .groupBy(named.alias(SOURCE_FILE))
-            .agg(F.max(_RUN).alias("_latest"))
-        )
-        lines = snapshot.read(_REJECTED).withColumns(
-            {SOURCE_FILE: named, "csv_path": F.col("_metadata.file_path")}
-        )
-        current = lookup(lines, latest, [SOURCE_FILE]).where(F.col(_RUN) == F.col("_latest"))
-        return current.drop(_RUN, "_latest")
+        # An empty name reads back from CSV as null, which would join with nothing.
+        name = F.coalesce(SOURCE_FILE, F.lit("")).alias("_name")
+        latest = snapshot.read(_COVERED).groupBy(name).agg(F.max(_RUN).alias("_latest"))
+        path = F.col("_metadata.file_path").alias("csv_path")
+        lines = lookup(snapshot.read(_REJECTED).select("*", path, name), latest, ["_name"])
+        return lines.where(F.col(_RUN) == F.col("_latest")).drop(_RUN, "_name", "_latest")
 
 
 def _folder_name(source_file: Column) -> Column:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lading.plans.cleaning import accepted_lines, clean_lines, quarantined_lines
+from lading.plans.entities import ENTITY_COLUMNS
 from lading.plans.star import Star
-from lading.schema import DIM_GEOGRAPHY, FACT_HEADER, PERSONAL_COLUMNS
+from lading.schema import DIM_GEOGRAPHY, FACT_HEADER, PERSONAL_COLUMNS, SOURCE_TYPES
 from lading.settings import DEFAULT_RULES
 from lading.sources.place_names import load_place_names
 from lading.sources.spanish_names import BUILT_IN_PLACE_NAMES
@@ -77,3 +78,17 @@ def test_geography_covers_quarantined_lines_in_order_of_appearance(spark):
     assert sorted(keys.collect()) == [(1, "B"), (2, "Unknown"), (3, "A")]
     orders = star.table(FACT_HEADER).select("order_id", "geography_key")
     assert sorted(orders.collect()) == [(1, 1), (2, 2), (4, 2)]
+
+
+def test_the_entities_hold_every_column_but_the_personal_ones():
+    widths = {entity: len(set(columns)) for entity, columns in ENTITY_COLUMNS.items()}
+    assert widths == {
+        "customer": 10,
+        "product": 8,
+        "category": 2,
+        "department": 2,
+        "geography": 6,
+        "header": 20,
+        "lineitem": 9,
+    }
+    assert set(SOURCE_TYPES).difference(*ENTITY_COLUMNS.values()) == set(PERSONAL_COLUMNS)

@@ -79,6 +79,13 @@ def test_broken_keys_refuse_the_load_and_leave_everything(spark, site):
     assert (site.order_ids(), site.files("landing")) == ([7], ["a.csv"])
 
 
+def test_files_without_records_do_not_empty_the_warehouse(spark, site):
+    site.store("warehouse").publish({FACT_HEADER: spark.range(7, 8).toDF("order_id")})
+    site.deliver("header only.csv")
+    assert run_load(spark, site.settings).status == IDLE
+    assert site.order_ids() == [7]
+
+
 def test_a_run_stopped_while_archiving_is_finished_not_loaded_again(spark, site, monkeypatch):
     site.deliver("a.csv", line(1))
     site.deliver("b.csv", line(2))
