@@ -5,11 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lading.operators.frames import union_all
+from lading.operators.frames import shuffle_tasks, union_all
 from lading.operators.ordered import scan, sort_into_slices
 
-_SALTS = 4096
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Mapping[str, str] | Sequence[str]
@@ -39,10 +37,10 @@ def with_group_aggregates(
     """Give each row aggregates over all rows of its key, as a window would, but salted.
 
     Each aggregate is ``F.min``, ``F.max`` or ``F.sum`` with its input. A key's rows are spread
-    by a hash of ``salt_by``, and only their partial results meet in one task. Rows with a null key
-    get nulls.
+    by a hash of ``salt_by``, and only their partial results, one per shuffle partition, meet in one
+    task. Rows with a null key get nulls.
     """
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_tasks(frame))))
     partial = salted.groupBy(key, "_salt").agg(
         *[combine(value).alias(name) for name, (combine, value) in aggregates.items()]
     )
