@@ -1,34 +1,15 @@
 """Finding the entities inside a wide table from the dependencies between its columns."""
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lading.operators.frames import shuffle_tasks
-from lading.operators.profiling import filled
+from lading.functions.columns import text_array
+from lading.operators.profiling import column_name, filled
 from lading.operators.sketches import estimate_distinct
 
-# One task compares about this many rows with each other.
-ROWS_PER_LOT = 50_000
-
-# What xxhash64 gives for null: its seed.
-_MISSING = 42
-
-_TALLY = (
-    StructType()
-    .add("key_column", "string")
-    .add("column_name", "string")
-    .add("pairs", "long")
-    .add("agreeing", "long")
-    .add("any_pairs", "long")
-    .add("any_agreeing", "long")
-)
-
 _PROPOSAL = pa.schema(
     {
         "entity_key": pa.string(),
@@ -41,51 +22,41 @@ _PROPOSAL = pa.schema(
 )
 
 
-def measure_dependencies(
-    frame: DataFrame, keys: Sequence[str], row_id: str, lots: int = 1
-) -> DataFrame:
+def measure_dependencies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How strongly each of ``keys`` determines each column: 1 if fully, about 0 if not at all.
 
-    Rows are dealt at random into ``lots`` of equal size, and each is compared with one other row
-    of its lot that has the same key value. ``strength`` is how often such pairs agree, beyond how
-    often any two rows do (Cohen's kappa). So a few wrong values lower it only a little, and a
-    nearly constant column isn't credited to every key. Missing values aren't compared.
-
-    Pairing within a task takes one shuffle for all keys, where windows would take one per key.
+    Grouped counts over all rows give, for each key value, the share of its pairs of rows that agree
+    in the column. ``strength`` is the mean of these shares, beyond how often any two rows agree
+    (Cohen's kappa). So a few wrong values lower it only a little, a hot key counts like any other,
+    and a nearly constant column isn't credited to every key. Missing values aren't compared.
     """
-    values = {field.name: filled(field) for field in frame.schema if field.name != row_id}
-    names = list(values)
-
-    def compare(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by("_draw")
-        rows = np.column_stack([lot[name].to_numpy() for name in names])
-
-        def tally(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-            both_filled = (left != _MISSING) & (right != _MISSING)
-            return [both_filled.sum(axis=0), (both_filled & (left == right)).sum(axis=0)]
-
-        by_chance, tallies = tally(rows[:-1], rows[1:]), []
-        for key in keys:
-            key_values = rows[:, names.index(key)]
-            order = np.argsort(key_values, kind="stable")
-            left, right = order[:-1], order[1:]
-            paired = (key_values[left] == key_values[right]) & (key_values[left] != _MISSING)
-            by_key = tally(rows[left[paired]], rows[right[paired]])
-            tallies.append(pa.table([[key] * len(names), names, *by_key, *by_chance], _TALLY.names))
-        return pa.concat_tables(tallies)
-
-    hashes = [F.xxhash64(value).alias(name) for name, value in values.items()]
-    agreement = F.try_divide(F.sum("agreeing"), F.sum("pairs"))
-    chance = F.try_divide(F.sum("any_agreeing"), F.sum("any_pairs"))
-    return (
-        frame.select(F.xxhash64(row_id).alias("_draw"), *hashes)
-        .withColumn("_lot", F.pmod("_draw", F.lit(lots)))
-        .repartition(min(shuffle_tasks(frame), lots), "_lot")
-        .groupBy("_lot")
-        .applyInArrow(compare, _TALLY)
-        .groupBy("key_column", "column_name")
-        .agg(F.try_divide(agreement - chance, 1 - chance).alias("strength"))
+    values = {field.name: filled(field) for field in frame.schema}
+    hashes = {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()}
+    # One more key, the same in every row, measures the agreement by chance.
+    key_hashes = [F.lit(0).cast("bigint"), *[hashes[key] for key in keys]]
+    cells = (
+        frame.select(F.array(*key_hashes).alias("keys"), F.array(*hashes.values()).alias("values"))
+        .select("values", F.posexplode("keys").alias("key_no", "key"))
+        .select("key_no", "key", F.posexplode("values").alias("column_no", "value"))
+        .dropna()
+    )
+    equal = F.col("count").cast("double")
+    agreeing = F.try_divide(F.sum(equal * (equal - 1)), F.sum(equal) * (F.sum(equal) - 1))
+    shares = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy("key_no", "column_no", "key")
+        .agg(agreeing.alias("share"))
+        .groupBy("key_no", "column_no")
+        .agg(F.avg("share").alias("share"))
     )
+    by_chance = F.max(F.when(F.col("key_no") == 0, F.col("share")))
+    chance = by_chance.over(Window.partitionBy("column_no"))
+    return shares.select(
+        F.get(text_array(keys), F.col("key_no") - 1).alias("key_column"),
+        column_name(frame.columns),
+        F.try_divide(F.col("share") - chance, 1 - chance).alias("strength"),
+    ).dropna(subset="key_column")
 
 
 def propose_entities(
@@ -106,8 +77,9 @@ def propose_entities(
     rows = max(row.filled_count for row in counts)
     distinct = {r.column_name: r.distinct_estimate for r in counts if r.column_name != row_id}
     keys = [name for name in candidates if distinct[name] > 1]
-    measured = measure_dependencies(frame, keys, row_id, max(1, math.ceil(rows / ROWS_PER_LOT)))
-    strength = {(key, column): value for key, column, value in measured.collect()}
+    varied = frame.select(*[name for name in distinct if distinct[name] > 1])
+    measured = measure_dependencies(varied, keys).collect() if keys else []
+    strength = {(key, column): value for key, column, value in measured}
 
     def determines(key: str, column: str) -> bool:
         return key != column and (strength.get((key, column)) or 0) >= min_strength

@@ -97,9 +97,19 @@ def visits(spark):
     return spark.createDataFrame(rows, columns)
 
 
-@pytest.mark.parametrize("lots", [1, 5])
-def test_dependencies_survive_dirt_and_discount_chance(visits, lots):
-    measured = measure_dependencies(visits, ["shop", "town"], "seq", lots).collect()
+def test_a_hot_key_does_not_hide_the_dependency_of_all_others(spark):
+    customer = "if(id % 3 = 0, -1, id % 40000)"
+    rows = spark.range(120_000, numPartitions=7).selectExpr(
+        f"{customer} AS customer", f"pmod(hash(if({customer} < 0, id, {customer})), 5) AS segment"
+    )
+    measured = measure_dependencies(rows, ["customer"]).where("column_name = 'segment'")
+    assert "Python" not in measured._jdf.queryExecution().executedPlan().toString()
+    assert measured.first().strength > 0.999
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_dependencies_survive_dirt_and_discount_chance(visits, partitions):
+    measured = measure_dependencies(visits.repartition(partitions), ["shop", "town"]).collect()
     strength = {(key, column): value for key, column, value in measured}
     assert strength["shop", "town_name"] == strength["town", "town_name"] == 1
     assert 0.9 < strength["shop", "name"] < 1
