@@ -1,13 +1,15 @@
 """Predicting an order's delivery from what is known when it is placed.
 
-Both models are ridge-penalised linear models on the order's mode, promise, destination, segment,
-month and weekday. All of these are labels, so orders that share them are counted together before
-fitting: the optimiser's passes don't grow with the number of orders.
+Both models are ridge-penalised linear models on every label that an order has when it is placed.
+The penalty is chosen on the last quarter of the training orders, so nothing is tuned on the orders
+being predicted. Orders that share all labels are counted together before fitting.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -23,13 +25,17 @@ from lading.workspace import checkpoint
 # Labels are hashed, which bounds the model's size however many misspelt ones there are.
 _FEATURE_SLOTS = 2**14
 
+# Penalties weigh against the summed loss, not the mean, so they hold back the effects of rare
+# labels and fade as their evidence grows.
+_PENALTIES = (2.0, 10.0, 50.0)
+
 
 def predict_late_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """``late_probability`` of the orders placed from ``cutoff`` on, learnt from earlier ones."""
     label = "late_delivery_risk"
     probability = vector_to_array(F.col("probability"))[1]
     known = orders.where(F.col(label).isin(0, 1))
-    scored = _fit_and_score(known, label, cutoff, LogisticRegression, 3.0, probability, 0.5)
+    scored = _fit_and_score(known, label, cutoff, LogisticRegression, probability, 0.5)
     return scored.select("order_id", label, F.col("score").alias("late_probability"))
 
 
@@ -37,7 +43,7 @@ def predict_shipping_days(orders: DataFrame, cutoff: date) -> DataFrame:
     """``predicted_days`` of the orders placed from ``cutoff`` on, learnt from earlier ones."""
     label = "days_real"
     known = orders.where(F.isnotnull(label))
-    scored = _fit_and_score(known, label, cutoff, LinearRegression, 15.0, F.col("prediction"), 0.0)
+    scored = _fit_and_score(known, label, cutoff, LinearRegression, F.col("prediction"), 0.0)
     return scored.select("order_id", label, F.greatest("score", F.lit(0.0)).alias("predicted_days"))
 
 
@@ -46,38 +52,51 @@ def _fit_and_score(
     label: str,
     cutoff: date,
     estimator: Callable[..., LinearRegression | LogisticRegression],
-    penalty: float,
     score: Column,
     without_history: float,
 ) -> DataFrame:
-    """Score the later orders. Cancelled and undated ones take no part.
-
-    ``penalty`` weighs against the summed loss, not the mean, so it holds back the effects of rare
-    labels and fades as their evidence grows.
-    """
+    """Score the later orders. Cancelled and undated ones take no part."""
     day = day_of("order_date")
     features = {
         "mode": F.col("shipping_mode"),
         "promise": F.col("days_scheduled").cast("string"),
         "market": F.col("market"),
         "region": folded("order_region"),
+        "country": folded("order_country"),
+        "payment": F.col("payment_type"),
         "segment": F.col("customer_segment"),
         "month": F.monthname(day),
         "weekday": F.dayname(day),
     }
-    described = orders.where(~is_cancelled()).withColumns({**features, "is_past": day < cutoff})
-    examples = checkpoint(described.select("order_id", label, "is_past", *features))
-    later = examples.where(~F.col("is_past"))
-    cells = checkpoint(examples.where("is_past").groupBy(*features, label).count())
+    described = orders.where(~is_cancelled()).withColumns({**features, "day": day})
+    examples = checkpoint(described.select("order_id", label, "day", *features))
+    past, later = examples.where(F.col("day") < cutoff), examples.where(F.col("day") >= cutoff)
 
-    size, lowest, highest = cells.agg(F.sum("count"), F.min(label), F.max(label)).first()
+    last_quarter = F.percentile(F.unix_date("day"), 0.75)
+    lowest, highest, split = past.agg(F.min(label), F.max(label), last_quarter).first()
     if lowest == highest:
-        return later.withColumn("score", F.lit(float(lowest) if size else without_history))
+        constant = without_history if lowest is None else float(lowest)
+        return later.withColumn("score", F.lit(constant))
 
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    model = estimator(
-        labelCol=label, weightCol="count", regParam=penalty / size, standardization=False, tol=1e-4
-    ).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(later)).withColumn("score", score)
+    is_recent = (F.unix_date("day") > split).alias("is_recent")
+    cells = checkpoint(hasher.transform(past.groupBy(*features, label, is_recent).count()))
+
+    def predict(training: DataFrame, penalty: float, rows: DataFrame) -> DataFrame:
+        strength = penalty / training.agg(F.sum("count")).first()[0]
+        options = {"weightCol": "count", "standardization": False, "tol": 1e-4}
+        model = estimator(labelCol=label, regParam=strength, **options).fit(training)
+        return model.transform(rows).withColumn("score", score)
+
+    def error(penalty: float) -> float:
+        tried = predict(cells.where("NOT is_recent"), penalty, cells.where("is_recent"))
+        squares = F.col("count") * (F.col("score") - F.col(label)) ** 2
+        return tried.agg(F.zeroifnull(F.sum(squares))).first()[0]
+
+    with ThreadPoolExecutor(len(_PENALTIES)) as pool:
+        in_session = inheritable_thread_target(orders.sparkSession)
+        trials = {penalty: pool.submit(in_session(error), penalty) for penalty in _PENALTIES}
+    best = min(trials, key=lambda penalty: trials[penalty].result())
+    return predict(cells, best, hasher.transform(later))
