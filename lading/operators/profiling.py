@@ -74,6 +74,22 @@ def count_filled(frame: DataFrame) -> DataFrame:
     )
 
 
+def find_constant_columns(frame: DataFrame) -> DataFrame:
+    """The columns with one value or none: those whose least and greatest value are the same."""
+
+    def extent(value: Column) -> Column:
+        is_constant = F.min(value).eqNullSafe(F.max(value))
+        return F.struct(F.count(value).alias("filled_count"), is_constant.alias("is_constant"))
+
+    totals = frame.agg(F.array(*[extent(filled(field)) for field in frame.schema]).alias("all"))
+    per_column = totals.select(F.posexplode("all").alias("column_no", "found"))
+    return per_column.where("found.is_constant").select(
+        column_name(frame.columns),
+        "found.filled_count",
+        F.least("found.filled_count", F.lit(1)).alias("distinct_count"),
+    )
+
+
 def rank_missing(counts: DataFrame) -> DataFrame:
     """Add ``missing_pct`` and ``missing_rank`` to a frame with one row of counts per column."""
     missing = F.col("row_count") - F.col("filled_count")
