@@ -53,6 +53,8 @@ def several_partitions(configure) -> None:
 
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -82,6 +82,13 @@ def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
+def write_lines(folder: Path, *lines: dict) -> str:
+    """A folder of tables with just these order lines, and no place names."""
+    no_names = {name: pa.array([], pa.string()) for name in ("kind", "source_name", "english_name")}
+    order_lines = pa.Table.from_pylist(lines, LINE_SCHEMA)
+    return write_tables(folder, {"order_lines": order_lines, "place_names": pa.table(no_names)})
+
+
 def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     """Every input table, full of nulls, repeats, hot keys and values at the edge of the rules."""
     rng = random.Random(seed)
