@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from lading.jobs.build import rebuild_from_staging
 from lading.jobs.load import REFUSED, run_load
 from lading.jobs.reporting import export_csv, refresh_dashboard
-from lading.jobs.review import replay_quarantine
+from lading.jobs.review import replay_staged_quarantine
 from lading.plans.star import Tables, order_view
 from lading.queries.catalog import all_queries
 from lading.session import build_session
@@ -34,29 +34,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _inspect(spark: SparkSession, settings_file: str, output: str) -> None:
     """Write the drop folder's files, header changes and bad records as CSV, loading nothing."""
-    drop = DropFolder(spark, load_settings(spark, settings_file).folders.landing)
+    settings = load_settings(spark, settings_file)
+    drop = DropFolder(spark, settings.folders.landing)
     findings = {
         "files": drop.inventory(),
-        "header_drift": find_header_drift(drop.lines),
-        "bad_records": find_bad_records(drop.lines),
+        "header_drift": find_header_drift(drop.lines, settings.source),
+        "bad_records": find_bad_records(drop.lines, settings.source),
     }
     CSV.write(findings, output)
 
 
 def _load(spark: SparkSession, settings_file: str) -> int:
-    """Replace the warehouse by the files in the drop folder. Exits with 1 if a key is broken."""
+    """Replace the warehouse by the files in the drop folder. Exits with 1 if they are refused."""
     return int(run_load(spark, settings_file).status == REFUSED)
 
 
-def _ingest(spark: SparkSession, settings_file: str) -> None:
-    """Add the drop folder's new files to the staging tables."""
-    ingest_drop_folder(spark, load_settings(spark, settings_file))
+def _ingest(spark: SparkSession, settings_file: str) -> int:
+    """Add the drop folder's files to the staging tables. Exits with 1 if any is refused."""
+    counts = ingest_drop_folder(spark, load_settings(spark, settings_file))
+    return int(not counts.where(counts["status"] == REFUSED).isEmpty())
 
 
 def _replay(spark: SparkSession, settings_file: str, reviews: str) -> None:
     """Release the staged quarantine's lines that address reviews have corrected."""
-    staging = TableStore(spark, load_settings(spark, settings_file).folders.staging)
-    replay_quarantine(staging, spark.read.parquet(reviews))
+    settings = load_settings(spark, settings_file)
+    replay_staged_quarantine(spark, settings, spark.read.parquet(reviews))
 
 
 def _build(spark: SparkSession, settings_file: str) -> None:

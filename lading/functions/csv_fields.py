@@ -4,13 +4,12 @@
 stand in double quotes, with inner quotes doubled, and a backslash is plain text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-# The ways in which exports write a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
-
 # Possessive quantifiers keep matching linear, however long a field is.
 _COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
@@ -34,15 +33,12 @@ def count_fields(line: Column) -> Column:
     )
 
 
-def is_missing_token(field: Column) -> Column:
-    return field.isin(*MISSING_TOKENS)
-
-
-def read_field(field: Column, data_type: DataType) -> Column:
-    """A field as ``data_type``; null if it is a missing value or isn't a number of that type."""
+def read_field(field: Column, data_type: DataType, missing: Sequence[str]) -> Column:
+    """A field as ``data_type``; null if it is one of ``missing`` or isn't such a number."""
+    is_present = ~field.isin(*missing)
     if data_type == StringType():
-        return F.when(~is_missing_token(field), field)
-    return F.when(field.rlike(_NUMBER_CHARACTERS), field).try_cast(data_type)
+        return F.when(is_present, field)
+    return F.when(is_present & field.rlike(_NUMBER_CHARACTERS), field).try_cast(data_type)
 
 
 def _written_fields(line: Column) -> Column:

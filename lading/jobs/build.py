@@ -1,5 +1,7 @@
 """Rebuilding the whole warehouse from raw lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from lading.operators.keys import require_keys
 from lading.plans.cleaning import CLEAN, QUARANTINE
 from lading.plans.star import Star, Tables, declared_keys
 from lading.plans.validation import with_set_aside_reason
+from lading.schema import DIM_GEOGRAPHY, PERSONAL_COLUMNS, SOURCE_FILE
 from lading.settings import DEFAULT_SETTINGS, Settings
 from lading.sources.place_names import PlaceNames
 from lading.sources.records import in_file_order
 from lading.sources.store import TableStore
-from lading.workspace import scratch_folder, spill
+from lading.workspace import scratch_folder, spill, with_true_size
+
+WITHDRAWN = "withdrawn_lines"
 
 
 def publish_star(
@@ -39,17 +44,55 @@ def rebuild_warehouse(
 
     The geography covers all lines, so a line that is repaired later finds its key.
     """
-    judged = with_set_aside_reason(lines, settings.cleaning).drop(*settings.cleaning.drop_columns)
     with scratch_folder(store.spark) as folder:
-        staged = spill(judged, folder)
-        geography = Star(lines, place_names, settings).geography
-        star = Star(staged.where(F.isnull("reason")), place_names, settings, geography)
-        set_aside = staged.where(F.isnotnull("reason"))
-        return publish_star(store, {**star.tables(), QUARANTINE: set_aside}, settings)
+        return publish_star(store, _sound_tables(lines, place_names, settings, folder), settings)
 
 
 def rebuild_from_staging(spark: SparkSession, settings: Settings) -> dict[str, int]:
-    """Rebuild the warehouse from all lines that ingestion and replays have staged so far."""
-    staged = in_file_order(TableStore(spark, settings.folders.staging).read(CLEAN))
-    # Staged lines are clean. Of all rules only translation would change them a second time.
-    return rebuild_warehouse(TableStore(spark, settings.folders.warehouse), staged, {}, settings)
+    """Rebuild the warehouse from all lines that ingestion has staged so far.
+
+    Lines still in quarantine are set aside, but count for the geography as they do in a load.
+    """
+    staging = TableStore(spark, settings.folders.staging).snapshot()
+    lines = in_file_order(staging.read(CLEAN).unionByName(staging.read(QUARANTINE)))
+    # Staged lines are clean. Of all rules only those on places would change them a second time.
+    as_staged = replace(settings, cleaning=replace(settings.cleaning, strip_columns=()))
+    return rebuild_warehouse(TableStore(spark, settings.folders.warehouse), lines, {}, as_staged)
+
+
+def withdraw_deliveries(
+    store: TableStore,
+    lines: DataFrame,
+    files: DataFrame,
+    place_names: PlaceNames,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> dict[str, int]:
+    """Restate a warehouse built from ``lines`` without each ``source_file`` named in ``files``.
+
+    Files withdrawn earlier stay so, and their lines are kept in the table ``withdrawn_lines``. The
+    geography keeps all its rows and keys. In the other tables, later lines move up.
+    """
+    published, names = store.snapshot(), files.select(SOURCE_FILE)
+    earlier = published.read_or_empty(WITHDRAWN, like=names).select(SOURCE_FILE)
+    withdrawn = with_true_size(names.union(earlier).distinct())
+    remaining = lines.join(withdrawn, SOURCE_FILE, "left_anti")
+    with scratch_folder(store.spark) as folder:
+        geography = published.read(DIM_GEOGRAPHY)
+        tables = _sound_tables(remaining, place_names, settings, folder, geography)
+        tables[WITHDRAWN] = lines.drop(*PERSONAL_COLUMNS).join(withdrawn, SOURCE_FILE, "left_semi")
+        return publish_star(store, tables, settings)
+
+
+def _sound_tables(
+    lines: DataFrame,
+    place_names: PlaceNames,
+    settings: Settings,
+    scratch: str,
+    geography: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The star of the lines that break no key, and the quarantine of the others."""
+    judged = with_set_aside_reason(lines, settings.cleaning).drop(*settings.cleaning.drop_columns)
+    staged = spill(judged, scratch)
+    geography = Star(staged, place_names, settings, geography).geography
+    star = Star(staged.where(F.isnull("reason")), place_names, settings, geography)
+    return {**star.tables(), QUARANTINE: staged.where(F.isnotnull("reason"))}

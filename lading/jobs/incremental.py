@@ -11,7 +11,6 @@ from lading.plans.geography import number_places
 from lading.plans.star import Star
 from lading.schema import DIM_GEOGRAPHY, FACT_LINEITEM, LANDED_AT, PRIMARY_KEYS, ROW_SEQ
 from lading.settings import DEFAULT_SETTINGS, Settings
-from lading.sources.merge import KeyRanges
 from lading.sources.place_names import PlaceNames
 from lading.sources.store import TableStore
 
@@ -28,7 +27,7 @@ def load_increment(
 ) -> None:
     """Insert the rows of ``lines`` whose keys aren't stored yet, marked with ``load_id``.
 
-    Stored rows never change, so only new rows are written and only the stored keys are read.
+    Stored rows never change, so only new rows are written and only the run's keys are looked up.
     Known places keep their geography key, and new ones get the next numbers. The quarantined
     lines are appended in the same commit. The first run starts from an empty store.
     """
@@ -45,7 +44,8 @@ def load_increment(
         def unseen(table: str, rows: DataFrame) -> DataFrame:
             key = ROW_SEQ if table == QUARANTINE else PRIMARY_KEYS[table]
             if table in transaction:
-                rows = rows.join(transaction.read(table), key, "left_anti")
+                keys = (geography if table == DIM_GEOGRAPHY else lines).select(key).dropna()
+                rows = rows.join(transaction.read(table, matching=keys), key, "left_anti")
             return rows.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
 
         transaction.append({table: unseen(table, rows) for table, rows in candidates.items()})
@@ -56,16 +56,18 @@ def upsert_items(
 ) -> None:
     """Merge accepted lines into the current order items, where the highest ``row_seq`` wins.
 
-    Runs may therefore come in any order. Only the id ranges that ``lines`` touch are rewritten.
+    Runs may therefore come in any order. Only the items that change are written.
     """
     key = PRIMARY_KEYS[FACT_LINEITEM]
     values = [name for name in settings.tables[FACT_LINEITEM] if name != key]
     accepted = accepted_lines(lines, settings.cleaning)
     updates = accepted.where(F.isnotnull(key)).select(key, ROW_SEQ, *values)
     with store.transaction() as transaction:
-        ranges = KeyRanges(transaction, updates, key)
-        versions = ranges.read(CURRENT_ITEMS, like=updates).unionByName(updates)
-        ranges.replace(CURRENT_ITEMS, first_per_key(versions, key, F.desc(ROW_SEQ)))
+        stored = transaction.read_or_empty(CURRENT_ITEMS, updates, matching=updates.select(key))
+        held = stored.select(key, F.col(ROW_SEQ).alias("_held"))
+        latest = first_per_key(updates, key, F.desc(ROW_SEQ)).join(held, key, "left")
+        newer = latest.where(F.isnull("_held") | (F.col(ROW_SEQ) > F.col("_held")))
+        transaction.upsert(CURRENT_ITEMS, newer.drop("_held"), key)
 
 
 def yearly_runs(lines: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -5,24 +5,25 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from lading.jobs.build import publish_star
-from lading.operators.frames import labels
+from lading.operators.frames import labels, sums
 from lading.operators.keys import KeyViolation
+from lading.plans.cleaning import UNREADABLE_DATES, stage_lines
+from lading.plans.file_counts import REFUSED, count_per_file
 from lading.plans.star import Star
 from lading.schema import PERSONAL_COLUMNS, ROW_SEQ, SOURCE_FILE
 from lading.settings import Folders, Settings, load_settings
 from lading.sources.landing import DropFolder
 from lading.sources.quarantine import QuarantineFolder
 from lading.sources.records import in_file_order, read_records
-from lading.sources.run_log import record_run
+from lading.sources.run_log import record_files, record_run
 from lading.sources.store import TableStore
-from lading.workspace import scratch_folder, spill
+from lading.workspace import checkpoint, scratch_folder, spill
 
 log = logging.getLogger(__name__)
 
-IDLE, PUBLISHED, REFUSED = "idle", "published", "refused"
+IDLE, PUBLISHED = "idle", "published"
 
 # Committed with the tables and cleared once their files have left the drop folder.
 _UNARCHIVED = "unarchived_files"
@@ -37,6 +38,7 @@ class LoadReport:
     malformed_lines: int = 0
     rows_read: int = 0
     rows_quarantined: int = 0
+    unreadable_dates: int = 0
     rows_written: Mapping[str, int] = field(default_factory=dict)
     problem: str | None = None
 
@@ -45,8 +47,9 @@ def run_load(spark: SparkSession, settings_path: str) -> LoadReport:
     """Replace the warehouse by the star of all files in the drop folder, then archive them.
 
     Quarantined lines are written first, so they can be looked at even if a broken key then
-    refuses the load. A refused load leaves the old tables and the files where they are, and so
-    does one without a single record. Every run that finds files is recorded in the run log.
+    refuses the load. So do files with nothing but malformed lines. A refused load leaves the old
+    tables and the files where they are, as does one without a single line. Every run that finds
+    files is recorded in the run log, with the counts of each file.
     """
     settings = load_settings(spark, settings_path)
     warehouse = TableStore(spark, settings.folders.warehouse)
@@ -63,20 +66,26 @@ def run_load(spark: SparkSession, settings_path: str) -> LoadReport:
 
 def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadReport:
     spark = warehouse.spark
-    records = read_records(drop.lines, keep_malformed=True)
+    rules, place_names = settings.cleaning, settings.place_names(spark)
+    records = read_records(drop.lines, settings.source, with_other_lines=True)
+    kept = records.drop(*PERSONAL_COLUMNS, *rules.drop_columns)
     with scratch_folder(spark) as folder:
         # Parsed once; each table then reads just its own columns.
-        parsed = spill(records.drop(*PERSONAL_COLUMNS, *settings.cleaning.drop_columns), folder)
-        found, read = parsed.agg(F.count("*"), F.count("record_no")).first()
-        report = LoadReport(IDLE, len(drop.stored_names), found - read, read)
+        parsed = spill(kept.withColumnRenamed("file_name", SOURCE_FILE), folder)
+        counts = checkpoint(count_per_file(stage_lines(parsed, {}, rules), SOURCE_FILE))
+        record_files(settings.folders.run_log, counts)
+        measures = sums("malformed_lines", "staged_rows", "quarantined_rows", UNREADABLE_DATES)
+        malformed, accepted, quarantined, unreadable = counts.agg(*measures).fillna(0).first()
+        files, read = len(drop.stored_names), accepted + quarantined
+        report = LoadReport(IDLE, files, malformed, read, quarantined, unreadable)
         if not read:
-            return report
-        lines = parsed.dropna(subset="record_no").withColumnRenamed("file_name", SOURCE_FILE)
-        star = Star(in_file_order(lines), settings.place_names(spark), settings)
+            problem = "No line has as many fields as its file's header"
+            return replace(report, status=REFUSED, problem=problem) if malformed else report
 
-        rejected = spill(star.quarantine().drop(ROW_SEQ), folder)
-        QuarantineFolder(spark, settings.folders.quarantine).write(rejected, lines, "record_no")
-        report = replace(report, rows_quarantined=rejected.count())
+        lines = parsed.dropna(subset="record_no").drop("malformed")
+        star = Star(in_file_order(lines), place_names, settings)
+        rejected = checkpoint(star.quarantine().drop(ROW_SEQ))
+        QuarantineFolder(spark, settings.folders.quarantine).write(rejected, counts, "record_no")
 
         tables = star.tables(keep_null_key=True)
         tables[_UNARCHIVED] = labels(spark, name=drop.stored_names)

@@ -1,13 +1,11 @@
 """Outputs for reporting tools: the warehouse as CSV, and the delivery dashboard's tables."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lading.operators.profiling import fingerprint_tables
 from lading.plans import delivery
 from lading.plans.star import Tables
-from lading.sources.files import Files
+from lading.sources.files import Files, time_stamp
 from lading.sources.formats import CSV
 from lading.sources.store import TableStore
 from lading.workspace import checkpoint
@@ -18,20 +16,28 @@ DELIVERY_CUBE = "delivery"
 def export_csv(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """Make ``<folder>/current`` hold one CSV folder per table.
 
-    Reporting tools need a fixed path, so the finished export is moved into place and the one
-    before it to ``<folder>/earlier``. Returns figures per column, computed from the written files;
-    if nothing was lost they equal those that ``fingerprint_tables`` gives for ``tables``.
+    Reporting tools need a fixed path, so the export is written aside, read back, and only then
+    moved into place; the one before it goes to ``<folder>/earlier``. Returns figures per column,
+    computed from the files. If nothing was lost they equal ``fingerprint_tables(tables)``.
     """
-    files, current = Files(spark), f"{folder}/current"
+    files = Files(spark)
+    finish_export(spark, folder)
     with files.own_path(f"{folder}/pending-") as pending:
         CSV.write(tables, pending)
-        if files.exists(current):
-            files.make_folder(f"{folder}/earlier")
-            files.move(current, f"{folder}/earlier/until-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        files.move(pending, current)
-    return fingerprint_tables(
-        {name: CSV.read(spark, [f"{current}/{name}"], rows.schema) for name, rows in tables.items()}
-    )
+        written = {n: CSV.read(spark, [f"{pending}/{n}"], t.schema) for n, t in tables.items()}
+        figures = checkpoint(fingerprint_tables(written))
+        files.move(pending, f"{folder}/next")
+    finish_export(spark, folder)
+    return figures
+
+
+def finish_export(spark: SparkSession, folder: str) -> None:
+    """Put a complete export in place, also one whose run was stopped halfway through the swap."""
+    files = Files(spark)
+    if files.exists(f"{folder}/next"):
+        if files.exists(f"{folder}/current"):
+            files.move_all(folder, f"{folder}/earlier", {"current": f"until-{time_stamp()}"})
+        files.move(f"{folder}/next", f"{folder}/current")
 
 
 def refresh_dashboard(store: TableStore, orders: DataFrame) -> None:

@@ -1,14 +1,15 @@
 """Setting lines aside for review, and taking them back afterwards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lading.plans.cleaning import ADDRESS_COLUMNS, CLEAN, QUARANTINE
+from lading.plans.cleaning import ADDRESS_COLUMNS, CLEAN, QUARANTINE, quarantine_reason
+from lading.plans.file_counts import DELIVERIES
 from lading.plans.reviews import RELEASED, apply_reviews
 from lading.plans.star import Star
 from lading.plans.validation import with_reasons
-from lading.schema import LINEAGE_COLUMNS, ROW_SEQ
-from lading.settings import DEFAULT_RULES, CleaningRules
+from lading.schema import DELIVERY, LINEAGE_COLUMNS, ROW_SEQ, SOURCE_FILE
+from lading.settings import DEFAULT_RULES, CleaningRules, Settings
 from lading.sources.quarantine import QuarantineFolder
 from lading.sources.store import TableStore
 from lading.workspace import checkpoint
@@ -21,6 +22,12 @@ def export_quarantine(folder: QuarantineFolder, star: Star) -> None:
     folder.write(checkpoint(star.quarantine()), star.lines, ROW_SEQ)
 
 
+def export_staged_quarantine(staging: TableStore, files: DataFrame, folder: str) -> None:
+    """Bring the CSV of each ``source_file`` in ``files`` into line with the staged quarantine."""
+    waiting = staging.read(QUARANTINE, matching=files.select(SOURCE_FILE))
+    QuarantineFolder(staging.spark, folder).write(waiting, files, DELIVERY, "record_no")
+
+
 def validate_lines(
     store: TableStore, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
@@ -31,17 +38,27 @@ def validate_lines(
         transaction.route(with_reasons(lines, rules), goes_to, [CLEAN, QUARANTINE])
 
 
-def replay_quarantine(store: TableStore, reviews: DataFrame) -> None:
+def replay_staged_quarantine(spark: SparkSession, settings: Settings, reviews: DataFrame) -> None:
+    """Replay the quarantine of the staging tables, and update the reviewers' CSV files."""
+    staging = TableStore(spark, settings.folders.staging)
+    replay_quarantine(staging, reviews, settings.cleaning)
+    export_staged_quarantine(staging, staging.read(DELIVERIES), settings.folders.quarantine)
+
+
+def replay_quarantine(
+    store: TableStore, reviews: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> None:
     """Move the cleaned lines that reviews release from ``quarantine`` to ``clean``.
 
     Both tables change in one commit, so no line is released twice or lost in between. The table
-    ``last_replay`` tells what was decided on each line.
+    ``last_replay`` tells what was decided on each address. A line with a rejected date stays.
     """
     with store.transaction() as transaction:
         waiting = transaction.read(QUARANTINE)
         decided = checkpoint(apply_reviews(waiting, reviews))
-        is_released = F.col("outcome") == RELEASED
-        origin = [name for name in waiting.columns if name in (*LINEAGE_COLUMNS, "record_no")]
+        decided = decided.withColumn("reason", quarantine_reason(decided, rules))
+        is_released = (F.col("outcome") == RELEASED) & F.isnull("reason")
+        origin = [n for n in waiting.columns if n in (*LINEAGE_COLUMNS, DELIVERY, "record_no")]
         transaction.clear(QUARANTINE, LAST_REPLAY)
         transaction.append(
             {

@@ -1,12 +1,13 @@
 """Choosing among rows that share a key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lading.operators.joins import lookup
+from lading.workspace import with_true_size
+
 
 def top_per_key(
     frame: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -28,31 +29,12 @@ def first_per_key(frame: DataFrame, key: str, *order: Column | str) -> DataFrame
 def mark_repeats(frame: DataFrame, key: Column, sequence: str, flag: str) -> DataFrame:
     """Add ``flag``: whether a row with a lower ``sequence`` has the same non-null ``key``.
 
-    First rows are found by aggregation and joined back on the unique ``sequence``, so the join
-    is evenly spread however often a key repeats.
-    """
-    firsts = (
-        frame.where(key.isNotNull())
-        .groupBy(key.alias("_key"))
-        .agg(F.min(sequence).alias(sequence))
-        .select(sequence, F.lit(True).alias("_is_first"))
-    )
-    return (
-        frame.join(firsts, sequence, "left")
-        .withColumn(flag, key.isNotNull() & F.col("_is_first").isNull())
-        .drop("_is_first")
-    )
-
-
-def drop_nearby_repeats(frame: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key within each run of some thousand rows, without a shuffle.
-
-    A streaming ``dropDuplicates`` shuffles every row as it is, and streams allow no window. Put
-    ahead of it, this stops a key with very many rows from sending them all to one task.
+    The repeats are found on these two columns alone. Only they are joined back, on the unique
+    ``sequence``: by broadcast while they are few, and evenly spread however often a key repeats.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return frame.mapInArrow(thin, frame.schema)
+    keyed = frame.select(key.alias("key"), sequence).dropna(subset="key")
+    spans = keyed.groupBy("key").agg(F.min(sequence).alias("first"), F.count("*").alias("rows"))
+    compared = lookup(keyed, spans.where(F.col("rows") > 1), ["key"])
+    later = compared.where(F.col(sequence) > F.col("first"))
+    repeats = with_true_size(later.select(sequence, F.lit(True).alias(flag)))
+    return frame.join(repeats, sequence, "left").fillna({flag: False})

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lading.operators.frames import shuffle_tasks, union_all
 from lading.operators.ordered import scan, sort_into_slices
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Mapping[str, str] | Sequence[str]
@@ -28,6 +30,23 @@ def lookup(
     return facts.join(keyed, matches, "left").drop(*aliases.values())
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table that equal a row of ``keys`` in its columns, nulls too.
+
+    The range of the first column lets the scan skip files and row groups. What is left is filtered
+    in place if there are at most ``MAX_BROADCAST_KEYS`` keys, and by a shuffle otherwise.
+    """
+    first = F.col(keys.columns[0])
+    extent = keys.agg(F.min(first), F.max(first), F.count(first), F.count("*"))
+    low, high, filled, count = extent.first()
+    in_range = stored.where(first.between(low, high) | (first.isNull() & (filled < count)))
+    wanted = keys.distinct().toDF(*[f"_key_{name}" for name in keys.columns])
+    matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    if count <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return in_range.join(wanted, matches, "left_semi")
+
+
 def with_group_aggregates(
     frame: DataFrame,
     key: str,

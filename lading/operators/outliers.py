@@ -2,101 +2,68 @@
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions.columns import holds
 from lading.functions.numbers import is_finite
-from lading.operators.frames import shuffle_tasks, union_all
+from lading.operators.frames import union_all
 from lading.operators.joins import lookup
 from lading.workspace import checkpoint, scratch_folder, spill
 
-# About 32 MB in a task.
-MAX_TASK_VALUES = 1_000_000
+# Values are summed as whole numbers of this many steps across their group's range.
+_STEPS = 2.0**40
 
+# A value this close to the limit lies on it, and stays.
+_TIE = 1e-9
 
-def trim_outliers(
-    frame: DataFrame,
-    group: str,
-    value: str,
-    sigmas: float = 3.0,
-    max_task_values: int = MAX_TASK_VALUES,
-) -> DataFrame:
+
+def trim_outliers(frame: DataFrame, group: str, value: str, sigmas: float = 3.0) -> DataFrame:
     """The rows that repeated trimming removes, with the ``trim_pass`` (from 1) that did.
 
     A pass removes the rows more than ``sigmas`` sample deviations from the mean of their group's
     remaining rows. Passes go on until one removes nothing. Null groups and values that aren't
     finite take no part.
 
-    Equal values share their fate, so the work is done on value counts. A group with at most
-    ``max_task_values`` distinct values runs all its passes in one task. Larger groups take one
-    Spark job per pass, with the same result.
+    Equal values share their fate, so the work is done on value counts, and a pass looks only at
+    the groups that the pass before changed. Sums are exact, so partitioning can't sway a decision.
     """
     usable = frame.where(F.isnotnull(group) & is_finite(value))
-    counts = checkpoint(
-        usable.groupBy(F.col(group).alias("group"), F.col(value).alias("value")).count()
-    )
-    sizes = counts.groupBy("group").agg(F.count("*").alias("values"), F.sum("count").alias("rows"))
-    is_large = F.col("values") > max_task_values
-    # None of n rows can lie more than (n - 1) / sqrt(n) deviations from their mean.
-    can_lose_rows = (F.col("values") > 1) & (F.col("rows") - 1 > sigmas * F.sqrt("rows"))
-    sized = lookup(counts, sizes, ["group"]).where(can_lose_rows)
-
-    removed = [_trim_in_tasks(sized.where(~is_large).select(*counts.columns), sigmas)]
-    if not sizes.where(is_large).isEmpty():
-        removed.append(_trim_across_tasks(sized.where(is_large).select(*counts.columns), sigmas))
-    marked = lookup(usable, union_all(removed), {group: "group", value: "value"})
-    return marked.where(F.isnotnull("trim_pass"))
-
-
-def _trim_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    def trim(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The pass that removes each value, or 0."""
-        weights, passes = counted.copy(), np.zeros(len(values), np.int64)
-        while np.count_nonzero(weights) > 1:
-            gaps = values - (weights * values).sum() / weights.sum()
-            deviation = np.sqrt((weights * gaps**2).sum() / (weights.sum() - 1))
-            outlying = (weights > 0) & (np.abs(gaps) > sigmas * deviation)
-            if not outlying.any():
-                break
-            passes[outlying] = passes.max() + 1
-            weights[outlying] = 0
-        return passes
-
-    @F.pandas_udf("array<bigint>")
-    def trim_groups(values: pd.Series, counted: pd.Series) -> pd.Series:
-        return pd.Series(map(trim, values, counted))
-
-    histograms = (
-        counts.repartition(shuffle_tasks(counts), "group")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("cells"))
-    )
-    passes = trim_groups("cells.value", "cells.count")
-    fates = F.inline(F.arrays_zip("cells.value", passes)).alias("value", "trim_pass")
-    return histograms.select("group", fates).where(F.col("trim_pass") > 0)
-
-
-def _trim_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    weight, gap = F.col("count"), F.col("value") - F.col("mean")
-    mean = F.sum(weight * F.col("value")) / F.sum(weight)
-    deviation = F.sqrt(F.try_divide(F.sum(weight * gap**2), F.sum(weight) - 1))
-    is_outlying = holds(F.abs(gap) > sigmas * F.col("deviation"))
-
-    remaining, removed = counts, []
-    with scratch_folder(counts.sparkSession) as folder:
+    counts = usable.groupBy(F.col(group).alias("group"), F.col(value).alias("value")).count()
+    with scratch_folder(frame.sparkSession) as folder:
+        judged, removed = spill(counts.withColumn("outlying", F.lit(False)), folder), []
         for trim_pass in count(1):
-            means = remaining.groupBy("group").agg(mean.alias("mean"))
-            centred = lookup(remaining, means, ["group"])
-            spreads = centred.groupBy("group").agg(deviation.alias("deviation"))
-            judged = spill(lookup(centred, spreads, ["group"]), folder)
-            outliers = judged.where(is_outlying).select("group", "value")
+            judged = spill(_judge(_remaining(judged, trim_pass == 1), sigmas), folder)
+            outliers = judged.where("outlying").select("group", "value")
             removed.append(outliers.withColumn("trim_pass", F.lit(trim_pass).cast("bigint")))
             if outliers.isEmpty():
                 break
-            changed = outliers.select("group").distinct()
-            remaining = judged.where(~is_outlying).select(*counts.columns)
-            remaining = remaining.join(changed, "group", "left_semi")
-        return checkpoint(union_all(removed))
+        fates = checkpoint(union_all(removed))
+    marked = lookup(usable, fates, {group: "group", value: "value"})
+    return marked.where(F.isnotnull("trim_pass"))
+
+
+def _remaining(judged: DataFrame, every_group: bool) -> DataFrame:
+    """The values still in play, each with its ``step`` between its group's least and greatest."""
+    kept = F.when(~F.col("outlying"), F.col("value"))
+    extents = judged.groupBy("group").agg(
+        F.min(kept).alias("low"), F.max(kept).alias("high"), F.max("outlying").alias("changed")
+    )
+    low, high, value = (F.col(name) / 2 for name in ("low", "high", "value"))
+    unsettled = extents.where((F.col("changed") | every_group) & (low < high))
+    step = F.rint((value - low) / (high - low) * _STEPS).cast("bigint")
+    placed = lookup(judged.where(~F.col("outlying")), unsettled, ["group"]).dropna(subset="low")
+    return placed.select("group", "value", "count", step.alias("step"))
+
+
+def _judge(values: DataFrame, sigmas: float) -> DataFrame:
+    step, weight = F.col("step").cast("decimal(13,0)"), F.col("count")
+    rows = F.sum(weight)
+    total, squares = (F.sum(weight * power).cast("double") for power in (step, step * step))
+    moments = values.groupBy("group").agg(
+        (total / rows).alias("mean"),
+        F.sqrt((squares - total * total / rows) / (rows - 1)).alias("deviation"),
+    )
+    limit = sigmas * (1 + _TIE) * F.col("deviation")
+    outlying = holds(F.abs(F.col("step") - F.col("mean")) > limit).alias("outlying")
+    return lookup(values, moments, ["group"]).select("group", "value", "count", outlying)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lading.functions.columns import any_of, holds
+from lading.functions.dates import parse_timestamp
 from lading.functions.delivery import lead_time_deviation
 from lading.functions.text import replace_whole
 from lading.operators.cleaning import (
@@ -22,6 +23,9 @@ ADDRESS_COLUMNS = ("customer_city", "customer_state", "customer_zipcode")
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
+# Staged lines no longer show which of their dates were unreadable, so they carry the count.
+UNREADABLE_DATES = "unreadable_dates"
+
 
 def clean_lines(
     lines: DataFrame, place_names: PlaceNames, rules: CleaningRules = DEFAULT_RULES
@@ -42,6 +46,15 @@ def clean_lines(
     )
 
 
+def stage_lines(
+    lines: DataFrame, place_names: PlaceNames, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The cleaned lines with their number of unreadable dates and any ``reason`` for quarantine."""
+    counted = lines.withColumn(UNREADABLE_DATES, count_unreadable_dates(lines, rules))
+    cleaned = clean_lines(counted, place_names, rules)
+    return cleaned.withColumn("reason", quarantine_reason(cleaned, rules))
+
+
 def repair_misplaced_zips(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Move a known zip code from the state field to its own. The city was lost in the shift."""
     if not set(ADDRESS_COLUMNS) <= set(lines.columns):
@@ -78,7 +91,23 @@ def has_misplaced_zip(rules: CleaningRules = DEFAULT_RULES) -> Column:
     return holds(F.col("customer_state").isin(*rules.misplaced_zips))
 
 
-def is_quarantined(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+def count_unreadable_dates(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """How many of a raw line's dates are neither missing nor readable."""
+    types = dict(lines.dtypes)
+    texts = [F.col(name) for name in rules.date_columns if types.get(name) == "string"]
+    flags = [F.isnotnull(t) & parse_timestamp(t, rules.date_formats).isNull() for t in texts]
+    return sum((flag.cast("int") for flag in flags), F.lit(0))
+
+
+def has_rejected_date(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """Whether the rules reject a raw line, or a staged one by its count, for an unreadable date."""
+    if not rules.quarantine_bad_dates:
+        return F.lit(False)
+    is_staged = UNREADABLE_DATES in lines.columns
+    return (F.col(UNREADABLE_DATES) if is_staged else count_unreadable_dates(lines, rules)) > 0
+
+
+def has_unknown_city(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Whether a line's city is unknown, or will be once its zip is repaired. Never null.
 
     The answer is the same for a raw line and its cleaned form, so the test can run first.
@@ -90,6 +119,16 @@ def is_quarantined(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Co
     return any_of(test for column, test in tests.items() if column in lines.columns)
 
 
+def is_quarantined(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    return has_unknown_city(lines, rules) | has_rejected_date(lines, rules)
+
+
+def quarantine_reason(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """Why a line is quarantined; null if it isn't."""
+    by_city = F.when(has_unknown_city(lines, rules), "unknown_city")
+    return by_city.when(has_rejected_date(lines, rules), "bad_date")
+
+
 def accepted_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return lines.where(~is_quarantined(lines, rules))
 

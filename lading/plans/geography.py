@@ -9,6 +9,7 @@ from lading.operators.cleaning import fill_missing
 from lading.operators.joins import lookup
 from lading.operators.ordered import number_rows
 from lading.schema import GEOGRAPHY_COLUMNS, GEOGRAPHY_KEY, ROW_SEQ, UNKNOWN
+from lading.workspace import with_true_size
 
 
 def fill_places(cleaned: DataFrame, columns: Sequence[str] = GEOGRAPHY_COLUMNS) -> DataFrame:
@@ -28,12 +29,16 @@ def number_places(
     if known is not None:
         places = places.join(known, list(columns), "left_anti")
         last_key = known.agg(F.max(GEOGRAPHY_KEY)).first()[0] or 0
-    return number_rows(places, ROW_SEQ, GEOGRAPHY_KEY, last_key + 1).select(GEOGRAPHY_KEY, *columns)
+    numbered = number_rows(places, ROW_SEQ, GEOGRAPHY_KEY, last_key + 1)
+    return with_true_size(numbered.select(GEOGRAPHY_KEY, *columns))
 
 
 def attach_geography_key(
-    cleaned: DataFrame, geography: DataFrame, columns: Sequence[str] = GEOGRAPHY_COLUMNS
+    cleaned: DataFrame,
+    geography: DataFrame,
+    columns: Sequence[str] = GEOGRAPHY_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the place columns by their key."""
+    """Replace the place columns by their key, except those that are to ``keep``."""
     keys = geography.select(GEOGRAPHY_KEY, *columns)
-    return lookup(fill_places(cleaned, columns), keys, columns).drop(*columns)
+    return lookup(fill_places(cleaned, columns), keys, columns).drop(*set(columns) - set(keep))

@@ -78,8 +78,8 @@ class Star:
         """Each line's ``row_seq`` and cleaned place."""
         return self.clean(self.lines.select(ROW_SEQ, *self.settings.geography_columns))
 
-    def with_geography_key(self, cleaned: DataFrame) -> DataFrame:
-        return attach_geography_key(cleaned, self.geography, self.settings.geography_columns)
+    def with_geography_key(self, cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return attach_geography_key(cleaned, self.geography, self.settings.geography_columns, keep)
 
     def quarantine(self) -> DataFrame:
         """The quarantined lines, cleaned and keyed."""
@@ -103,15 +103,16 @@ class Star:
         ``one_per_key`` cuts the line fact, too, to the first line of each key.
         """
         columns = self.settings.tables[name]
+        schema = warehouse_schema(columns, self.settings.warehouse_types)
         if name == DIM_GEOGRAPHY:
-            return conform(self.geography, warehouse_schema(columns))
+            return conform(self.geography, schema)
         lines = self.accepted.select(*self._raw_columns(columns))
         if one_per_key or name != FACT_LINEITEM:
             lines = _first_lines(lines, PRIMARY_KEYS[name], keep_null_key)
         rows = self.clean(lines)
         if GEOGRAPHY_KEY in columns:
-            rows = self.with_geography_key(rows)
-        return conform(rows, warehouse_schema(columns))
+            rows = self.with_geography_key(rows, keep=columns)
+        return conform(rows, schema)
 
     def tables(self, **options: bool) -> dict[str, DataFrame]:
         """All tables of the settings, with the options of :meth:`table`."""

@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions.columns import any_null, any_of, holds, names_that_hold
-from lading.functions.dates import day_of, parse_timestamp
+from lading.functions.dates import day_of
 from lading.functions.delivery import is_cancelled
 from lading.functions.numbers import is_finite
 from lading.operators.cleaning import parse_dates
 from lading.operators.dedup import mark_repeats
-from lading.plans.cleaning import ADDRESS_COLUMNS, has_misplaced_zip
+from lading.plans.cleaning import (
+    ADDRESS_COLUMNS,
+    count_unreadable_dates,
+    has_misplaced_zip,
+    has_rejected_date,
+)
 from lading.schema import (
     DELIVERED_KEYS,
     GEOGRAPHY_COLUMNS,
@@ -23,15 +28,11 @@ from lading.settings import DEFAULT_RULES, CleaningRules
 
 def with_reasons(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop the personal columns and add ``reasons``: every rule that the line breaks."""
-
-    def is_unreadable(name: str) -> Column:
-        return F.isnotnull(name) & parse_timestamp(F.col(name), rules.date_formats).isNull()
-
     reasons = {
         "zip_in_state": F.col("customer_state").rlike(r"\A[0-9]{5}\z"),
         "unknown_city": F.col("customer_city") == UNKNOWN,
         "missing_location": any_null(["customer_city", *GEOGRAPHY_COLUMNS]),
-        "bad_date": any_of(map(is_unreadable, rules.date_columns)),
+        "bad_date": count_unreadable_dates(lines, rules) > 0,
         "null_key": any_null(DELIVERED_KEYS.values()),
         "repeated_item": F.col("_repeated"),
     }
@@ -50,6 +51,7 @@ def with_set_aside_reason(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES
     fault = (
         F.when(has_misplaced_zip(rules), "zip_in_state")
         .when(F.col("customer_city") == UNKNOWN, "unknown_city")
+        .when(has_rejected_date(lines, rules), "bad_date")
         .when(any_null(DELIVERED_KEYS.values()), "null_key")
         .when(mislinked, "mismatched_key")
     )

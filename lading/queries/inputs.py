@@ -1,12 +1,15 @@
 """Opening the tables that the queries read."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lading.plans.star import Star
 from lading.schema import LINEAGE_COLUMNS
+from lading.sources.files import Files
 from lading.sources.place_names import PlaceNames, load_place_names
 from lading.sources.store import TableStore
-from lading.sources.tables import read_table
+from lading.sources.tables import read_table, table_path
 from lading.workspace import new_folder
 
 
@@ -32,5 +35,13 @@ def plain_star(spark: SparkSession, folder: str) -> Star:
     return Star(order_lines(spark, folder))
 
 
+def new_settings_file(spark: SparkSession, folder: str, **settings: object) -> str:
+    """A settings file in a new folder, with the place names of ``folder``."""
+    files, path = Files(spark), f"{new_folder(spark, 'site')}/warehouse.json"
+    names = files.qualify(table_path(folder, "place_names"))
+    files.create_text(path, json.dumps({"place_names_table": names, **settings}, indent=2))
+    return path
+
+
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_folder(spark, purpose))

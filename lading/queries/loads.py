@@ -1,21 +1,27 @@
 """The batch jobs, each run into a new folder and shown by what it stored there."""
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.jobs import incremental, reporting, review
-from lading.jobs.build import publish_star, rebuild_warehouse
+from lading.jobs.build import publish_star, rebuild_warehouse, withdraw_deliveries
 from lading.jobs.load import PUBLISHED, run_load
+from lading.operators.differences import compare_rows
+from lading.operators.frames import union_all
 from lading.operators.joins import lookup
 from lading.operators.keys import audit_keys
 from lading.plans import entities
 from lading.plans.cleaning import ADDRESS_COLUMNS, QUARANTINE, clean_lines, quarantined_lines
 from lading.plans.star import Star, declared_keys, item_view, order_contents, order_view
 from lading.queries import star as star_queries
-from lading.queries.inputs import new_store, order_lines, place_names, translated_star
+from lading.queries.checks import warehouse_load_gate
+from lading.queries.inputs import (
+    new_settings_file,
+    new_store,
+    order_lines,
+    place_names,
+    translated_star,
+)
 from lading.queries.landing import CSV_LATIN1_SCAN_SQL
 from lading.queries.shared_sql import (
     NULL_KEY,
@@ -28,6 +34,7 @@ from lading.queries.shared_sql import (
     without_nan,
 )
 from lading.schema import (
+    DELIVERED_KEYS,
     DIM_CUSTOMER,
     FACT_HEADER,
     FACT_LINEITEM,
@@ -42,12 +49,11 @@ from lading.schema import (
     WAREHOUSE_TYPES,
     warehouse_schema,
 )
-from lading.settings import DEFAULT_RULES, Folders, load_settings
+from lading.settings import DEFAULT_RULES, load_settings
 from lading.sources.bundles import unpack_files
-from lading.sources.files import Files
 from lading.sources.quarantine import QuarantineFolder
 from lading.sources.store import TableStore
-from lading.sources.tables import read_table, table_path
+from lading.sources.tables import read_table
 from lading.workspace import new_folder
 
 # A smaller warehouse: places down to the country, two renamed regions and a narrow order header.
@@ -67,20 +73,9 @@ COUNTRY_LEVEL_SETTINGS = {
 }
 
 
-def _write_settings(spark: SparkSession, folder: str, **settings: object) -> str:
-    """A settings file in a new folder, with the place names of ``folder``."""
-    files, path = Files(spark), f"{new_folder(spark, 'site')}/warehouse.json"
-    locations = {
-        "folders": asdict(Folders()),
-        "place_names_table": files.qualify(table_path(folder, "place_names")),
-    }
-    files.create_text(path, json.dumps({**locations, **settings}, indent=2))
-    return path
-
-
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the drop folder; the published orders, or none if a broken key refused the load."""
-    settings_path = _write_settings(spark, folder)
+    settings_path = new_settings_file(spark, folder)
     folders = load_settings(spark, settings_path).folders
     unpack_files(read_table(spark, folder, "landing_files"), folders.landing)
     if run_load(spark, settings_path).status == PUBLISHED:
@@ -173,6 +168,23 @@ def star_publish(spark: SparkSession, folder: str) -> DataFrame:
     return audit_keys(_rebuilt_tables(spark, folder), declared_keys())
 
 
+def warehouse_withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all lines, then withdraw the files that wouldn't load alone; the rows that change."""
+    store = new_store(spark, "warehouse")
+    lines, names = order_lines(spark, folder), place_names(spark, folder)
+    rebuild_warehouse(store, lines, names)
+    before = store.snapshot()
+    faulty = warehouse_load_gate(spark, folder).where(~F.col("loadable"))
+    withdraw_deliveries(store, lines, faulty, names)
+    after = store.snapshot()
+    return union_all(
+        compare_rows(before.read(table), after.read(table), key).select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table, key in DELIVERED_KEYS.items()
+    )
+
+
 def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged lines year by year; each stored order with the year that inserted it."""
     store, names = new_store(spark, "warehouse"), place_names(spark, folder)
@@ -221,7 +233,7 @@ QUALIFY row_seq = max(row_seq) OVER (PARTITION BY order_item_id)""")
 
 def settings_driven_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build a country-level warehouse from a settings file; its orders with their places."""
-    settings = load_settings(spark, _write_settings(spark, folder, **COUNTRY_LEVEL_SETTINGS))
+    settings = load_settings(spark, new_settings_file(spark, folder, **COUNTRY_LEVEL_SETTINGS))
     store = TableStore(spark, settings.folders.warehouse)
     star = Star(order_lines(spark, folder), settings.place_names(spark), settings)
     publish_star(store, star.tables(), settings)

@@ -5,9 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lading.jobs.build import rebuild_from_staging
+from lading.jobs.review import replay_staged_quarantine
 from lading.operators.frames import union_all
 from lading.plans.cleaning import CLEAN, QUARANTINE
-from lading.queries.inputs import new_store, order_lines, place_names
+from lading.plans.star import item_view
+from lading.queries.inputs import new_settings_file, new_store, order_lines, place_names
 from lading.queries.landing import CSV_LATIN1_SCAN_SQL
 from lading.queries.shared_sql import REJECTED, cleaned, over_lines
 from lading.schema import (
@@ -19,19 +22,37 @@ from lading.schema import (
     ROW_SEQ,
     SOURCE_FILE,
 )
-from lading.settings import DEFAULT_RULES, Folders, Settings
+from lading.settings import DEFAULT_RULES, Settings, load_settings
 from lading.sources.bundles import unpack_files
 from lading.sources.store import TableStore
-from lading.sources.tables import read_table, table_path
+from lading.sources.tables import read_table
 from lading.streaming import geography, ingest, orders, reviews
 from lading.streaming.backfill import WAVE, assign_waves, backfill
-from lading.streaming.dedup import drop_redeliveries
-from lading.workspace import new_folder
+from lading.streaming.dedup import DISTINCT_LINES, drop_redeliveries
 
 # Feeds carry only the columns that their job reads.
 _ROUTING_COLUMNS = (ROW_SEQ, LANDED_AT, "customer_city", "customer_state")
 _ORDER_COLUMNS = (*_ROUTING_COLUMNS, "order_id", "delivery_status", "days_real", "days_scheduled")
 
+# An export with a new, a renamed and a retyped column, and its own words for a missing value.
+CHANGED_SOURCE_SETTINGS = {
+    "source": {
+        "columns": {
+            "dock_door": "string",
+            "gross_sales": None,
+            "line_amount": "double",
+            "order_zipcode": "string",
+        },
+        "header_names": {"Sales": "line_amount"},
+        "missing_values": ["", "NULL", "see invoice"],
+    },
+    "cleaning": {
+        "quarantine_bad_dates": True,
+        "drop_columns": [name for name in DEFAULT_RULES.drop_columns if name != "order_zipcode"],
+    },
+    "tables": {"fact_order_lineitem": ["order_item_id", "order_id", "line_amount", "dock_door"]},
+}
+
 
 def _routed(store: TableStore) -> DataFrame:
     stored = store.snapshot()
@@ -40,15 +61,18 @@ def _routed(store: TableStore) -> DataFrame:
     )
 
 
-def _ingested(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
-    site = new_folder(spark, "site")
-    folders = Folders(f"{site}/landing", archive=f"{site}/archive", staging=f"{site}/staging")
-    settings = Settings(folders, place_names_table=table_path(folder, "place_names"))
+def _ingest_in_waves(spark: SparkSession, folder: str, **changes: object) -> Settings:
+    settings, waves = load_settings(spark, new_settings_file(spark, folder, **changes)), 2
     files = assign_waves(read_table(spark, folder, "landing_files"), LANDED_AT, waves)
     for wave in range(waves):
-        unpack_files(files.where(F.col(WAVE) == wave), folders.landing)
+        unpack_files(files.where(F.col(WAVE) == wave), settings.folders.landing)
         ingest.ingest_drop_folder(spark, settings)
-    staged = _routed(TableStore(spark, folders.staging)).withColumnRenamed(SOURCE_FILE, "file_name")
+    return settings
+
+
+def _ingested(spark: SparkSession, folder: str, **changes: object) -> DataFrame:
+    staging = TableStore(spark, _ingest_in_waves(spark, folder, **changes).folders.staging)
+    staged = _routed(staging).withColumnRenamed(SOURCE_FILE, "file_name")
     return staged.withColumn("quarantined", F.col("destination") == QUARANTINE)
 
 
@@ -90,6 +114,41 @@ SELECT file_name, count(*) FILTER (NOT quarantined) AS rows_staged,
 FROM ({LANDING_INGEST_ONCE_SQL}) GROUP BY file_name"""
 
 
+def source_schema_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest a changed export through settings alone; each record, and why it is quarantined."""
+    return _ingested(spark, folder, **CHANGED_SOURCE_SETTINGS).select(
+        "file_name",
+        "record_no",
+        "order_item_id",
+        "dock_door",
+        "line_amount",
+        "order_zipcode",
+        "customer_lname",
+        "order_date",
+        "shipping_date",
+        "reason",
+    )
+
+
+def staged_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest in waves, replay the reviews and publish; each line with its order and customer."""
+    settings = _ingest_in_waves(spark, folder)
+    replay_staged_quarantine(spark, settings, read_table(spark, folder, "address_reviews"))
+    rebuild_from_staging(spark, settings)
+    return item_view(TableStore(spark, settings.folders.warehouse).snapshot().tables()).select(
+        "order_item_id",
+        "order_id",
+        "gross_sales",
+        "product_name",
+        "order_date",
+        GEOGRAPHY_KEY,
+        "order_country",
+        "customer_city",
+        "customer_zipcode",
+        "customer_country",
+    )
+
+
 def stream_clean_and_route(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the lines as a stream; each with the table it was appended to."""
     store = new_store(spark, "staging")
@@ -117,15 +176,9 @@ FROM cleaned""")
 
 def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop unchanged re-deliveries from the line stream; the lines that got through."""
-    site, lines = new_folder(spark, "distinct-lines"), order_lines(spark, folder)
-    job = partial(
-        drop_redeliveries,
-        table=f"{site}/table",
-        checkpoint=f"{site}/checkpoint",
-        expected_lines=lines.count(),
-    )
-    backfill(job, (lines, LANDED_AT))
-    return spark.read.parquet(f"{site}/table").select(
+    store = new_store(spark, "distinct-lines")
+    backfill(partial(drop_redeliveries, store=store), (order_lines(spark, folder), LANDED_AT))
+    return store.read(DISTINCT_LINES).select(
         "order_item_id",
         "order_id",
         "order_status",

@@ -1,8 +1,9 @@
 """The columns of the order-line export and of the seven warehouse tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql.types import (
+    DataType,
     DoubleType,
     LongType,
     StringType,
@@ -22,6 +23,9 @@ SOURCE_FILE = "source_file"
 LANDED_AT = "landed_at"
 LINEAGE_COLUMNS = (ROW_SEQ, SOURCE_FILE, LANDED_AT)
 
+# Tells apart the staged files that came under the same name.
+DELIVERY = "delivery"
+
 GEOGRAPHY_KEY = "geography_key"
 GEOGRAPHY_COLUMNS = ("market", "order_region", "order_country", "order_state", "order_city")
 
@@ -197,11 +201,8 @@ LINE_LINKS = {
 }
 
 
-def warehouse_schema(columns: Iterable[str]) -> StructType:
+def warehouse_schema(
+    columns: Iterable[str], types: Mapping[str, DataType] = WAREHOUSE_TYPES
+) -> StructType:
     """The declared schema of a warehouse table with these columns."""
-    return StructType([StructField(name, WAREHOUSE_TYPES[name]) for name in columns])
-
-
-def column_for_header(name: str) -> str:
-    """The column that a CSV header name stands for. A column's own name stands for itself."""
-    return IRREGULAR_HEADERS.get(name, name.lower().replace(" ", "_"))
+    return StructType([StructField(name, types[name]) for name in columns])

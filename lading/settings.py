@@ -2,26 +2,36 @@
 
 import json
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
 from lading.schema import (
     DIM_GEOGRAPHY,
     GEOGRAPHY_COLUMNS,
+    GEOGRAPHY_KEY,
+    IRREGULAR_HEADERS,
+    MOMENT,
+    PERSONAL_COLUMNS,
     PRIMARY_KEYS,
+    REAL,
+    SOURCE_TYPES,
     TABLE_COLUMNS,
     TEXT,
     UNKNOWN,
     WAREHOUSE_TYPES,
-    column_for_header,
+    WHOLE,
 )
 from lading.sources.files import Files
 from lading.sources.place_names import PlaceNames, load_place_names
 from lading.sources.spanish_names import BUILT_IN_PLACE_NAMES
 
+_TYPE_NAMES = {kind.simpleString(): kind for kind in (TEXT, WHOLE, REAL)}
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -35,6 +45,20 @@ class Folders:
     export: str = "export"
     dashboard: str = "dashboard"
     run_log: str = "run_log"
+    refused: str = "refused"
+
+
+@dataclass(frozen=True)
+class SourceLayout:
+    """The export's typed columns, its irregular header names, and how it writes a missing value."""
+
+    columns: Mapping[str, DataType] = field(default_factory=SOURCE_TYPES.copy)
+    header_names: Mapping[str, str] = field(default_factory=IRREGULAR_HEADERS.copy)
+    missing_values: Sequence[str] = ("", "NA", "N/A", "NULL", "null", "NaN")
+
+    def column_for(self, header_name: str) -> str:
+        """The column that a header name stands for. A column's own name stands for itself."""
+        return self.header_names.get(header_name, header_name.lower().replace(" ", "_"))
 
 
 @dataclass(frozen=True)
@@ -43,7 +67,9 @@ class CleaningRules:
 
     date_columns: Sequence[str] = ("order_date", "shipping_date")
     date_formats: Sequence[str] = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
+    # An unreadable date becomes null. It can also fail the job, or send its line to quarantine.
     strict_dates: bool = False
+    quarantine_bad_dates: bool = False
     text_columns: Sequence[str] = tuple(n for n, kind in WAREHOUSE_TYPES.items() if kind == TEXT)
     # Unused, mostly empty, constant, or copies of other columns.
     drop_columns: Sequence[str] = (
@@ -77,6 +103,7 @@ class Settings:
     """A warehouse's settings. ``tables`` names the tables to build, each with its columns."""
 
     folders: Folders = Folders()
+    source: SourceLayout = field(default_factory=SourceLayout)
     cleaning: CleaningRules = field(default_factory=CleaningRules)
     place_names_table: str | None = None
     place_name_lists: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
@@ -84,15 +111,33 @@ class Settings:
     tables: Mapping[str, Sequence[str]] = field(default_factory=TABLE_COLUMNS.copy)
 
     def __post_init__(self) -> None:
+        needed = set(self.geography_columns)
         for table, columns in self.tables.items():
             if table not in PRIMARY_KEYS:
                 raise ValueError(f"Unknown table {table!r}; choose from {sorted(PRIMARY_KEYS)}")
             if PRIMARY_KEYS[table] not in columns:
                 raise ValueError(f"{table} needs its key column {PRIMARY_KEYS[table]}")
-            if unknown := sorted(set(columns) - set(WAREHOUSE_TYPES)):
+            if unknown := sorted(set(columns) - set(self.warehouse_types)):
                 raise ValueError(f"{table} can't hold {unknown}")
             if table == DIM_GEOGRAPHY and not set(self.geography_columns) <= set(columns):
                 raise ValueError(f"{table} needs all geography columns")
+            if table != DIM_GEOGRAPHY:
+                needed.update(columns)
+        if "lead_time_deviation" in needed:
+            needed.update(("days_real", "days_scheduled"))
+        if dropped := sorted(needed & set(self.cleaning.drop_columns)):
+            raise ValueError(f"The tables need {dropped}, which drop_columns removes")
+
+    @property
+    def warehouse_types(self) -> dict[str, DataType]:
+        """Every column that a table may declare, with its type after cleaning."""
+        cleaned = {
+            **dict.fromkeys(self.cleaning.date_columns, MOMENT),
+            **dict.fromkeys(self.cleaning.text_columns, TEXT),
+        }
+        kept = [name for name in self.source.columns if name not in PERSONAL_COLUMNS]
+        types = {name: cleaned.get(name, self.source.columns[name]) for name in kept}
+        return {**types, "lead_time_deviation": WHOLE, GEOGRAPHY_KEY: WHOLE}
 
     def place_names(self, spark: SparkSession) -> PlaceNames:
         """Per kind, the list stated in the settings, else the table's, else the built-in one."""
@@ -104,6 +149,7 @@ class Settings:
 
 DEFAULT_SETTINGS = Settings()
 DEFAULT_RULES = DEFAULT_SETTINGS.cleaning
+DEFAULT_SOURCE = DEFAULT_SETTINGS.source
 
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
@@ -117,28 +163,50 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
     def resolve(location: str) -> str:
         return location if location.startswith("/") or ":" in location else f"{home}/{location}"
 
-    values = _read_fields(Settings, json.loads(files.read_text(path)))
-    folders = {**asdict(Folders()), **_read_fields(Folders, values.get("folders", {}))}
+    values = _known_fields(Settings, json.loads(files.read_text(path)))
+    source = values["source"] = _read_source(_known_fields(SourceLayout, values.get("source", {})))
+    folders = {**asdict(Folders()), **_known_fields(Folders, values.get("folders", {}))}
     values["folders"] = Folders(**{name: resolve(folder) for name, folder in folders.items()})
-    values["cleaning"] = CleaningRules(**_read_fields(CleaningRules, values.get("cleaning", {})))
+    rules = _known_fields(CleaningRules, values.get("cleaning", {}))
+    values["cleaning"] = CleaningRules(**_name_columns(rules, source))
     if values.get("place_names_table"):
         values["place_names_table"] = resolve(values["place_names_table"])
     if "tables" in values:
-        values["tables"] = {name: _columns(listed) for name, listed in values["tables"].items()}
-    return Settings(**values)
+        values["tables"] = {name: _columns(each, source) for name, each in values["tables"].items()}
+    return Settings(**_name_columns(values, source))
 
 
-def _read_fields(section: type, given: Mapping[str, Any]) -> dict[str, Any]:
+def _known_fields(section: type, given: Mapping[str, Any]) -> dict[str, Any]:
     known = {entry.name for entry in fields(section)}
     if unknown := sorted(set(given) - known):
         raise ValueError(f"Unknown settings {unknown}; choose from {sorted(known)}")
+    return dict(given)
+
+
+def _read_source(given: Mapping[str, Any]) -> SourceLayout:
+    """Columns and header names are changes to the usual ones. A null type removes a column."""
+    columns = dict(DEFAULT_SOURCE.columns)
+    for name, kind in given.get("columns", {}).items():
+        if not re.fullmatch("[a-z][a-z0-9_]*", name) or kind not in (*_TYPE_NAMES, None):
+            raise ValueError(f"{name!r} needs a snake-case name and a type of {list(_TYPE_NAMES)}")
+        columns[name] = _TYPE_NAMES.get(kind)
+    return SourceLayout(
+        {name: kind for name, kind in columns.items() if kind},
+        {**DEFAULT_SOURCE.header_names, **given.get("header_names", {})},
+        tuple(given.get("missing_values", DEFAULT_SOURCE.missing_values)),
+    )
+
+
+def _name_columns(values: Mapping[str, Any], source: SourceLayout) -> dict[str, Any]:
     return {
-        name: _columns(value) if name.endswith("_columns") else value
-        for name, value in given.items()
+        name: _columns(value, source) if name.endswith("_columns") else value
+        for name, value in values.items()
     }
 
 
-def _columns(listed: Sequence[str] | Mapping[str, str]) -> Sequence[str] | Mapping[str, str]:
+def _columns(
+    listed: Sequence[str] | Mapping[str, str], source: SourceLayout
+) -> Sequence[str] | Mapping[str, str]:
     if isinstance(listed, Mapping):
-        return {column_for_header(name): value for name, value in listed.items()}
-    return tuple(column_for_header(name) for name in listed)
+        return {source.column_for(name): value for name, value in listed.items()}
+    return tuple(map(source.column_for, listed))

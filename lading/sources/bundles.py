@@ -1,16 +1,14 @@
 """Restoring a drop folder from a table that holds its files, one per row."""
 
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lading.sources.files import Files
+from lading.sources.files import Files, arrow_uri
 from lading.sources.landing import ESCAPE_PREFIX
 
 
@@ -22,7 +20,7 @@ def unpack_files(bundle: DataFrame, folder: str) -> None:
     """
     files = Files(bundle.sparkSession)
     files.make_folder(folder)
-    uri = quote(re.sub(r"\As3[an]:", "s3:", files.qualify(folder)), safe=":/@")
+    uri = arrow_uri(files.qualify(folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -42,6 +40,6 @@ def unpack_files(bundle: DataFrame, folder: str) -> None:
 
 
 def _stored_name(name: Column) -> Column:
-    is_plain = name.rlike(r"\A[A-Za-z0-9][\w. -]*\z")
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.when(is_plain, name).otherwise(F.concat(F.lit(ESCAPE_PREFIX), encoded))
+    """The name itself, unless no folder could hold it or it would be taken for an escaped one."""
+    is_impossible = name.rlike(r"\A\.{0,2}\z|\p{Cntrl}") | name.startswith(ESCAPE_PREFIX)
+    return F.when(is_impossible, F.concat(F.lit(ESCAPE_PREFIX), F.url_encode(name))).otherwise(name)

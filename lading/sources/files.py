@@ -1,19 +1,36 @@
 """File housekeeping on whichever file system Spark itself would use for a path."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
+
+def time_stamp() -> str:
+    """The present moment as a file name. Later ones sort later."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def arrow_uri(path: str) -> str:
+    """A qualified path in the form that Arrow's file systems take, for use on executors."""
+    return quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@")
+
 
 class Files:
     """Lists, moves and small control files. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         self._config = spark._jsparkSession.sessionState().newHadoopConf()
 
     def qualify(self, path: str) -> str:
@@ -36,6 +53,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def sizes(self, folder: str, pattern: str) -> dict[str, int]:
+        """The bytes of each file directly inside ``folder`` whose name fits the glob."""
+        system, location = self._resolve(folder)
+        entries = system.listStatus(location, self._hadoop.GlobFilter(pattern))
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         with closing(system.open(location)) as stream:
@@ -54,9 +77,25 @@ class Files:
         system, destination = self._resolve(target)
         if system.exists(destination):
             raise FileExistsError(target)
+        names = posixpath.basename(source) + posixpath.basename(target)
+        if ":" in names and system.getScheme() == "file":
+            # Hadoop can't name the checksum file of such a name, so there is none to move.
+            system = system.getRawFileSystem()
         if not system.rename(self._path_type(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, source: str, target: str, names: Mapping[str, str]) -> None:
+        """Move entries from one folder to another, each from its name to its new name."""
+        if names:
+            self.make_folder(target)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [
+                pool.submit(self.move, f"{source}/{old}", f"{target}/{new}")
+                for old, new in names.items()
+            ]
+        for finished in moves:
+            finished.result()
+
     @contextmanager
     def own_path(self, prefix: str, keep: bool = False) -> Iterator[str]:
         """A new path, ``prefix`` plus a random part, that is removed when the block ends.

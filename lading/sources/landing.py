@@ -1,44 +1,40 @@
 """The drop folder, where Latin-1 CSV exports arrive.
 
-A file is taken if it lies directly in the folder and its name ends in ``.csv``. Spark treats
-names that begin with ``_`` or ``.`` as unfinished and doesn't see them. Such a name, or any other
-that storage can't hold, is delivered in escaped form (see :data:`ESCAPE_PREFIX`).
+A file is taken if it lies directly in the folder and its name ends in ``.csv``. Files are read as
+*lines*: rows of ``file_name``, ``size_bytes``, ``block`` (the piece of the file that one task
+reads) and ``text``.
 """
 
-import logging
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import quote, unquote, unquote_plus
 
+import pyarrow as pa
+from pyarrow.fs import copy_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.functions.csv_fields import count_fields
 from lading.operators.frames import labels, union_all
-from lading.sources.files import Files
-
-log = logging.getLogger(__name__)
+from lading.sources.files import Files, arrow_uri, time_stamp
+from lading.workspace import new_folder
 
 # A stored name with this prefix continues with the real name, percent-encoded.
 ESCAPE_PREFIX = "~escaped~"
 
+# Spark passes over names that begin with "_" or ".", and can't open one with a colon.
+_AWKWARD, _AWKWARD_GLOB = r"\A[_.]|:", "{_*,.*,*:*}"
+
 # Recursive lookup keeps a subfolder named like ``year=2023`` from being taken for a partition.
-# Files in subfolders are dropped by their path, before any is opened.
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 # A stream would otherwise pass over files dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_PARALLEL_MOVES = 16
-
 
 class DropFolder:
-    """The files that a drop folder held when this object was made.
-
-    ``lines`` has one row per line of text: ``file_name``, ``size_bytes``, ``block`` (where the
-    piece of the file that one task reads begins) and ``text``. Large files are read in parallel.
-    """
+    """The files that a drop folder held when this object was made."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -47,21 +43,24 @@ class DropFolder:
         # The path of a file directly in the folder has this many slashes.
         self._slashes = self.folder.rstrip("/").count("/") + 1
         self._text = spark.read.options(**_TEXT_OPTIONS).text(self.folder)
-        self.lines = self._decode(self._text)
+        awkward = self._files.sizes(self.folder, _AWKWARD_GLOB)
+        self._awkward_names = [name for name in awkward if name.endswith(".csv")]
 
     @cached_property
     def stored_names(self) -> list[str]:
-        """The taken files, from the very listing that ``lines`` is read from."""
+        """The taken files, from the very listings that ``lines`` is read from."""
         paths = (path.replace(":///", ":/") for path in self._text.inputFiles())
         own = (path for path in paths if path.count("/") == self._slashes)
-        return sorted(unquote(path.rsplit("/", 1)[1]) for path in own)
+        return sorted({*(unquote(path.rsplit("/", 1)[1]) for path in own), *self._awkward_names})
 
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """``lines`` as a stream that takes each file, present or future, once."""
-        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._decode(reader.text(self.folder))
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The lines of all taken files. Those with awkward names are read from a copy."""
+        path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+        slashes = F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
+        # Other files are dropped by their path, before any is opened.
+        plain = _decode(self._text.where((slashes == self._slashes) & ~_name().rlike(_AWKWARD)))
+        return plain.union(_decode(self._read_copies())) if self._awkward_names else plain
 
     def inventory(self) -> DataFrame:
         """Each file's size, header width and number of non-empty lines after the header."""
@@ -88,37 +87,93 @@ class DropFolder:
         )
 
     def archive(self, archive_folder: str, names: Iterable[str]) -> None:
-        """Move those of the named files that are here, unless the archive has their name."""
+        """Move those of the named files that are here."""
+        present = set(names) & set(self.stored_names)
+        self._files.move_all(self.folder, archive_folder, {name: name for name in present})
 
-        def move(name: str) -> None:
-            try:
-                self._files.move(f"{self.folder}/{name}", f"{archive_folder}/{name}")
-            except FileExistsError:
-                log.warning("%s was archived before; the new copy stays in %s", name, self.folder)
+    def _read_copies(self) -> DataFrame:
+        """Have executors copy the awkwardly named files to the shared folder, under safe names."""
+        source, target = self.folder, new_folder(self._spark, "renamed-files")
+        self._files.make_folder(target)
 
-        self._files.make_folder(archive_folder)
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moves = [pool.submit(move, name) for name in set(names) & set(self.stored_names)]
-        for finished in moves:
-            finished.result()
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    copy_files(arrow_uri(f"{source}/{name}"), arrow_uri(f"{target}/{_safe(name)}"))
+                yield batch
 
-    def _decode(self, text: DataFrame) -> DataFrame:
-        path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-        slashes = F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
-        # The text reader hands over a line's bytes without checking that they are UTF-8.
-        raw = F.col("value").cast("binary")
-        without_return = F.substr(raw, F.lit(1), F.length(raw) - 1)
-        line = F.when(F.col("value").endswith("\r"), without_return).otherwise(raw)
-        return text.where(slashes == self._slashes).select(
-            _real_name(_from_uri(F.col("_metadata.file_name"))).alias("file_name"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.decode(line, "ISO-8859-1").alias("text"),
-        )
+        names = labels(self._spark, name=self._awkward_names)
+        names.mapInArrow(copy, names.schema).write.format("noop").mode("append").save()
+        return self._spark.read.options(**_TEXT_OPTIONS).text(target)
+
+
+class Inbox:
+    """Files taken from a drop folder but not yet archived, in one subfolder per *delivery*.
 
+    A stream knows files by their path. Here every arrival has a path of its own, and its name is
+    at once free for the sender's next file.
+    """
+
+    def __init__(self, spark: SparkSession, drop_folder: str):
+        self._spark = spark
+        self._files = Files(spark)
+        self._drop_folder = self._files.qualify(drop_folder)
+        self._folder = f"{self._drop_folder}/ingesting"
+        self._files.make_folder(self._folder)
+
+    def take_delivery(self) -> None:
+        """Move the files now in the drop folder here, as one delivery."""
+        names = DropFolder(self._spark, self._drop_folder).stored_names
+        target = f"{self._folder}/{time_stamp()}"
+        self._files.move_all(self._drop_folder, target, {name: _safe(name) for name in names})
 
-def _from_uri(name: Column) -> Column:
-    """Undo percent-encoding. In a URI's path, unlike in a form, a plus sign is itself."""
+    def deliveries(self) -> list[str]:
+        return self._files.names(self._folder)
+
+    def sizes(self, delivery: str) -> dict[str, int]:
+        """The bytes of each file of a delivery, by its real name."""
+        stored = self._files.sizes(f"{self._folder}/{delivery}", "*.csv")
+        return {_real(name): size for name, size in stored.items()}
+
+    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the lines of every file, whose ``file_name`` is ``<delivery>/<name>``."""
+        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        delivery = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return _decode(reader.text(self._folder), delivery)
+
+    def set_aside(self, delivery: str, names: Collection[str], folder: str) -> None:
+        """Move some files of a delivery to ``<folder>/<delivery>``."""
+        source = f"{self._folder}/{delivery}"
+        stored = self._files.names(source) if names else []
+        chosen = {name: _as_sent(name) for name in stored if _real(name) in names}
+        self._files.move_all(source, f"{folder}/{delivery}", chosen)
+
+    def archive(self, delivery: str, folder: str) -> None:
+        """Move a whole delivery to ``<folder>/<delivery>``, with its files named as they came."""
+        self._files.move_all(self._folder, folder, {delivery: delivery})
+        target = f"{folder}/{delivery}"
+        escaped = self._files.sizes(target, f"{ESCAPE_PREFIX}*")
+        self._files.move_all(target, target, {n: _as_sent(n) for n in escaped if _as_sent(n) != n})
+
+
+def _decode(text: DataFrame, *folders: Column) -> DataFrame:
+    # The text reader hands over a line's bytes without checking that they are UTF-8.
+    raw = F.col("value").cast("binary")
+    without_return = F.substr(raw, F.lit(1), F.length(raw) - 1)
+    line = F.when(F.col("value").endswith("\r"), without_return).otherwise(raw)
+    return text.select(
+        F.concat_ws("/", *folders, _real_name(_name())).alias("file_name"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.decode(line, "ISO-8859-1").alias("text"),
+    )
+
+
+def _name() -> Column:
+    """The stored name of a line's file. In a URI's path, unlike in a form, "+" is itself."""
+    name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(name.contains("%"), decoded), name)
 
@@ -126,3 +181,17 @@ def _from_uri(name: Column) -> Column:
 def _real_name(stored: Column) -> Column:
     decoded = F.try_url_decode(F.substr(stored, F.lit(len(ESCAPE_PREFIX) + 1)))
     return F.coalesce(F.when(stored.startswith(ESCAPE_PREFIX), decoded), stored)
+
+
+def _real(stored: str) -> str:
+    is_escaped = stored.startswith(ESCAPE_PREFIX)
+    return unquote_plus(stored.removeprefix(ESCAPE_PREFIX)) if is_escaped else stored
+
+
+def _safe(name: str) -> str:
+    encoded = re.sub("[%+:]", lambda found: quote(found[0]), name)
+    return ESCAPE_PREFIX + encoded if re.search(_AWKWARD, name) else name
+
+
+def _as_sent(stored: str) -> str:
+    return _real(stored) if _safe(_real(stored)) == stored else stored

@@ -1,53 +1,75 @@
-"""Rejected lines as CSV files that people can open, one folder per source file."""
+"""Rejected lines as CSV files that people can open, at a fixed path for each source file::
+
+    <folder>/current/file=<source file>/part-....csv
+"""
+
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lading.operators.frames import shuffle_tasks
-from lading.operators.joins import lookup
+from lading.operators.frames import labels, shuffle_tasks
 from lading.schema import PERSONAL_COLUMNS, SOURCE_FILE
+from lading.sources.files import Files, time_stamp
 from lading.sources.formats import CSV
-from lading.sources.store import TableStore
-
-_REJECTED, _COVERED, _RUN = "rejected_lines", "covered_files", "quarantine_run"
 
 
 class QuarantineFolder:
     """Each source file's rejected lines are those of the last run that covered the file.
 
-    So running one file again replaces only its own lines, even if it now has none.
+    So running one file again replaces only its own lines, even if it now has none. A run that is
+    stopped while it swaps folders is put right by running it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = TableStore(spark, folder, CSV)
+        self._spark = spark
+        self._files = Files(spark)
+        self._folder = self._files.qualify(folder)
+        self.current = f"{self._folder}/current"
 
-    def write(self, rejected: DataFrame, covered: DataFrame, order: str) -> None:
+    def write(self, rejected: DataFrame, covered: DataFrame, *order: str) -> None:
         """Store ``rejected``, sorted by ``order``, for all source files that ``covered`` names."""
+        rejected, files, run = rejected.drop(*PERSONAL_COLUMNS), self._files, time_stamp()
         # Ranges keep a file's lines together, yet spread a very large file over several tasks.
         lines = (
-            rejected.drop(*PERSONAL_COLUMNS)
-            .withColumn("file", _folder_name(F.col(SOURCE_FILE)))
-            .repartitionByRange(shuffle_tasks(rejected), "file", order)
-            .sortWithinPartitions("file", order)
+            rejected.withColumn("file", _folder_name())
+            .repartitionByRange(shuffle_tasks(rejected), "file", *order)
+            .sortWithinPartitions("file", *order)
         )
-        files = covered.select(SOURCE_FILE).distinct()
-        with self.store.transaction() as transaction:
-            run = F.lit(transaction.version)
-            transaction.append({_REJECTED: lines.withColumn(_RUN, run)}, folder_per="file")
-            transaction.append({_COVERED: files.withColumn(_RUN, run)})
+        with files.own_path(f"{self._folder}/pending-") as pending:
+            CSV.write({"lines": lines}, pending, by="file")
+            files.create_text(f"{self._folder}/columns/{run}.json", rejected.schema.json())
+            if not files.exists(self.current):
+                files.move(f"{pending}/lines", self.current)
+                return
+            outdated = {name: name for name in self._folders_of(covered)}
+            files.move_all(self.current, f"{self._folder}/superseded/{run}", outdated)
+            new = [name for name in files.names(f"{pending}/lines") if name.startswith("file=")]
+            files.move_all(f"{pending}/lines", self.current, {name: name for name in new})
 
     def read(self) -> DataFrame:
         """The lines that wait for review, with the ``csv_path`` at which each can be found."""
-        snapshot = self.store.snapshot()
-        # An empty name reads back from CSV as null, which would join with nothing.
-        name = F.coalesce(SOURCE_FILE, F.lit("")).alias("_name")
-        latest = snapshot.read(_COVERED).groupBy(name).agg(F.max(_RUN).alias("_latest"))
-        path = F.col("_metadata.file_path").alias("csv_path")
-        lines = lookup(snapshot.read(_REJECTED).select("*", path, name), latest, ["_name"])
-        return lines.where(F.col(_RUN) == F.col("_latest")).drop(_RUN, "_name", "_latest")
-
-
-def _folder_name(source_file: Column) -> Column:
-    """The file's own name if every file system accepts it, else a hash of it."""
-    is_plain = source_file.rlike(r"\A[\w. -]{1,200}\z")
-    return F.when(is_plain, source_file).otherwise(F.sha1(source_file))
+        latest = max(n for n in self._files.names(f"{self._folder}/columns") if n.endswith(".json"))
+        columns = json.loads(self._files.read_text(f"{self._folder}/columns/{latest}"))
+        lines = CSV.read(self._spark, [self.current], StructType.fromJson(columns))
+        return lines.withColumn("csv_path", F.col("_metadata.file_path"))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of lines that later runs have replaced, for a retention rule to expire."""
+        superseded = f"{self._folder}/superseded"
+        return [f"{superseded}/{run}" for run in self._files.names(superseded)]
+
+    def _folders_of(self, covered: DataFrame) -> list[str]:
+        present = labels(self._spark, name=self._files.names(self.current))
+        named = covered.select(SOURCE_FILE).distinct()
+        wanted = named.select(F.concat(F.lit("file="), _folder_name()).alias("name"))
+        return [row.name for row in present.join(wanted, "name", "left_semi").collect()]
+
+
+def _folder_name() -> Column:
+    """The file's own name if every file system accepts it, else a plainer form and a hash."""
+    name = F.coalesce(SOURCE_FILE, F.lit(""))
+    plainer = F.left(F.regexp_replace(name, r"[^\w. -]", "_"), F.lit(200))
+    is_plain = (name == plainer) & (name != "")
+    return F.when(is_plain, name).otherwise(F.concat_ws("-", plainer, F.sha1(name)))

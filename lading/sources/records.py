@@ -5,7 +5,8 @@ reorder, omit and add columns, and their order decides which line of a key is th
 functions here start from :attr:`lading.sources.landing.DropFolder.lines`.
 
 A file's header is its first non-empty line, and its records are the later lines with as many
-fields. Lines are numbered block by block, so no task ever holds more than a block of a file.
+fields. Files are read twice and their text is never shuffled: the first pass makes a small summary
+of headers and irregular lines, from which the second numbers each line where it stands.
 """
 
 import string
@@ -15,77 +16,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lading.functions.columns import int_array, text_array, text_map
-from lading.functions.csv_fields import count_fields, is_missing_token, read_field, split_fields
-from lading.schema import IRREGULAR_HEADERS, REAL, ROW_SEQ, SOURCE_FILE, SOURCE_TYPES, TEXT, WHOLE
+from lading.functions.csv_fields import count_fields, read_field, split_fields
+from lading.schema import DELIVERY, REAL, ROW_SEQ, SOURCE_FILE, TEXT, WHOLE
+from lading.settings import DEFAULT_SOURCE, SourceLayout
+from lading.workspace import with_true_size
 
-_BLOCK = ["file_name", "block"]
+# The blocks that tasks read are summarised in pieces of up to 2**13 lines.
+_PIECE = ["file_name", "block", "piece"]
+_PIECE_BITS = 13
 
-# The blocks that tasks read are cut further, to 2**13 lines, which spreads the parsing evenly.
-_BLOCK_LINE_BITS = 13
 
-
-def read_records(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
+def read_records(
+    lines: DataFrame, source: SourceLayout = DEFAULT_SOURCE, with_other_lines: bool = False
+) -> DataFrame:
     """``file_name``, ``record_no`` (from 1) and the source columns of each well-formed record.
 
     Columns that a file lacks are null, as are missing values and numbers that can't be read.
-    With ``keep_malformed``, each malformed line gives a row with nothing but its file's name.
+    ``with_other_lines`` adds the column ``malformed``, and a row without a ``record_no`` for each
+    malformed line and for each file's first line, so that every file can be accounted for.
     """
+    numbers = {kind: _column_numbers(source, kind) for kind in (TEXT, WHOLE, REAL)}
 
     def read_all(kind: DataType) -> Column:
-        fields = F.transform(int_array(_column_numbers(kind)), _field)
-        return F.transform(fields, lambda field: read_field(field, kind))
+        fields = F.transform(int_array(numbers[kind]), _field)
+        return F.transform(fields, lambda field: read_field(field, kind, source.missing_values))
 
-    is_record = F.col("record_no") > 0
+    is_record = F.col("is_record")
+    is_other = F.col("malformed") | (F.col("line_no") == 1)
     # One loop per type, because an expression per column makes a method too long for the JIT.
     records = (
-        _locate(lines)
-        .where(_follows_header() if keep_malformed else is_record)
+        _locate(lines, source)
+        .where(is_record | (is_other & with_other_lines))
         .withColumn("fields", F.when(is_record, split_fields(F.col("text"))))
-        .withColumns({kind.typeName(): read_all(kind) for kind in (TEXT, WHOLE, REAL)})
+        .withColumns({kind.typeName(): read_all(kind) for kind in numbers})
     )
     columns = [
-        f"{kind.typeName()}[{_column_numbers(kind).index(i)}] AS {name}"
-        for i, (name, kind) in enumerate(SOURCE_TYPES.items())
+        f"{kind.typeName()}[{numbers[kind].index(i)}] AS `{name}`"
+        for i, (name, kind) in enumerate(source.columns.items())
     ]
-    return records.selectExpr("file_name", "record_no", *columns)
+    return records.selectExpr("file_name", "record_no", *["malformed"] * with_other_lines, *columns)
 
 
 def in_file_order(records: DataFrame) -> DataFrame:
-    """Add a ``row_seq`` that sorts records by their ``source_file``, then by ``record_no``."""
-    return records.withColumn(ROW_SEQ, F.struct(SOURCE_FILE, "record_no"))
+    """Add a ``row_seq`` that sorts records by file name, delivery if any, and ``record_no``."""
+    order = [name for name in (SOURCE_FILE, DELIVERY, "record_no") if name in records.columns]
+    return records.withColumn(ROW_SEQ, F.struct(*order))
 
 
-def find_bad_records(lines: DataFrame) -> DataFrame:
+def find_bad_records(lines: DataFrame, source: SourceLayout = DEFAULT_SOURCE) -> DataFrame:
     """Lines with too few or too many fields, and numbers that can't be read, by line number."""
-    whole, numeric = _column_numbers(WHOLE), int_array(_column_numbers(WHOLE, REAL))
+    numeric = int_array(_column_numbers(source, WHOLE, REAL))
     width, header_width, column_no = F.col("width"), F.col("header_width"), F.col("column_no")
 
     cells = (
-        _locate(lines)
-        .where(_follows_header())
+        _locate(lines, source)
+        .where(F.col("is_record") | F.col("malformed"))
         .withColumn("fields", split_fields(F.col("text")))
         .withColumn("column_no", F.explode_outer(F.when(width == header_width, numeric)))
         .withColumn("field_text", _field(column_no))
     )
-    text = F.col("field_text")
-    unreadable = F.when(column_no.isin(whole), read_field(text, WHOLE).isNull()).otherwise(
-        read_field(text, REAL).isNull()
-    )
+    text, is_whole = F.col("field_text"), column_no.isin(_column_numbers(source, WHOLE))
+    number = F.when(is_whole, read_field(text, WHOLE, ())).otherwise(read_field(text, REAL, ()))
     problem = (
         F.when(width < header_width, "too_few_fields")
         .when(width > header_width, "too_many_fields")
-        .when(~is_missing_token(text) & unreadable, "bad_number")
+        .when(~text.isin(*source.missing_values) & text.isNotNull() & number.isNull(), "bad_number")
     )
     return cells.select(
         "file_name",
         "line_no",
-        F.get(text_array(SOURCE_TYPES), column_no).alias("column_name"),
+        F.get(text_array(source.columns), column_no).alias("column_name"),
         problem.alias("problem"),
         "field_text",
     ).where(F.isnotnull("problem"))
 
 
-def find_header_drift(lines: DataFrame) -> DataFrame:
+def find_header_drift(lines: DataFrame, source: SourceLayout = DEFAULT_SOURCE) -> DataFrame:
     """The source columns that each header lacks or has moved, and the names it adds.
 
     Positions count from 1. Of names that stand for the same column, the first counts.
@@ -97,10 +103,10 @@ def find_header_drift(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(split_fields(F.min_by("text", position)).alias("names"))
     )
-    declared = text_array(SOURCE_TYPES)
+    declared = text_array(source.columns)
 
     def known_or_written(name: Column) -> Column:
-        column = _column_for_header(name)
+        column = _column_for_header(name, source)
         return F.when(F.array_contains(declared, column), column).otherwise(name)
 
     def position_in(names: Column) -> Column:
@@ -127,79 +133,88 @@ def find_header_drift(lines: DataFrame) -> DataFrame:
 
 
 def _measure(lines: DataFrame) -> DataFrame:
-    """Add each line's number of fields, and a position that rises within its block."""
-    piece = F.shiftright("position", _BLOCK_LINE_BITS).alias("piece")
+    """Add each line's number of fields, and a position that rises by one within its block."""
     return lines.withColumn("position", F.monotonically_increasing_id()).select(
         "file_name",
-        F.struct("block", piece).alias("block"),
+        "block",
+        F.shiftright("position", _PIECE_BITS).alias("piece"),
         "position",
         "text",
         count_fields(F.col("text")).alias("width"),
     )
 
 
-def _locate(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, ``record_no`` (0 for the header, null if malformed) and the file's layout.
-
-    The lines and the summary of their blocks come from one shuffle, so files are read once.
-    """
-    by_block = _measure(lines).repartition(*_BLOCK)
-
-    def number_within(*columns: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*columns).orderBy("position"))
-
-    numbered = by_block.withColumns(
-        {"in_block": number_within(*_BLOCK), "of_width": number_within(*_BLOCK, "width")}
-    )
-    fits = F.col("width") == F.col("header_width")
-    return numbered.join(_summarise_blocks(by_block), _BLOCK, "left").withColumns(
+def _locate(lines: DataFrame, source: SourceLayout) -> DataFrame:
+    """Add ``line_no``, ``is_record``, ``record_no``, ``malformed`` and the file's layout."""
+    measured = _measure(lines)
+    joined = measured.join(with_true_size(_summarise_pieces(measured, source)), _PIECE, "left")
+    position, width = F.col("position"), F.col("width")
+    # Spark cuts files by the number of cores, which could change between the two passes.
+    mismatch = "Files changed while being read, or spark.sql.files.minPartitionNum must be set"
+    is_summarised = position.between(F.col("first"), F.col("last"))
+    before = F.when(is_summarised, position - F.col("first")).otherwise(F.raise_error(mismatch))
+    line_no, fits = F.col("lines_before") + before + 1, width == F.col("header_width")
+    follows_header = (line_no > F.col("header_line_no")) & (width > 0)
+    passed_over = F.size(F.filter("irregular", lambda at: at < position % 2**_PIECE_BITS))
+    record_no = F.col("fitting_before") + before - passed_over
+    return joined.withColumns(
         {
-            "line_no": F.col("lines_before") + F.col("in_block"),
-            "record_no": F.when(fits, F.col("fitting_before") + F.col("of_width") - 1),
+            "line_no": line_no,
+            "is_record": follows_header & fits,
+            "record_no": F.when(follows_header & fits, record_no),
+            "malformed": follows_header & ~fits,
         }
     )
 
 
-def _follows_header() -> Column:
-    """Whether a located line is neither empty nor its file's header."""
-    return (F.col("width") > 0) & ~F.col("record_no").eqNullSafe(0)
-
-
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: the file's layout, and how many lines and fitting lines earlier blocks hold."""
-    widths = lines.groupBy(*_BLOCK, "width").agg(
-        F.count("*").alias("lines"),
-        F.min(F.struct("block", "position", "text", "width")).alias("first"),
-    )
-    blocks = widths.groupBy(*_BLOCK).agg(
-        F.sum("lines").alias("lines"),
-        F.map_from_entries(F.collect_list(F.struct("width", "lines"))).alias("lines_by_width"),
-        F.min(F.when(F.col("width") > 0, F.col("first"))).alias("first"),
+def _summarise_pieces(lines: DataFrame, source: SourceLayout) -> DataFrame:
+    """Per piece: its ``irregular`` lines, what earlier pieces hold, and the file's layout."""
+    widths = lines.groupBy(*_PIECE, "width").agg(
+        F.collect_list((F.col("position") % 2**_PIECE_BITS).cast("short")).alias("offsets"),
+        F.min_by("text", "position").alias("text"),
     )
+    opening = F.struct("block", "piece", F.array_min("offsets").alias("offset"), "width", "text")
     file = Window.partitionBy("file_name")
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    headed = blocks.withColumn("header", F.min("first").over(file)).withColumn(
-        "names", F.transform(split_fields(F.col("header.text")), _column_for_header)
+    fits = F.col("width") == F.col("header.width")
+    pieces = (
+        widths.withColumn("header", F.min(F.when(F.col("width") > 0, opening)).over(file))
+        .groupBy(*_PIECE, "header")
+        .agg(
+            F.min(F.array_min("offsets")).alias("offset"),
+            F.sum(F.size("offsets")).alias("lines"),
+            F.sum(F.when(fits, F.size("offsets"))).alias("fitting"),
+            F.flatten(F.collect_list(F.when(~fits, F.col("offsets")))).alias("irregular"),
+        )
     )
-    fitting = F.try_element_at("lines_by_width", "header.width")
-    counted = headed.withColumns(
+    in_order = file.orderBy("block", "piece")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    header_names = split_fields(F.col("header.text"))
+    counted = pieces.withColumns(
         {
+            "first": F.shiftleft("piece", _PIECE_BITS) + F.col("offset"),
             "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
-            "fitting_before": F.zeroifnull(F.sum(fitting).over(earlier)),
+            "fitting_before": F.zeroifnull(F.sum("fitting").over(earlier)),
+            "names": F.transform(header_names, lambda name: _column_for_header(name, source)),
         }
     )
-    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in SOURCE_TYPES)
-    return counted.selectExpr(
-        *_BLOCK,
-        "lines_before",
-        "fitting_before",
-        "header.width AS header_width",
-        f"array({positions}) AS field_numbers",
+    has_header = F.expr("block = header.block AND piece = header.piece")
+    header_line_no = F.col("lines_before") + F.col("header.offset") - F.col("offset") + 1
+    declared = text_array(source.columns)
+    return counted.select(
+        *[*_PIECE, "first", "lines_before", "fitting_before"],
+        (F.col("first") + F.col("lines") - 1).alias("last"),
+        F.when(F.col("fitting") > 0, F.col("irregular")).alias("irregular"),
+        # Elsewhere, every line that isn't empty comes after the header.
+        F.when(has_header, header_line_no).otherwise(0).alias("header_line_no"),
+        F.col("header.width").alias("header_width"),
+        F.transform(declared, lambda name: F.array_position("names", name) - 1)
+        .cast("array<int>")
+        .alias("field_numbers"),
     )
 
 
-def _column_numbers(*kinds: DataType) -> list[int]:
-    return [i for i, kind in enumerate(SOURCE_TYPES.values()) if kind in kinds]
+def _column_numbers(source: SourceLayout, *kinds: DataType) -> list[int]:
+    return [i for i, kind in enumerate(source.columns.values()) if kind in kinds]
 
 
 def _field(column_no: Column) -> Column:
@@ -207,7 +222,7 @@ def _field(column_no: Column) -> Column:
     return F.get("fields", F.get("field_numbers", column_no))
 
 
-def _column_for_header(name: Column) -> Column:
-    """:func:`lading.schema.column_for_header` as an expression."""
+def _column_for_header(name: Column, source: SourceLayout) -> Column:
+    """:meth:`lading.settings.SourceLayout.column_for` as an expression."""
     regular = F.translate(name, string.ascii_uppercase + " ", string.ascii_lowercase + "_")
-    return F.coalesce(F.try_element_at(text_map(IRREGULAR_HEADERS), name), regular)
+    return F.coalesce(F.try_element_at(text_map(source.header_names), name), regular)

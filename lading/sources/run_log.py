@@ -1,4 +1,7 @@
-"""A folder with one line of JSON per job run, which ``spark.read.json`` reads as a table."""
+"""A folder with one line of JSON per job run, which ``spark.read.json`` reads as a table.
+
+Its subfolder ``files`` has, for each run, the counts of every file that the run read.
+"""
 
 import json
 import logging
@@ -6,16 +9,22 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lading.sources.files import Files
+from lading.sources.files import Files, time_stamp
 
 log = logging.getLogger(__name__)
 
 
 def record_run(spark: SparkSession, folder: str, report: Any) -> None:
     """Add the fields of the dataclass ``report``, with the time at which the run ended."""
-    now = datetime.now(UTC)
-    entry = json.dumps({"finished_at": now.isoformat(), **asdict(report)})
+    entry = json.dumps({"finished_at": datetime.now(UTC).isoformat(), **asdict(report)})
     log.info("%s", entry)
-    Files(spark).create_text(f"{folder}/{now:%Y%m%dT%H%M%S%f}.json", entry + "\n")
+    Files(spark).create_text(f"{folder}/{time_stamp()}.json", entry + "\n")
+
+
+def record_files(folder: str, counts: DataFrame) -> None:
+    """Add a table with one row per file."""
+    path = f"{folder}/files/{time_stamp()}"
+    counts.write.json(path)
+    log.info("The counts per file are in %s", path)

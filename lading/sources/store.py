@@ -13,15 +13,20 @@ stops early is never seen. A store has one writer at a time.
 
 import json
 import posixpath
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lading.operators.dedup import first_per_key
+from lading.operators.joins import rows_with_keys
 from lading.sources.files import Files
 from lading.sources.formats import PARQUET, FileFormat
 
+_VERSION = "_version"
+
 
 class Snapshot:
     """The tables of a store as of one commit. Version 0 is the empty store."""
@@ -30,8 +35,9 @@ class Snapshot:
         self._store, self.version = store, version
         commit = {"last_batch": -1, "tables": {}}
         if self.version:
-            commit = json.loads(store.files.read_text(self._commit_path()))
-        # The last batch that a stream has committed here.
+            commit = json.loads(store.files.read_text(store.commit_path(version)))
+        # The stream that writes here, if any, and the last batch that it has committed.
+        self.stream_id: str | None = commit.get("stream_id")
         self.last_batch: int = commit["last_batch"]
         self._tables: dict[str, dict] = commit["tables"]
 
@@ -41,34 +47,39 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def paths(self, table: str, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold ``table``, for tools that read its files directly."""
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold ``table``. Those of an upserted table hold outdated rows too."""
         if table not in self:
             raise KeyError(f"{self._store.folder} holds no table {table!r}")
-        stored = self._tables[table]["parts"]
-        wanted = [path for part, path in stored.items() if parts is None or part in parts]
-        return [f"{self._store.folder}/data/{path}" for path in wanted]
+        parts = self._tables[table]["parts"].values()
+        return [f"{self._store.folder}/data/{path}" for path in parts]
+
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of ``table``, or only those that equal a row of ``matching``.
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """All of ``table``, or only the named parts (see :meth:`Transaction.replace_parts`)."""
-        paths = self.paths(table, parts)
+        The columns of ``matching`` must be ones that an upsert never changes.
+        """
+        paths = self.paths(table)
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self._store.file_format.read(self._store.spark, paths, schema)
+        rows = self._store.file_format.read(self._store.spark, paths, schema)
+        if matching is not None:
+            rows = rows_with_keys(rows, matching)
+        if self.key_of(table) and len(paths) > 1:
+            rows = first_per_key(rows, self.key_of(table), F.desc(_VERSION))
+        return rows.drop(_VERSION)
 
-    def is_split_by_key(self, table: str) -> bool:
-        return self._tables[table]["by_key"]
+    def key_of(self, table: str) -> str | None:
+        """The column by which ``table`` is upserted, if it is."""
+        return self._tables[table].get("key")
 
     def tables(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in self}
 
     def read_or_empty(
-        self, table: str, like: DataFrame, parts: Collection[str] | None = None
+        self, table: str, like: DataFrame, matching: DataFrame | None = None
     ) -> DataFrame:
         """As :meth:`read`, but a table not stored yet is empty, with the columns of ``like``."""
-        return self.read(table, parts) if table in self else like.limit(0)
-
-    def _commit_path(self) -> str:
-        return f"{self._store.folder}/commits/{self.version:08d}.json"
+        return self.read(table, matching) if table in self else like.limit(0)
 
 
 class Transaction(Snapshot):
@@ -84,12 +95,20 @@ class Transaction(Snapshot):
         for table in tables:
             self._tables.pop(table, None)
 
-    def append(self, tables: Mapping[str, DataFrame], folder_per: str | None = None) -> None:
-        """Add rows to several tables. The column ``folder_per`` only names subfolders."""
-        self._store.file_format.write(tables, self.folder, folder_per)
-        for table, frame in tables.items():
-            rows = frame.drop(folder_per) if folder_per else frame
-            self._add_parts(table, rows, {self._name: f"{self._name}/{table}"})
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables."""
+        self._store.file_format.write(tables, self.folder)
+        for table, rows in tables.items():
+            self._add_part(table, rows, table)
+
+    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
+        """Make ``rows``, one per ``key``, the current ones. Only they are written.
+
+        Readers pick each key's newest row, until :meth:`TableStore.compact` drops the older ones.
+        """
+        versioned = rows.withColumn(_VERSION, F.lit(self.version)).sortWithinPartitions(key)
+        self._store.file_format.write({table: versioned}, self.folder)
+        self._add_part(table, versioned, table, key)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give several tables new contents."""
@@ -98,40 +117,33 @@ class Transaction(Snapshot):
 
     def route(self, frame: DataFrame, destination: Column, tables: Sequence[str]) -> None:
         """Append each row to the one of ``tables`` that ``destination`` names, in a single pass."""
-        written = self._write_parts(frame.withColumn("part", destination), "-".join(tables))
-        if unknown := set(written) - set(tables):
+        name = "-".join(tables)
+        parted = frame.withColumn("part", destination)
+        self._store.file_format.write({name: parted}, self.folder, by="part")
+        folders = self._store.files.names(f"{self.folder}/{name}")
+        written = {folder.removeprefix("part=") for folder in folders if folder.startswith("part=")}
+        if unknown := written - set(tables):
             raise ValueError(f"Rows are bound for {sorted(unknown)}, not for one of {tables}")
         for table in tables:
-            self._add_parts(table, frame, {self._name: written[table]} if table in written else {})
-
-    def replace_parts(self, table: str, frame: DataFrame, part: Column) -> None:
-        """Replace those parts of ``table`` for which ``frame`` has rows, and keep the others."""
-        parted = frame.withColumn("part", part).hint("rebalance", "part")
-        self._add_parts(table, frame, self._write_parts(parted, table), by_key=True)
+            self._add_part(table, frame, f"{name}/part={table}" if table in written else None)
 
     def commit(self) -> None:
-        text = json.dumps({"last_batch": self.last_batch, "tables": self._tables})
-        self._store.files.create_text(self._commit_path(), text)
-
-    def _write_parts(self, frame: DataFrame, name: str) -> dict[str, str]:
-        self._store.file_format.write({name: frame}, self.folder, by="part")
-        return {
-            folder.removeprefix("part="): f"{self._name}/{name}/{folder}"
-            for folder in self._store.files.names(f"{self.folder}/{name}")
-            if folder.startswith("part=")
-        }
-
-    def _add_parts(
-        self, table: str, rows: DataFrame, parts: Mapping[str, str], by_key: bool = False
+        stream = {"stream_id": self.stream_id, "last_batch": self.last_batch}
+        text = json.dumps({**stream, "tables": self._tables})
+        self._store.files.create_text(self._store.commit_path(self.version), text)
+
+    def _add_part(
+        self, table: str, rows: DataFrame, path: str | None, key: str | None = None
     ) -> None:
-        empty = {"schema": rows.schema.jsonValue(), "by_key": by_key, "parts": {}}
+        empty = {"schema": rows.schema.jsonValue(), "key": key, "parts": {}}
         entry = self._tables.setdefault(table, empty)
-        if entry["by_key"] != by_key:
-            raise ValueError(f"{table!r} can be appended to or replaced in parts, but not both")
+        if self.key_of(table) != key:
+            raise ValueError(f"{table!r} can be appended to or upserted by one key, but not both")
         stored = {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(entry["schema"])}
         if different := stored ^ set(rows.dtypes):
             raise ValueError(f"New and stored rows of {table!r} differ in {sorted(different)}")
-        entry["parts"].update(parts)
+        if path:
+            entry["parts"][self._name] = f"{self._name}/{path}"
 
 
 class TableStore:
@@ -142,13 +154,14 @@ class TableStore:
         self.files = Files(spark)
         self.folder = self.files.qualify(folder)
         self.file_format = file_format
+        self._seen_version = 0
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Take one to read several tables that belong together."""
         return Snapshot(self, self._newest_version())
 
-    def read(self, table: str) -> DataFrame:
-        return self.snapshot().read(table)
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        return self.snapshot().read(table, matching)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace everything in the store by ``tables``."""
@@ -167,11 +180,14 @@ class TableStore:
         transaction.commit()
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends as a few well-sized files."""
-        if self.snapshot().is_split_by_key(table):
-            return  # Its parts are rewritten whole anyway, and must stay apart.
+        """Rewrite the current rows of a table that has many parts as a few well-sized files."""
         with self.transaction() as transaction:
-            transaction.replace({table: transaction.read(table).hint("rebalance")})
+            rows, key = transaction.read(table), transaction.key_of(table)
+            transaction.clear(table)
+            if key:
+                transaction.upsert(table, rows.repartitionByRange(key), key)
+            else:
+                transaction.append({table: rows.hint("rebalance")})
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current table needs, for a retention rule to expire."""
@@ -182,6 +198,15 @@ class TableStore:
         finished = [n for n in self.files.names(data) if int(n.split("-")[0]) <= snapshot.version]
         return [data + name for name in finished if name not in used]
 
+    def commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:08d}.json"
+
     def _newest_version(self) -> int:
-        names = self.files.names(f"{self.folder}/commits")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """Commits are listed only at first, or once the last one seen has expired."""
+        if not self.files.exists(self.commit_path(self._seen_version)):
+            names = self.files.names(f"{self.folder}/commits")
+            versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._seen_version = max(versions, default=0)
+        while self.files.exists(self.commit_path(self._seen_version + 1)):
+            self._seen_version += 1
+        return self._seen_version

@@ -1,60 +1,40 @@
 """Dropping lines that are delivered again unchanged."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lading.functions.text import digest
-from lading.operators.dedup import drop_nearby_repeats
-from lading.schema import PERSONAL_COLUMNS, REAL, SOURCE_TYPES
-from lading.streaming.runner import triggered
+from lading.operators.dedup import first_per_key
+from lading.schema import PERSONAL_COLUMNS, REAL, ROW_SEQ, SOURCE_TYPES
+from lading.sources.store import TableStore, Transaction
+from lading.streaming.runner import commit_batches
+
+DISTINCT_LINES = "distinct_lines"
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LINES_PER_PARTITION = 10_000_000
+_DIGEST = "line_digest"
 
 
 def drop_redeliveries(
-    lines: DataFrame, table: str, checkpoint: str, expected_lines: int, interval: str | None = None
+    lines: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one of each set of lines equal in all source columns to a Parquet ``table``.
+    """Append one of each set of lines equal in all source columns to ``distinct_lines``.
 
-    A copy may come any time later, so there is no watermark. The state is a 32-byte digest per
-    distinct line, so it holds no email, password or street. It can't be split differently
-    later, so it is laid out for the ``expected_lines`` of the stream's whole life.
+    A copy may come any time later, so the memory is the table itself: each line carries a 32-byte
+    digest, which also covers the personal columns that aren't stored. Copies share their item id,
+    so a batch is compared only with the stored digests of its own items.
     """
     # Adding zero turns -0.0 into 0.0.
     values = [
         (F.col(name) + 0).alias(name) if kind == REAL else name
         for name, kind in SOURCE_TYPES.items()
     ]
-    digested = lines.withColumn("_digest", digest(*values)).drop(*PERSONAL_COLUMNS)
-    distinct = drop_nearby_repeats(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
-    spark = lines.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, expected_lines // _LINES_PER_PARTITION)
-    state_layout = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Spark's default store keeps all state on the heap, which this state would outgrow.
-        _STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB),
-    }
-    with _session_settings(spark, state_layout):
-        return triggered(distinct, checkpoint, interval).start(table, "parquet")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the block. A query keeps those in force when it was started."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+    def append_unseen(transaction: Transaction, batch: DataFrame) -> None:
+        digested = batch.withColumn(_DIGEST, digest(*values)).drop(*PERSONAL_COLUMNS)
+        seen = transaction.read_or_empty(DISTINCT_LINES, digested, batch.select("order_item_id"))
+        distinct = first_per_key(digested, _DIGEST, ROW_SEQ)
+        unseen = distinct.join(seen.select(_DIGEST), _DIGEST, "left_anti")
+        transaction.append({DISTINCT_LINES: unseen})
+
+    return commit_batches(lines, store, append_unseen, interval)

@@ -1,16 +1,25 @@
 """Cleaning lines as they arrive, into the tables ``clean`` and ``quarantine`` of a store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lading.plans.cleaning import CLEAN, QUARANTINE, clean_lines, destination
-from lading.schema import SOURCE_FILE
-from lading.settings import DEFAULT_RULES, CleaningRules, Settings
-from lading.sources.landing import DropFolder
+from lading.jobs.review import export_staged_quarantine
+from lading.operators.frames import labels, union_all
+from lading.plans.cleaning import CLEAN, QUARANTINE, destination, stage_lines
+from lading.plans.file_counts import DELIVERIES, REFUSED, count_per_file
+from lading.schema import DELIVERY, SOURCE_FILE
+from lading.settings import DEFAULT_RULES, CleaningRules, Folders, Settings
+from lading.sources.landing import Inbox
 from lading.sources.place_names import PlaceNames
 from lading.sources.records import read_records
+from lading.sources.run_log import record_files
 from lading.sources.store import TableStore, Transaction
-from lading.streaming.runner import commit_batches
+from lading.streaming.runner import commit_batches, run_batches
+from lading.workspace import scratch_folder, spill
+
+# Spark reads no line from a file that holds nothing but this many bytes of byte order mark.
+_EMPTY_FILE_BYTES = 3
 
 
 def clean_and_route(
@@ -25,30 +34,86 @@ def clean_and_route(
     def route(transaction: Transaction, cleaned: DataFrame) -> None:
         transaction.route(cleaned, destination(cleaned, rules), [CLEAN, QUARANTINE])
 
-    return commit_batches(clean_lines(lines, place_names, rules), store, route, interval)
+    return commit_batches(stage_lines(lines, place_names, rules), store, route, interval)
 
 
 def ingest_drop_folder(
     spark: SparkSession, settings: Settings, files_per_batch: int | None = None
-) -> None:
-    """Stage the records of all files that no earlier run has taken, then archive the files.
+) -> DataFrame:
+    """Stage the files in the drop folder, and any that a stopped run left; return their counts.
 
-    The checkpoint, not the archive, is what makes each file count once, and it knows files by
-    name. A file delivered again under a name already taken stays in the drop folder, unread.
+    Every arrival is new, whatever its name or content. A file's records are committed together
+    with its row in the table ``deliveries``. Only that row lets the file be archived, and it also
+    keeps the file from being staged again, even if the stream's checkpoint is lost. A file with
+    nothing but malformed lines goes to the folder ``refused`` instead of the archive.
     """
     staging = TableStore(spark, settings.folders.staging)
-    place_names, rules = settings.place_names(spark), settings.cleaning
+    inbox = Inbox(spark, settings.folders.landing)
+    inbox.take_delivery()
+    deliveries, place_names = inbox.deliveries(), settings.place_names(spark)
+
+    def stage(lines: DataFrame, _: int | None = None) -> None:
+        with staging.transaction() as transaction:
+            _stage_files(transaction, lines, deliveries, place_names, settings)
+
+    stream = inbox.stream_lines(files_per_batch)
+    run_batches(stream, staging, stage).awaitTermination()
+    if DELIVERIES not in staging.snapshot():
+        # No line has come yet. Readers should find empty tables rather than none.
+        stage(spark.createDataFrame([], stream.schema))
+
+    counts = _account_for_all_files(inbox, staging, deliveries)
+    if deliveries:
+        export_staged_quarantine(staging, counts, settings.folders.quarantine)
+        record_files(settings.folders.run_log, counts)
+        _clear(inbox, counts, settings.folders)
+    return counts
+
+
+def _stage_files(
+    transaction: Transaction,
+    lines: DataFrame,
+    deliveries: list[str],
+    place_names: PlaceNames,
+    settings: Settings,
+) -> None:
+    path = F.split("file_name", "/")
+    records = read_records(lines, settings.source, with_other_lines=True)
+    named = records.select(path[1].alias(SOURCE_FILE), path[0].alias(DELIVERY), "*")
+    cleaned = stage_lines(named.drop("file_name"), place_names, settings.cleaning)
+    with scratch_folder(lines.sparkSession) as folder:
+        rows = spill(cleaned, folder)
+        done = transaction.read_or_empty(DELIVERIES, rows).where(F.col(DELIVERY).isin(deliveries))
+        if not done.isEmpty():
+            rows = rows.join(done, [SOURCE_FILE, DELIVERY], "left_anti")
+        kept = rows.dropna(subset="record_no").drop("malformed")
+        transaction.route(kept, destination(kept, settings.cleaning), [CLEAN, QUARANTINE])
+        transaction.append({DELIVERIES: count_per_file(rows, DELIVERY, SOURCE_FILE)})
 
-    def stage(transaction: Transaction, lines: DataFrame) -> None:
-        records = read_records(lines).withColumnRenamed("file_name", SOURCE_FILE)
-        cleaned = clean_lines(records, place_names, rules)
-        transaction.route(cleaned, destination(cleaned, rules), [CLEAN, QUARANTINE])
 
-    # Listed before the stream starts, so every listed file is staged once it has caught up.
-    drop = DropFolder(spark, settings.folders.landing)
-    commit_batches(drop.stream_lines(files_per_batch), staging, stage).awaitTermination()
-    if CLEAN not in staging.snapshot():
-        # No file has come yet. Readers should find empty tables rather than none.
+def _account_for_all_files(inbox: Inbox, staging: TableStore, deliveries: list[str]) -> DataFrame:
+    """The counts of every file in the inbox. Empty files, which no stream sees, are added here."""
+
+    def counts() -> DataFrame:
+        return staging.read(DELIVERIES).where(F.col(DELIVERY).isin(deliveries))
+
+    staged = set(counts().select(DELIVERY, SOURCE_FILE).collect())
+    sizes = {(each, name): size for each in deliveries for name, size in inbox.sizes(each).items()}
+    unseen = sorted(sizes.keys() - staged)
+    if unread := [file for file in unseen if sizes[file] > _EMPTY_FILE_BYTES]:
+        raise RuntimeError(f"{len(unread)} files weren't read, such as {'/'.join(unread[0])}")
+    if unseen:
+        names = labels(staging.spark, **dict(zip((DELIVERY, SOURCE_FILE), zip(*unseen))))
+        no_lines = staging.read(CLEAN).limit(0).withColumn("malformed", F.lit(False))
+        empty = count_per_file(union_all([names, no_lines]), DELIVERY, SOURCE_FILE)
         with staging.transaction() as transaction:
-            stage(transaction, drop.lines.limit(0))
-    drop.archive(settings.folders.archive, drop.stored_names)
+            transaction.append({DELIVERIES: empty})
+    return counts()
+
+
+def _clear(inbox: Inbox, counts: DataFrame, folders: Folders) -> None:
+    refused = counts.where(F.col("status") == REFUSED).select(DELIVERY, SOURCE_FILE).collect()
+    for delivery in inbox.deliveries():
+        names = {name for refused_in, name in refused if refused_in == delivery}
+        inbox.set_aside(delivery, names, folders.refused)
+        inbox.archive(delivery, folders.archive)

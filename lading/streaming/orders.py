@@ -1,7 +1,7 @@
 """Order-grain tables kept current from a stream of raw lines.
 
 No line is too late to count, so nothing about an order can ever be forgotten. That memory is the
-stored table itself rather than stream state, and a batch rewrites only the id ranges it touches.
+stored table itself rather than stream state, and a batch writes only the orders it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from lading.plans.delivery import count_orders
 from lading.plans.geography import fill_places
 from lading.schema import LANDED_AT, ROW_SEQ
 from lading.settings import DEFAULT_RULES, CleaningRules
-from lading.sources.merge import KeyRanges
 from lading.sources.store import TableStore, Transaction
 from lading.streaming.runner import commit_batches
+from lading.workspace import checkpoint
 
 ORDER_HEADERS, DAILY_DELIVERY = "order_headers", "daily_delivery"
 
@@ -44,15 +44,15 @@ def maintain_order_headers(
     )
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        ranges = KeyRanges(transaction, batch, "order_id")
-        headers = batch.unionByName(ranges.read(ORDER_HEADERS, like=batch)).groupBy("order_id")
+        stored = transaction.read_or_empty(ORDER_HEADERS, batch, batch.select("order_id"))
+        headers = batch.unionByName(stored).groupBy("order_id")
         merged = headers.agg(
             F.min("first_row_seq").alias("first_row_seq"),
             *[F.min_by(name, "first_row_seq").alias(name) for name in _HEADER_COLUMNS],
             F.sum("line_count").alias("line_count"),
             F.max("last_landed_at").alias("last_landed_at"),
         )
-        ranges.replace(ORDER_HEADERS, merged)
+        transaction.upsert(ORDER_HEADERS, merged, "order_id")
 
     return commit_batches(single_line_headers, store, merge, interval)
 
@@ -73,12 +73,10 @@ def maintain_daily_delivery(
     )
 
     def restate(transaction: Transaction, batch: DataFrame) -> None:
-        ranges = KeyRanges(transaction, batch, "order_id")
-        before = ranges.read(_COUNTED_ORDERS, like=batch)
-        firsts = first_per_key(batch.unionByName(before), "order_id", ROW_SEQ)
-        ranges.replace(_COUNTED_ORDERS, firsts)
+        before = transaction.read_or_empty(_COUNTED_ORDERS, batch, batch.select("order_id"))
+        after = checkpoint(first_per_key(batch.unionByName(before), "order_id", ROW_SEQ))
+        transaction.upsert(_COUNTED_ORDERS, after, "order_id")
 
-        after = ranges.read(_COUNTED_ORDERS, like=batch)
         taken_back = before.withColumns({name: -F.col(name) for name in _DAILY_MEASURES})
         changes = after.unionByName(taken_back).select(*_DAILY_GRAIN, *_DAILY_MEASURES)
         totals = (

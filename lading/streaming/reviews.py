@@ -9,7 +9,6 @@ from lading.plans.cleaning import quarantined_lines
 from lading.plans.reviews import measure_turnaround
 from lading.schema import LANDED_AT, ROW_SEQ
 from lading.settings import DEFAULT_RULES, CleaningRules
-from lading.sources.merge import KeyRanges
 from lading.sources.store import TableStore, Transaction
 from lading.streaming.runner import commit_batches
 
@@ -30,8 +29,9 @@ def maintain_review_turnaround(
     """Keep ``review_turnaround``: each quarantined line with its first review so far.
 
     A stream-stream join would pair all of a customer's lines with all of their reviews, and its
-    watermark would drop late rows. Instead each batch matches afresh within the customer ranges
-    that it touches, so a late review still displaces a later one.
+    watermark would drop late rows. Instead a batch matches its own lines, and the stored lines of
+    the customers it has reviews of, so a late review still displaces a later one. Only the lines
+    whose outcome changes are written.
     """
     arrivals = union_all(
         [
@@ -41,13 +41,16 @@ def maintain_review_turnaround(
     )
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
-        ranges = KeyRanges(transaction, batch, "customer_id")
         new_lines = batch.where(F.isnull("reviewed_at")).select(*_LINE_COLUMNS)
         new_reviews = batch.where(F.isnotnull("reviewed_at")).select(*_REVIEW_COLUMNS)
 
-        all_lines = new_lines.union(ranges.read(TURNAROUND, new_lines).select(*_LINE_COLUMNS))
-        all_reviews = new_reviews.unionByName(ranges.read(_REVIEWS, new_reviews))
-        ranges.replace(TURNAROUND, measure_turnaround(all_lines, all_reviews))
-        ranges.replace(_REVIEWS, all_reviews)
+        transaction.append({_REVIEWS: new_reviews})
+        reviewed = new_reviews.select("customer_id")
+        before = transaction.read_or_empty(TURNAROUND, new_lines, reviewed)
+        affected = new_lines.union(before.select(*_LINE_COLUMNS))
+        their_reviews = transaction.read(_REVIEWS, matching=batch.select("customer_id"))
+        after = measure_turnaround(affected, their_reviews)
+        changed = after.subtract(before) if TURNAROUND in transaction else after
+        transaction.upsert(TURNAROUND, changed, ROW_SEQ)
 
     return commit_batches(arrivals, store, match, interval)

@@ -1,19 +1,31 @@
 """Running a stream whose batches are commits to a table store."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lading.sources.store import TableStore, Transaction
 
 
-def triggered(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval`` (such as '1 minute'), or until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
+class LostCheckpoint(RuntimeError):
+    """A store holds batches of which its stream's checkpoint knows nothing."""
+
+
+def run_batches(
+    stream: DataFrame,
+    store: TableStore,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query that runs every ``interval`` (such as '1 minute'), or until it has caught up.
+
+    ``handle`` gets every batch at least once. The checkpoint lives in the store's folder.
+    """
+    writer = stream.writeStream.option("checkpointLocation", _checkpoint(store))
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def commit_batches(
@@ -24,14 +36,29 @@ def commit_batches(
 ) -> StreamingQuery:
     """Start a query that gives each batch to ``apply`` in a transaction of its own, exactly once.
 
-    After a stop Spark repeats the last batch; the store knows whether that was committed. The
-    stream's checkpoint lives in the store's folder, as neither is valid without the other.
+    After a stop Spark repeats the last batch; the store knows whether that was committed. Without
+    its checkpoint the stream would number other rows alike, so that is an error.
     """
+    stored = store.snapshot()
+    if stored.stream_id:
+        planned = map(int, filter(str.isdigit, store.files.names(f"{_checkpoint(store)}/offsets")))
+        if max(planned, default=-1) < stored.last_batch or _stream_id(store) != stored.stream_id:
+            raise LostCheckpoint(f"Restore {_checkpoint(store)}, or start again with a new store")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.snapshot().last_batch:
             with store.transaction() as transaction:
                 apply(transaction, batch)
+                transaction.stream_id = transaction.stream_id or _stream_id(store)
                 transaction.last_batch = batch_id
 
-    return triggered(stream, f"{store.folder}/checkpoint", interval).foreachBatch(commit).start()
+    return run_batches(stream, store, commit, interval)
+
+
+def _checkpoint(store: TableStore) -> str:
+    return f"{store.folder}/checkpoint"
+
+
+def _stream_id(store: TableStore) -> str | None:
+    path = f"{_checkpoint(store)}/metadata"
+    return json.loads(store.files.read_text(path))["id"] if store.files.exists(path) else None

@@ -53,6 +53,15 @@ def spill(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def with_true_size(frame: DataFrame) -> DataFrame:
+    """Spill a probably small result that has no scratch folder to go to.
+
+    Joined to a large table, it is then broadcast from the start if it really is small. Adaptive
+    execution would find that out only after it had begun to shuffle the large table.
+    """
+    return spill(frame, f"{shared_folder(frame.sparkSession)}/lading-small-tables")
+
+
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder for :func:`spill`, removed when the block ends."""
     return Files(spark).own_path(f"{shared_folder(spark)}/lading-scratch-")

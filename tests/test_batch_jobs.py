@@ -2,20 +2,21 @@
 
 import pytest
 
-from lading.jobs.build import rebuild_warehouse
+from lading.jobs.build import WITHDRAWN, rebuild_warehouse, withdraw_deliveries
 from lading.jobs.incremental import CURRENT_ITEMS, load_increment, upsert_items
-from lading.jobs.reporting import export_csv, refresh_dashboard
+from lading.jobs.reporting import export_csv, finish_export, refresh_dashboard
 from lading.jobs.review import replay_quarantine, validate_lines
 from lading.plans.cleaning import CLEAN, QUARANTINE, clean_lines, quarantined_lines
 from lading.queries import delivery, loads
 from lading.queries.catalog import sql_of
 from lading.queries.inputs import order_lines, translated_star
 from lading.schema import DIM_GEOGRAPHY, FACT_HEADER, FACT_LINEITEM, PERSONAL_COLUMNS
-from lading.sources.merge import RANGE_BITS
+from lading.settings import Settings
+from lading.sources.files import Files
 from lading.sources.store import TableStore, Transaction
 from lading.sources.tables import read_table
-from tests.comparison import assert_matches_sql
-from tests.made_up import frame, line
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.made_up import frame, line, write_lines
 
 
 @pytest.fixture
@@ -76,17 +77,50 @@ def test_increments_keep_stored_rows_through_stops_and_repeats(spark, store, mon
     assert len(after_second[QUARANTINE]) == 1
 
 
-def test_upserts_come_in_any_order_and_rewrite_only_their_ranges(spark, store):
-    far = 5 << RANGE_BITS
-    upsert_items(store, frame(spark, line(9, order_item_id=1, gross_sales=None), line(far)))
-    before = set(store.snapshot().paths(CURRENT_ITEMS))
+def test_upserts_come_in_any_order_and_write_only_what_changes(spark, store):
+    upsert_items(store, frame(spark, line(9, order_item_id=1, gross_sales=None), line(5)))
     for _ in range(2):
-        upsert_items(store, frame(spark, line(1), line(2)))
+        upsert_items(store, frame(spark, line(1), line(2), line(7, order_item_id=5)))
 
     current = store.read(CURRENT_ITEMS).select("order_item_id", "row_seq", "gross_sales")
-    assert sorted(current.collect()) == [(1, 9, None), (2, 2, 1.0), (far, far, 1.0)]
-    untouched = before & set(store.snapshot().paths(CURRENT_ITEMS))
-    assert [path.rsplit("/", 1)[1] for path in untouched] == ["part=5"]
+    assert sorted(current.collect()) == [(1, 9, None), (2, 2, 1.0), (5, 7, 1.0)]
+    parts = store.snapshot().paths(CURRENT_ITEMS)
+    assert [spark.read.parquet(part).count() for part in parts] == [2, 2, 0]
+
+
+def test_a_declared_place_column_is_filled(spark, store):
+    settings = Settings(tables={FACT_HEADER: ["order_id", "geography_key", "market"]})
+    rebuild_warehouse(store, frame(spark, line(1, market="North")), {}, settings)
+    assert store.read(FACT_HEADER).collect() == [(1, 1, "North")]
+
+
+def test_withdrawing_a_file_lets_later_lines_move_up(spark, tmp_path):
+    faulty = {"source_file": "faulty.csv", "customer_fname": "Early", "customer_segment": None}
+    lines = [line(1, **faulty), line(2, **faulty), line(3, order_item_id=2, **faulty)]
+    folder = write_lines(tmp_path, *lines, line(4, order_item_id=1))
+    assert_same_rows(
+        loads.warehouse_withdraw_deliveries(spark, folder).collect(),
+        [
+            ("dim_customer", 1, "updated", "customer_fname,customer_segment"),
+            (FACT_HEADER, 1, "deleted", None),
+            (FACT_HEADER, 2, "deleted", None),
+            (FACT_HEADER, 4, "inserted", None),
+            (FACT_LINEITEM, 1, "updated", "order_id"),
+            (FACT_LINEITEM, 2, "deleted", None),
+        ],
+    )
+
+
+def test_withdrawals_add_up_and_keep_the_geography(spark, store):
+    lines = frame(spark, *[line(n, source_file=f"{n}.csv", order_city=str(n)) for n in (1, 2, 3)])
+    rebuild_warehouse(store, lines, {})
+    states = [contents(store)]
+    for row_seq in (1, 2, 1):
+        withdraw_deliveries(store, lines, lines.where(f"row_seq = {row_seq}"), {})
+        states.append(contents(store))
+    assert states[3] == states[2] and states[3][DIM_GEOGRAPHY] == states[0][DIM_GEOGRAPHY]
+    assert store.read(FACT_HEADER).select("order_id", "geography_key").collect() == [(3, 3)]
+    assert len(states[3][WITHDRAWN]) == 2
 
 
 def test_validation_stores_each_line_once(store, lines):
@@ -130,6 +164,20 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert [path.name for path in (tmp_path / "current").iterdir()] == ["kept"]
 
 
+def test_an_export_stopped_in_its_swap_is_finished_later(spark, tmp_path, monkeypatch):
+    export_csv(spark, {"old": spark.range(1)}, str(tmp_path))
+    move = Files.move
+
+    def stop_at_last_move(files, source, target):
+        (stop if target.endswith("/current") else move)(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "move", stop_at_last_move)
+        export_csv(spark, {"new": spark.range(1)}, str(tmp_path))
+    finish_export(spark, str(tmp_path))
+    assert [path.name for path in (tmp_path / "current").iterdir()] == ["new"]
+
+
 def test_the_published_star_breaks_no_key(spark, awkward_tables):
     audit = loads.star_publish(spark, awkward_tables).collect()
     assert len(audit) == 13

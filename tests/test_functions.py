@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lading.functions import csv_fields, dates, numbers, text
 from lading.schema import REAL, TEXT, WHOLE
-from lading.settings import DEFAULT_RULES
+from lading.settings import DEFAULT_RULES, DEFAULT_SOURCE
 
 
 @pytest.fixture
@@ -137,4 +137,4 @@ def test_fields_agree_with_the_standard_library(check):
     ],
 )
 def test_read_field(check, kind, cases):
-    check(lambda field: csv_fields.read_field(field, kind), cases)
+    check(lambda field: csv_fields.read_field(field, kind, DEFAULT_SOURCE.missing_values), cases)

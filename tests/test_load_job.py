@@ -1,15 +1,24 @@
 """The drop folder's way into the warehouse, through the jobs and through the command line."""
 
+import json
+import os
+
 import pytest
 
 from lading.cli import main
 from lading.jobs.load import IDLE, PUBLISHED, REFUSED, run_load
-from lading.schema import FACT_HEADER, FACT_LINEITEM, PERSONAL_COLUMNS, TABLE_COLUMNS
+from lading.plans.cleaning import CLEAN, QUARANTINE
+from lading.schema import DIM_GEOGRAPHY, FACT_HEADER, FACT_LINEITEM, PERSONAL_COLUMNS, TABLE_COLUMNS
+from lading.settings import load_settings
 from lading.sources.files import Files
+from lading.sources.landing import Inbox
 from lading.sources.quarantine import QuarantineFolder
 from lading.sources.store import TableStore
+from lading.streaming.ingest import ingest_drop_folder
 from tests.made_up import export_file, line
 
+AWKWARD_NAMES = [".c.csv", "_b.csv", "_d=1%+.csv", "a.csv", "export 2024-01-01T10:00.csv"]
+
 
 class Site:
     """A settings file with the default folders beside it."""
@@ -29,6 +38,22 @@ class Site:
     def store(self, name):
         return TableStore(self.spark, str(self.folder / name))
 
+    def ingest(self, **options):
+        """The counts of the ingested files, without their delivery."""
+        counts = ingest_drop_folder(self.spark, load_settings(self.spark, self.settings), **options)
+        return sorted(map(tuple, counts.drop("delivery").collect()))
+
+    def staged_ids(self, table=CLEAN):
+        return sorted(row.order_id for row in self.store("staging").read(table).collect())
+
+    def release(self, customer_id):
+        reviews = str(self.folder / "reviews")
+        self.spark.sql(
+            f"""SELECT 1L review_id, {customer_id}L customer_id, 'release' verdict,
+            timestamp_ntz'2021-02-01' reviewed_at, 'Ely' found_city"""
+        ).write.parquet(reviews)
+        assert main(["replay", self.settings, reviews]) == 0
+
     def order_ids(self):
         return sorted(row.order_id for row in self.store("warehouse").read(FACT_HEADER).collect())
 
@@ -105,6 +130,103 @@ def test_a_run_stopped_while_archiving_is_finished_not_loaded_again(spark, site,
     assert (site.order_ids(), site.files("archive")) == ([1, 2], ["a.csv", "b.csv"])
 
 
+def test_files_are_loaded_counted_and_archived_under_any_name(spark, site):
+    for number, name in enumerate(AWKWARD_NAMES):
+        site.deliver(name, line(number, order_date="soon" if number == 1 else None))
+    report = run_load(spark, site.settings)
+    assert (report.files, report.unreadable_dates, site.order_ids()) == (5, 1, [0, 1, 2, 3, 4])
+    assert (site.files("landing"), site.files("archive")) == ([], AWKWARD_NAMES)
+    logged = spark.read.json(str(site.folder / "run_log/files/*"))
+    counts = logged.select("source_file", "lines_read", "unreadable_dates")
+    assert sorted(counts.collect()) == [(name, 1, name == "_b.csv") for name in AWKWARD_NAMES]
+
+
+def test_a_wholly_malformed_delivery_is_refused(spark, site):
+    (site.folder / "landing" / "a.csv").write_text("Order Id,Market\n1,North,\n")
+    assert main(["load", site.settings]) == 1
+    assert site.files("landing") == ["a.csv"]
+
+
+def test_ingestion_accounts_for_every_file(site):
+    for number, name in enumerate(AWKWARD_NAMES):
+        site.deliver(name, line(number))
+    site.deliver("header only.csv")
+    site.deliver("mixed.csv", line(7, order_date="soon"), line(8, customer_city="Unknown"))
+    (site.folder / "landing" / "nothing.csv").touch()
+    (site.folder / "landing" / "wrong.csv").write_text("Order Id,Market\n1,North,\n")
+    os.utime(site.folder / "landing" / "a.csv", (10**9, 10**9))
+
+    assert site.ingest(files_per_batch=6) == [
+        *[(name, "loaded", 1, 0, 1, 0, 0) for name in AWKWARD_NAMES],
+        ("header only.csv", "empty", 0, 0, 0, 0, 0),
+        ("mixed.csv", "loaded", 2, 0, 1, 1, 1),
+        ("nothing.csv", "empty", 0, 0, 0, 0, 0),
+        ("wrong.csv", "refused", 1, 1, 0, 0, 0),
+    ]
+    assert site.staged_ids() == [0, 1, 2, 3, 4, 7]
+    assert site.files("archive") == [*AWKWARD_NAMES, "header only.csv", "mixed.csv", "nothing.csv"]
+    assert (site.files("landing"), site.files("refused")) == ([], ["wrong.csv"])
+    assert len(site.files("quarantine/current/file=mixed.csv")) == 1
+    assert site.ingest() == []
+
+
+def test_new_content_under_an_old_name_is_staged_once_whatever_is_lost(site, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    site.deliver("a.csv", line(1), line(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Inbox, "archive", stop)
+        site.ingest()
+    (site.folder / "staging" / "checkpoint").rename(site.folder / "mislaid")
+    for order in (2, 3):
+        site.deliver("a.csv", line(order))
+        site.ingest()
+    assert site.staged_ids() == [1, 1, 2, 3]
+    assert (site.files("landing"), site.files("archive")) == ([], ["a.csv"] * 3)
+
+
+def test_loading_and_staging_give_the_same_geography_keys(site):
+    def keys_after(command):
+        assert main([command, site.settings]) == 0
+        places = site.store("warehouse").read(DIM_GEOGRAPHY)
+        return dict(places.select("geography_key", "order_city").collect())
+
+    lines = line(1, order_city="A", customer_city="Unknown"), line(2, order_city="B")
+    site.deliver("a.csv", *lines)
+    assert keys_after("load") == {1: "A", 2: "B"}
+    site.deliver("a.csv", *lines)
+    site.ingest()
+    assert keys_after("build") == {1: "A", 2: "B"} and site.order_ids() == [2]
+    site.release(1)
+    assert keys_after("build") == {1: "A", 2: "B"} and site.order_ids() == [1, 2]
+    assert site.files("quarantine/current") == []
+
+
+def test_settings_alone_change_the_source_schema(spark, site):
+    source = {
+        "columns": {"dock_door": "string", "gross_sales": None, "amount": "double"},
+        "header_names": {"Sales": "amount"},
+        "missing_values": ["-1", "?"],
+    }
+    tables = {FACT_HEADER: ["Order Id", "Dock Door", "Sales"]}
+    settings = {"source": source, "cleaning": {"quarantine_bad_dates": True}, "tables": tables}
+    (site.folder / "warehouse.json").write_text(json.dumps(settings))
+    text = "Order Id,Customer Id,Dock Door,Sales,Order Date\n1,1,NA,2.5,?\n2,1,?,-1,?\n3,1,,,soon\n"
+
+    (site.folder / "landing" / "a.csv").write_text(text)
+    report = run_load(spark, site.settings)
+    assert (report.rows_quarantined, report.unreadable_dates) == (1, 1)
+    published = site.store("warehouse").read(FACT_HEADER)
+    assert sorted(published.collect()) == [(1, "NA", 2.5), (2, None, None)]
+
+    (site.folder / "landing" / "a.csv").write_text(text)
+    site.ingest()
+    site.release(1)
+    waiting = site.store("staging").read(QUARANTINE).select("order_id", "dock_door", "reason")
+    assert (site.staged_ids(), waiting.collect()) == ([1, 2], [(3, "", "bad_date")])
+
+
 def test_inspection_reports_bad_records_and_moves_nothing(spark, site):
     site.deliver("a.csv", line(1), line(2, days_real="two"))
     assert main(["inspect", site.settings, str(site.folder / "findings")]) == 0
@@ -120,12 +242,7 @@ def test_commands_from_the_drop_folder_to_the_dashboard(spark, site):
     site.deliver("b.csv", line(3, days_real=9), line(1))
     assert main(["ingest", site.settings]) == 0
 
-    reviews = str(site.folder / "reviews")
-    spark.sql(
-        """SELECT 1L review_id, 5L customer_id, timestamp_ntz'2021-02-01' reviewed_at,
-        'release' verdict, 'Ely' found_city"""
-    ).write.parquet(reviews)
-    assert main(["replay", site.settings, reviews]) == 0
+    site.release(5)
     for command in ("build", "export", "dashboard"):
         assert main([command, site.settings]) == 0
 

@@ -7,9 +7,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from lading.operators import joins
 from lading.operators.components import connected_components, group_by_shared_tokens
 from lading.operators.conform import conform
-from lading.operators.dedup import drop_nearby_repeats, first_per_key
+from lading.operators.dedup import first_per_key
 from lading.operators.describe import describe_numbers
 from lading.operators.joins import join_next_event, lookup, with_group_aggregates
 from lading.operators.keys import ForeignKey, KeyViolation, PrimaryKey, bad_key_values, require_keys
@@ -37,11 +38,13 @@ def test_first_row_keeps_its_nulls(spark):
     assert first_per_key(rows, "key", "seq").collect() == [(1, 1, None)]
 
 
-def test_nearby_repeats_of_a_hot_key_go_but_no_key_is_lost(spark):
-    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, null, id) AS key")
-    thinned = drop_nearby_repeats(rows, "key")
-    assert thinned.distinct().count() == rows.distinct().count()
-    assert thinned.where("key IS NULL").count() <= 4
+@pytest.mark.parametrize("limit", [0, 10])
+def test_stored_rows_are_found_by_few_and_by_many_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    stored = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "key int")
+    keys = spark.createDataFrame([(2,), (2,), (4,), (9,), (None,)], "key int")
+    assert_same_rows(joins.rows_with_keys(stored, keys).collect(), [(2,), (2,), (4,), (None,)])
+    assert joins.rows_with_keys(stored, keys.limit(0)).isEmpty()
 
 
 def test_lookup_keeps_the_grain_and_matches_no_null(spark):
@@ -144,8 +147,17 @@ def test_spelling_groups_are_chains_of_single_edits(spark):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("max_task_values", [0, 20, 10**6])
-def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, max_task_values):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_values_exactly_on_the_limit_stay_however_rows_are_partitioned(spark, partitions):
+    # One line at p, 17 at 2p and one at 3p: the outer two are exactly three deviations away.
+    prices = [round(0.37 * group, 2) for group in range(1, 301)]
+    rows = [(price, times * price) for price in prices for times in [1, *[2] * 17, 3]]
+    frame = spark.createDataFrame([*rows, (0.37, 0.74)], "g double, v double")
+    removed = trim_outliers(frame.repartition(partitions), "g", "v").collect()
+    assert_same_rows(removed, [(0.37, 0.37, 1), (0.37, 1.11, 1)])
+
+
+def test_trimming_goes_on_until_nothing_is_removed(spark):
     rng = random.Random(6)
     groups = {
         1: [*(round(rng.gauss(0, 1), 1) for _ in range(200)), 9.0, -80.0, 700.0, 700.0, 6e4],
@@ -165,7 +177,7 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, max_task_value
     rows = [(group, value) for group, values in groups.items() for value in values]
     frame = spark.createDataFrame(rows, "g int, v double")
     assert max(trim_pass for *_, trim_pass in expected) >= 4
-    assert_same_rows(trim_outliers(frame, "g", "v", 3, max_task_values).collect(), expected)
+    assert_same_rows(trim_outliers(frame, "g", "v").collect(), expected)
 
 
 def test_quartiles_are_interpolated(spark):

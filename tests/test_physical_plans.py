@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lading.operators.dedup import first_per_key
 from lading.operators.joins import lookup
+from lading.plans.geography import attach_geography_key, number_places
+from lading.plans.star import item_view
 from lading.queries import cleaning, customers, delivery, landing, profiles, sales, star
+from lading.schema import FOREIGN_KEYS, GEOGRAPHY_COLUMNS, TABLE_COLUMNS
 
 
 def executed_plan(frame):
@@ -53,13 +56,27 @@ def test_no_join_pairs_all_rows(spark, awkward_tables, query):
     assert not re.search("Cartesian|NestedLoop|Python", executed_plan(query(spark, awkward_tables)))
 
 
-def test_landed_files_are_read_once(spark, awkward_tables):
+def test_landed_text_is_never_shuffled(spark, awkward_tables):
     plan = executed_plan(landing.csv_latin1_scan(spark, awkward_tables))
-    assert plan.count("FileScan text") == 1
-    assert "Python" not in plan
+    assert "FileScan text" in plan and not re.search("Shuffle|Python", plan)
 
 
-def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure):
+def test_many_lines_get_their_geography_key_without_a_shuffle(spark):
+    places = [f"string(id % 50) AS {name}" for name in GEOGRAPHY_COLUMNS]
+    lines = spark.range(3_000_000).selectExpr("id AS row_seq", *places)
+    keyed = attach_geography_key(lines, number_places(lines))
+    assert "hashpartitioning" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_constant_columns_take_one_scan_and_one_aggregate(spark, awkward_tables):
+    plan = executed_plan(profiles.constant_columns(spark, awkward_tables))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "Generate" not in plan.split("Exchange")[1]
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Makes small tables behave like those too large to broadcast."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,9 +86,24 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
+
+
+def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, no_broadcasts):
     facts = spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
     )
     dimension = first_per_key(spark.range(60_000).selectExpr("id DIV 2 AS key", "id"), "key", "id")
     by_key = lookup(facts, dimension, ["key"]).groupBy("key").agg(F.max("payload"), F.max("id"))
     assert "skew=true" in executed_plan(by_key)
+
+
+def test_every_join_of_the_item_view_splits_its_hot_key(spark, no_broadcasts):
+    def table(name):
+        references = {column for child, column, _ in FOREIGN_KEYS if child == name}
+        values = dict.fromkeys(references, "if(hash(id) % 3 = 0, 0, id)")
+        columns = [f"{values.get(column, 'id')} AS {column}" for column in TABLE_COLUMNS[name]]
+        return spark.range(60_000, numPartitions=8).selectExpr(*columns)
+
+    items = item_view({name: table(name) for name in TABLE_COLUMNS})
+    plan = executed_plan(items.select(F.bit_xor(F.xxhash64("*"))))
+    assert plan.count("skew=true") == len(FOREIGN_KEYS)

@@ -48,6 +48,9 @@ def test_a_stated_list_replaces_only_its_kind(load, spark):
         ({"tables": {"dim_customer": ["customer_city"]}}, "needs its key"),
         ({"tables": {"dim_customer": ["customer_id", "customer_email"]}}, "can't hold"),
         ({"geography_columns": ["market", "customer_state"]}, "needs all geography columns"),
+        ({"cleaning": {"drop_columns": ["Shipping Mode"]}}, "which drop_columns removes"),
+        ({"source": {"columns": {"gross_sales": None}}}, "can't hold"),
+        ({"source": {"columns": {"dock_door": "varchar"}}}, "a type of"),
     ],
 )
 def test_mistakes_are_refused(load, values, message):

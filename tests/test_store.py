@@ -63,11 +63,14 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert len(store.unused_folders()) == 3
 
 
-def test_parts_by_key_are_never_mixed_with_appended_rows(spark, store):
-    with store.transaction() as transaction:
-        transaction.replace_parts("a", spark.range(4), F.col("id") % 2)
+def test_the_newest_upserted_row_counts_before_and_after_compaction(spark, store):
+    for value, keys in (("old", 3), ("new", 1)):
+        with store.transaction() as transaction:
+            transaction.upsert("a", spark.range(keys).withColumn("value", F.lit(value)), "id")
+    assert sorted(store.read("a", matching=spark.range(2)).collect()) == [(0, "new"), (1, "old")]
     store.compact("a")
-    assert sorted(store.snapshot().read("a", parts={"1"}).collect()) == [(1,), (3,)]
+    assert sorted(store.read("a").collect()) == [(0, "new"), (1, "old"), (2, "old")]
+    assert spark.read.parquet(*store.snapshot().paths("a")).count() == 3
     with pytest.raises(ValueError, match="not both"), store.transaction() as transaction:
         transaction.append({"a": spark.range(1)})
 
@@ -103,4 +106,9 @@ def test_a_rerun_replaces_only_its_own_files_quarantine(spark, tmp_path):
     quarantine.write(second.where("source_file = 'a'"), second, "row_seq")
     waiting = quarantine.read().select("source_file", "row_seq")
     assert sorted(waiting.collect()) == [("a", 8), ("c", 2)]
+    for name, row_seqs in (("a", ["8"]), ("c", ["2"])):
+        plain = spark.read.csv(str(tmp_path / "current" / f"file={name}"), header=True)
+        assert [row.row_seq for row in plain.collect()] == row_seqs
+    assert not (tmp_path / "current" / "file=b").exists()
+    assert len(quarantine.unused_folders()) == 1
     assert not any("made-up" in path.read_text() for path in tmp_path.rglob("*.csv"))

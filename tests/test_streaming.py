@@ -1,28 +1,31 @@
 """Stops, restarts and late arrivals. Final results are also checked against SQL elsewhere."""
 
-import os
+from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from lading.jobs.incremental import upsert_items
 from lading.plans.cleaning import CLEAN
 from lading.queries.shared_sql import PLACE, over_lines
 from lading.queries.streams import stream_geography_keys
 from lading.schema import DIM_GEOGRAPHY, PERSONAL_COLUMNS
-from lading.settings import Folders, Settings
 from lading.sources.store import TableStore, Transaction
-from lading.streaming.dedup import drop_redeliveries
+from lading.streaming.dedup import DISTINCT_LINES, drop_redeliveries
 from lading.streaming.geography import assign_geography_keys
-from lading.streaming.ingest import clean_and_route, ingest_drop_folder
+from lading.streaming.ingest import clean_and_route
 from lading.streaming.orders import (
     DAILY_DELIVERY,
     ORDER_HEADERS,
     maintain_daily_delivery,
     maintain_order_headers,
 )
+from lading.streaming.reviews import TURNAROUND, maintain_review_turnaround
+from lading.streaming.runner import LostCheckpoint
 from tests.comparison import assert_matches_sql
-from tests.made_up import export_file, frame, line
+from tests.made_up import frame, line
 
 
 @pytest.fixture
@@ -43,23 +46,90 @@ def run(spark, tmp_path):
     return deliver_and_run
 
 
-@pytest.mark.parametrize("committed", [False, True])
-def test_a_batch_counts_once_wherever_the_job_stops(store, run, monkeypatch, committed):
-    job, commit = partial(maintain_order_headers, store=store), Transaction.commit
-    run(job, line(5, order_id=1))
+@pytest.fixture(params=["before the commit", "after the commit"])
+def run_and_stop(request, run, monkeypatch):
+    """As ``run``, but the job fails on one side of its batch's commit and is then restarted."""
+    commit = Transaction.commit
 
     def stop(transaction):
-        if committed:
+        if request.param == "after the commit":
             commit(transaction)
         raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Transaction, "commit", stop)
-        run(job, line(2, order_id=1))
-    run(job)
+    def stop_and_restart(job, *lines):
+        with monkeypatch.context() as patch:
+            patch.setattr(Transaction, "commit", stop)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run(job, *lines)
+        run(job)
+
+    return stop_and_restart
+
+
+@pytest.fixture
+def turnaround(spark, store, tmp_path):
+    """Adds reviews, each of a customer at a moment, to their feed, and returns the matching job."""
+    feed = tmp_path / "reviews"
+
+    def job_after(*reviews):
+        rows = [(moment.day, customer, moment, "hold") for customer, moment in reviews]
+        schema = "review_id long, customer_id long, reviewed_at timestamp_ntz, verdict string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(feed), mode="append")
+        stream = spark.readStream.schema(schema).parquet(str(feed))
+        return partial(maintain_review_turnaround, reviews=stream, store=store)
+
+    return job_after
+
+
+def test_a_batch_counts_once_wherever_the_job_stops(store, run, run_and_stop):
+    job = partial(maintain_order_headers, store=store)
+    run(job, line(5, order_id=1))
+    run_and_stop(job, line(2, order_id=1))
     assert store.read(ORDER_HEADERS).select("first_row_seq", "line_count").collect() == [(2, 2)]
 
 
+def test_a_late_review_displaces_a_later_one_across_a_stop(store, run, run_and_stop, turnaround):
+    def waits():
+        return sorted(store.read(TURNAROUND).select("row_seq", "review_id", "wait_hours").collect())
+
+    run(turnaround((1, datetime(2021, 1, 10, 4))), line(1, customer_city="Unknown"))
+    assert waits() == [(1, 10, 48)]
+    run_and_stop(turnaround((1, datetime(2021, 1, 9, 4))), line(2, customer_city="Unknown"))
+    assert waits() == [(1, 9, 24), (2, 9, 24)]
+
+
+def test_a_lost_checkpoint_is_an_error(store, run, tmp_path):
+    job = partial(maintain_order_headers, store=store)
+    run(job, line(1))
+    (tmp_path / "store" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(LostCheckpoint):
+        run(job, line(2))
+
+
+@pytest.mark.parametrize("table", ["items", "headers", "daily", "turnaround"])
+def test_merging_ten_keys_into_many_writes_few_rows(spark, store, tmp_path, turnaround, table):
+    def merge(count, first_row_seq):
+        ids = dict.fromkeys(("order_id", "order_item_id", "customer_id"), F.col("id"))
+        city = "Unknown" if table == "turnaround" else "Ely"
+        copies = spark.range(count).crossJoin(frame(spark, line(0, customer_city=city)))
+        lines = copies.withColumns({**ids, "row_seq": F.col("id") + first_row_seq})
+        if table == "items":
+            return upsert_items(store, lines)
+        lines.write.parquet(str(tmp_path / "feed"), mode="append")
+        jobs = {
+            "headers": partial(maintain_order_headers, store=store),
+            "daily": partial(maintain_daily_delivery, store=store),
+            "turnaround": turnaround((count // 2, datetime(2021, 1, 9))),
+        }
+        stream = spark.readStream.schema(lines.schema).parquet(str(tmp_path / "feed"))
+        return jobs[table](stream).awaitTermination()
+
+    merge(100_000, 0)
+    merge(10, 100_000)
+    written = list((tmp_path / "store" / "data").glob("00000002-*/*"))
+    assert 10 <= sum(spark.read.parquet(str(path)).count() for path in written) <= 12
+
+
 def test_an_earlier_line_moves_its_order_to_another_day(store, run):
     job = partial(maintain_daily_delivery, store=store)
 
@@ -91,13 +161,19 @@ def test_streamed_geography_has_every_place_under_dense_keys(spark, request, tab
     assert_matches_sql(places.drop("geography_key"), counted, folder)
 
 
-def test_copies_are_remembered_across_restarts(spark, run, tmp_path):
-    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
-    job = partial(drop_redeliveries, table=table, checkpoint=checkpoint, expected_lines=3)
+def test_copies_are_remembered_across_restarts_without_python(store, run, monkeypatch):
+    job, append = partial(drop_redeliveries, store=store), Transaction.append
+
+    def append_if_native(transaction, tables):
+        plan = tables[DISTINCT_LINES]._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Python" not in plan and "Arrow" not in plan
+        append(transaction, tables)
+
+    monkeypatch.setattr(Transaction, "append", append_if_native)
     same = {"order_id": 1, "order_item_id": 1, "latitude": 0.0}
     run(job, line(1, **same))
     run(job, {**line(2, **same), "latitude": -0.0}, line(3, **same, customer_email="changed"))
-    emitted = spark.read.parquet(table)
+    emitted = store.read(DISTINCT_LINES)
     assert sorted(row.row_seq for row in emitted.collect()) == [1, 3]
     assert not set(PERSONAL_COLUMNS) & set(emitted.columns)
 
@@ -115,23 +191,3 @@ def test_a_job_with_an_interval_keeps_running(spark, store, tmp_path):
     finally:
         query.stop()
     assert not set(PERSONAL_COLUMNS) & set(store.read(CLEAN).columns)
-
-
-def test_each_landed_file_is_ingested_once(spark, tmp_path):
-    landing, archive, staging = (tmp_path / name for name in ("landing", "archive", "staging"))
-    settings = Settings(Folders(str(landing), str(archive), str(staging)))
-    landing.mkdir()
-
-    def ingest():
-        ingest_drop_folder(spark, settings, files_per_batch=1)
-        return sorted(row.order_id for row in TableStore(spark, str(staging)).read(CLEAN).collect())
-
-    (landing / "a.csv").write_bytes(export_file([line(1), line(1)]))
-    assert ingest() == ingest() == [1, 1]
-
-    (landing / "a.csv").write_bytes(export_file([line(1)]))
-    (landing / "dated long ago.csv").write_bytes(export_file([line(2)]))
-    os.utime(landing / "dated long ago.csv", (10**9, 10**9))
-    assert ingest() == [1, 1, 2]
-    assert sorted(path.name for path in archive.iterdir()) == ["a.csv", "dated long ago.csv"]
-    assert [path.name for path in landing.iterdir()] == ["a.csv"]
