@@ -1,5 +1,6 @@
 """Encoding and decoding columns of text with a streaming byte-level BPE."""
 
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lading.llm.bpe_stream import StreamDecoder, StreamEncoder
 from lading.llm.bpe_vocabulary import Ranges, Vocabulary, character_classes
 from lading.llm.tokens import ID_BYTES, unpack_ids
+from lading.llm.words import small_batches
 
 CHUNK = 8192
 
@@ -29,27 +31,44 @@ class ByteLevelBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The text's ids, packed as little-endian unsigned 32-bit integers."""
-        shared = self._shared
 
         @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(*shared.value)
-            return pa.array((_encode(encoder, text.as_py() or "") for text in texts), pa.binary())
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self._encode_all, _in_small_parts(batches))
 
-        # Otherwise Spark encodes a second time where ids are both kept and decoded.
-        return encode.asNondeterministic()(text)
+        return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of packed ids, special tokens included."""
-        shared = self._shared
 
         @F.arrow_udf("string")
-        def decode(rows: pa.Array) -> pa.Array:
-            decoder = StreamDecoder(_vocabulary(shared.value[0]))
-            return pa.array((_decode(decoder, ids.as_py() or b"") for ids in rows), pa.string())
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self._decode_all, _in_small_parts(batches))
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and their ``decoded`` text, made by one Python worker."""
+
+        @F.arrow_udf("ids binary, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(self._encode_all, _in_small_parts(batches)):
+                yield pa.StructArray.from_arrays([ids, self._decode_all(ids)], ["ids", "decoded"])
+
+        return round_trip(text)
+
+    def _encode_all(self, texts: pa.Array) -> pa.Array:
+        encoder = _encoder(*self._shared.value)
+        return pa.array([_encode(encoder, text or "") for text in texts.to_pylist()], pa.binary())
+
+    def _decode_all(self, rows: pa.Array) -> pa.Array:
+        decoder = StreamDecoder(_vocabulary(self._shared.value[0]))
+        return pa.array([_decode(decoder, ids or b"") for ids in rows.to_pylist()], pa.string())
+
+
+def _in_small_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch[part] for batch in batches for part in small_batches(batch))
+
 
 def _encode(encoder: StreamEncoder, text: str) -> bytes:
     encoder.reset()

@@ -32,6 +32,8 @@ BLOCK_SETS = 128
 # What bounds a task's memory: the shingles in a block, with each set counted as at least 256.
 _BLOCK_SHINGLES, _LEAST_LOAD = 2**18, 256
 
+_SCREEN_MARGIN = 0.16
+
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -111,23 +113,26 @@ def _screen(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``digest_high`` of every set that may be similar to a different set.
 
     To rule a set out it is enough to find more unshared shingles than its slack. They are sought
-    in a part of the hash range twice that large, so the rest of the shingles needn't be shuffled.
+    in a part of the hash range somewhat larger than that, so the other shingles needn't be
+    shuffled. A set that this doesn't rule out simply goes on to the full comparison.
     """
-    sets = shingle_sets(texts, words, share=2 * (100 - percent) / 100).where(F.col("size") > 0)
-    # A set's own digest counts as one unshared shingle, so that every set is heard of.
+    share = 1 - percent / 100 + _SCREEN_MARGIN
+    sets = shingle_sets(texts, words, share).where(F.col("size") > 0)
+    # A set's own digest counts as one more unshared shingle, which carries the set's slack.
     witnesses = sets.select(
         F.explode(F.array_append("shingles", F.col("digest_high"))).alias("shingle"),
         F.col("digest_high").alias("holder"),
-        _slack(percent).alias("slack"),
+        "size",
     )
+    slack = F.when(F.col("shingle") == F.col("holder"), _slack(percent)).otherwise(0)
     holders = witnesses.groupBy("shingle").agg(
         F.min("holder").alias("digest_high"),
         F.max("holder").alias("last"),
-        F.max("slack").alias("slack"),
+        F.max(slack).alias("slack"),
     )
     unshared = holders.where(F.col("digest_high") == F.col("last"))
-    counted = unshared.groupBy("digest_high", "slack").count()
-    return counted.where(F.col("count") - 1 <= F.col("slack")).select("digest_high")
+    spare = unshared.groupBy("digest_high").agg((F.sum(F.col("slack") - 1) + 1).alias("spare"))
+    return spare.where(F.col("spare") >= 0).select("digest_high")
 
 
 def _distinct_sets(members: DataFrame, hopefuls: DataFrame) -> DataFrame:
@@ -212,8 +217,12 @@ def _count_blocks(members: DataFrame, block_sets: int) -> DataFrame:
 
 
 def _search(routed: DataFrame, percent: int) -> DataFrame:
-    tile = ["group", "stored_block", "probing_block"]
-    tiles = routed.repartition(shuffle_tasks(routed), *tile).groupBy(*tile)
+    # Dealt out in turn rather than by hash, a group's tiles don't pile up in a few tasks.
+    tasks = shuffle_tasks(routed)
+    number = F.expr("probing_block * (probing_block + 1) div 2 + stored_block")
+    task = F.pmod(F.hash("group") + number, tasks).cast("int")
+    dealt = routed.withColumn("task", task).repartitionById(tasks, "task")
+    tiles = dealt.groupBy("task", "group", "stored_block", "probing_block")
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_tile(rows, percent)

@@ -97,11 +97,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     bpe = ByteLevelBpe(spark, tokenizer_file("byte_bpe_50k.json"))
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text").alias("both")).select(
         "doc_id",
-        count_ids("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        count_ids("both.ids").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 
