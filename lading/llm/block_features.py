@@ -2,9 +2,9 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
-from typing import NamedTuple
 
 from lading.llm.html_blocks import Block, Element
 
@@ -42,71 +42,133 @@ _SENTENCE_ENDS = tuple(".!?…。\"”")
 _PROSE_CHARS = 40
 
 
-class _Context(NamedTuple):
-    """What an element inherits from its ancestors."""
+@dataclass(slots=True, eq=False)
+class _Place:
+    """An element with what it holds and what it inherits from its ancestors.
 
-    container: Element
-    tags: frozenset[str]
-    roles: frozenset[str]
-    nearest_role: str
+    A *story* is a smallest element that holds both a title and prose.
+    """
+
+    tag: str
+    role: str | None
+    parent: "_Place | None"
+
+    blocks: int = 0
+    prose: int = 0
+    free_prose: int = 0  # The part of the prose that isn't in furniture.
+    holds_title: bool = False
+    holds_titled_content: bool = False
+    holds_story: bool = False
+    is_story: bool = False
+
+    container: "_Place | None" = None
+    story: "_Place | None" = None
+    tags: frozenset[str] = frozenset()
+    roles: frozenset[str] = frozenset()
+    nearest_role: str = "none"
 
 
 def describe_blocks(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
     """The names of each block's features, and the kind of edge from the block before it."""
-    known: dict[Element, _Context] = {}
-    contexts = [_context(block.element, known) for block in blocks]
-    prose = Counter()
-    for block, context in zip(blocks, contexts):
-        if "furniture" not in context.roles:
-            prose[context.container] += max(len(block.text) - block.link_chars - _PROSE_CHARS, 0)
+    places = _places(blocks)
+    free = [(b, p) for b, p in zip(blocks, places) if "furniture" not in p.roles]
+    prose, prose_by_tag = Counter(), Counter()
+    for block, place in free:
+        prose[place.container] += _prose(block)
+        prose_by_tag[place.tag] += _prose(block)
     total, most = prose.total() + 1, max(prose.values(), default=0)
-    titles = {c.container for b, c in zip(blocks, contexts) if b.element.tag == "h1"}
-    marked = any(context.nearest_role == "content" for context in contexts)
-    in_article = any("article" in c.tags and "furniture" not in c.roles for c in contexts)
+    titles = {place.container for place in places if place.tag == "h1"}
+    marked = any(place.nearest_role == "content" for place in places)
+    in_article = any("article" in place.tags for _, place in free)
+    has_story = any(place.story and 2 * place.story.free_prose >= total for _, place in free)
 
     described, title_seen = [], False
-    for block, (container, tags, roles, nearest) in zip(blocks, contexts):
-        text, tag, links = block.text, block.element.tag, block.link_chars
+    for block, place in zip(blocks, places):
+        text, tag, container, story = block.text, place.tag, place.container, place.story
         title_seen = title_seen or tag == "h1"
-        link_share = min(-(-3 * links // len(text)), 3)
-        is_clear = nearest == "content" and "furniture" not in roles
+        link_share = min(-(-3 * block.link_chars // len(text)), 3)
+        is_furniture = "furniture" in place.roles
+        is_clear = place.nearest_role == "content" and not is_furniture
+        story_share = 3 * story.free_prose // total if story and not is_furniture else None
+        is_usual = tag in _TEXT_TAGS or 2 * prose_by_tag[tag] >= total
         described.append(
             [
                 "bias",
-                *_inherited(tags, roles),
+                *_inherited(place.tags, place.roles),
                 f"tag={tag}",
                 f"tag={tag},clear={is_clear}",
-                f"nearest={nearest},marked={marked},furniture={'furniture' in roles}",
-                f"article={'article' in tags},exists={in_article}",
+                f"usual={is_usual},in_body={container.tag == 'body'}",
+                f"nearest={place.nearest_role},marked={marked},furniture={is_furniture}",
+                f"article={'article' in place.tags},exists={in_article}",
                 f"length={min(len(text).bit_length(), 10)},clear={is_clear}",
                 f"links={link_share},clear={is_clear}",
                 f"sentence={text.endswith(_SENTENCE_ENDS)},clear={is_clear}",
-                f"copyright={'©' in text},clear={is_clear}",
+                f"copyright={text.startswith('©')},clear={is_clear}",
                 f"prose={4 * prose[container] // total},most={0 < prose[container] == most}",
                 f"titled={container in titles},after_title={title_seen},exists={bool(titles)}",
+                f"story={story_share},directly={story is container},exists={has_story}",
             ]
         )
-    edges = [_edge_kind(a.container, b.container) for a, b in pairwise(contexts[:1] + contexts)]
+    edges = [_edge_kind(a.container, b.container) for a, b in pairwise(places[:1] + places)]
     return described, edges
 
 
-def _context(element: Element, known: dict[Element, _Context]) -> _Context:
-    unknown, at = [], element
-    while at is not None and at not in known:
-        unknown.append(at)
-        at = at.parent
-    for at in reversed(unknown):
-        above = known.get(at.parent) or _Context(at, frozenset(), frozenset(), "none")
-        role = _role(at)
-        # A table cell with blocks in it divides the page, as a div would.
-        around = at.parent if at.parent and at.parent.tag == "td" else above.container
-        known[at] = _Context(
-            around if at.tag in _TEXT_TAGS else at,
-            above.tags | {at.tag} if at.tag in _ROLE_OF_TAG or at.tag in _TEXT_TAGS else above.tags,
-            above.roles | {role} if role else above.roles,
-            role or above.nearest_role,
-        )
-    return known[element]
+def _prose(block: Block) -> int:
+    is_title = block.element.tag == "h1"
+    return 0 if is_title else max(len(block.text) - block.link_chars - _PROSE_CHARS, 0)
+
+
+def _places(blocks: list[Block]) -> list[_Place]:
+    """Each block's place, from one pass up the tree and one down."""
+    known: dict[Element, _Place] = {}  # Parents come before their children.
+    for block in blocks:
+        unknown, at = [], block.element
+        while at is not None and at not in known:
+            unknown.append(at)
+            at = at.parent
+        for at in reversed(unknown):
+            known[at] = _Place(at.tag, _role(at), known.get(at.parent))
+        place = known[block.element]
+        place.blocks += 1
+        place.prose = place.free_prose = place.prose + _prose(block)
+        place.holds_title = place.tag == "h1" and not block.link_chars
+    page_prose = sum(place.prose for place in known.values())
+    for place in reversed(known.values()):
+        _hand_up(place, page_prose)
+    for place in known.values():
+        _hand_down(place)
+    return [known[block.element] for block in blocks]
+
+
+def _hand_up(place: _Place, page_prose: int) -> None:
+    # Whatever its name, what holds a titled content and most of the prose only wraps the page.
+    if place.role == "furniture" and place.holds_titled_content and 2 * place.prose > page_prose:
+        place.role = None
+    place.is_story = place.holds_title and place.free_prose > 0 and not place.holds_story
+    if above := place.parent:
+        above.blocks += place.blocks
+        above.prose += place.prose
+        if place.role != "furniture":
+            is_titled_content = place.role == "content" and place.holds_title
+            above.free_prose += place.free_prose
+            above.holds_title |= place.holds_title
+            above.holds_titled_content |= place.holds_titled_content or is_titled_content
+            above.holds_story |= place.holds_story or place.is_story
+
+
+def _hand_down(place: _Place) -> None:
+    above = place.parent or _Place("", None, None, container=place)
+    # A nameless element around a single block divides the page no more than a paragraph does.
+    is_lone = place.blocks == 1 and not place.role and above.tag != "body"
+    is_text = place.tag in _TEXT_TAGS or is_lone
+    # A table cell with several blocks in it does, as a div would.
+    is_cell = place.tag == "td" and place.blocks > 1
+    place.container = above.container if is_text and not is_cell else place
+    place.story = place if place.is_story else above.story
+    is_telling = place.tag in _ROLE_OF_TAG or place.tag in _TEXT_TAGS
+    place.tags = above.tags | {place.tag} if is_telling else above.tags
+    place.roles = above.roles | {place.role} if place.role else above.roles
+    place.nearest_role = place.role or above.nearest_role
 
 
 def _role(element: Element) -> str | None:
@@ -126,7 +188,7 @@ def _inherited(tags: frozenset[str], roles: frozenset[str]) -> list[str]:
     return [*(f"in={tag}" for tag in sorted(tags)), f"roles={'+'.join(sorted(roles))}"]
 
 
-def _edge_kind(before: Element, after: Element) -> int:
+def _edge_kind(before: _Place, after: _Place) -> int:
     if before is after:
         return 0
     return 1 if before.parent is after or after.parent is before else 2

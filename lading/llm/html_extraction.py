@@ -1,5 +1,6 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from lading.llm.block_features import EDGE_KINDS, describe_blocks
 from lading.llm.chain_crf import Chain, ChainCrf
 from lading.llm.html_blocks import Element, leaf_blocks
 from lading.llm.page_layouts import LABEL_ATTRIBUTE, lay_out
+from lading.workspace import checkpoint
 
 SOURCE_PAGES = 200
 TRAINING_CHAINS = 1_200
@@ -60,21 +62,24 @@ class MainTextModel:
 
 
 def training_pages(
-    pages: DataFrame, html: str = "html", source_pages: int = SOURCE_PAGES, layouts: int = 6
+    pages: DataFrame,
+    html: str = "html",
+    source_pages: int = SOURCE_PAGES,
+    count: int = TRAINING_CHAINS,
 ) -> DataFrame:
-    """Labelled ``html`` made by setting the prose of ``source_pages`` pages in ``layouts`` each.
+    """About ``count`` rows of labelled ``html``, made from the prose of ``source_pages`` pages.
 
     Only the sources' text is used, never their markup. Add hand-labelled pages where there are any.
     """
+    rows = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("seed")).dropna()
+    seeds = checkpoint(rows.select("seed").distinct().orderBy("seed").limit(source_pages))
+    layouts = math.ceil(count / max(seeds.count(), 1))
 
     def lay_out_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             if prose := [block.text for block in leaf_blocks(row["html"]) if not block.link_chars]:
-                made = [lay_out(prose, f"{row['seed']} {number}") for number in range(layouts)]
-                yield pa.record_batch({"html": made})
+                yield pa.record_batch({"html": lay_out(prose, row["seed"], layouts)})
 
-    rows = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("seed")).dropna()
-    seeds = rows.select("seed").distinct().orderBy("seed").limit(source_pages)
     sources = rows.join(F.broadcast(seeds), "seed").dropDuplicates(["seed"])
     return sources.mapInArrow(lay_out_all, "html string")
 

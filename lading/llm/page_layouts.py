@@ -6,6 +6,7 @@ model learns to use markup where it helps and text and position where it doesn't
 
 from collections.abc import Callable, Sequence
 from html import escape
+from itertools import batched
 from random import Random
 
 LABEL_ATTRIBUTE = "data-label"
@@ -23,11 +24,24 @@ _PARTS = {
     "comments": ("section", "comments discussion replies"),
     "share": ("div", "share social tags"),
 }
+_PARAGRAPH_FORMS = ("<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
+_TITLE_FORMS = (
+    "<h1>{}</h1>",
+    "<header><h1>{}</h1></header>",
+    "<div><h1>{}</h1></div>",
+    "<h2>{}</h2>",
+    "",
+)
 
+# Longer texts are set as several paragraphs, which bounds the size of a page.
+_PARAGRAPH_CHARS = 2000
 
-def lay_out(paragraphs: Sequence[str], seed: int | str) -> str:
-    """A page with an article made of ``paragraphs``, labelled by ``LABEL_ATTRIBUTE``."""
-    return _Layout(paragraphs, Random(seed)).page()
+
+def lay_out(texts: Sequence[str], seed: int, count: int) -> list[str]:
+    """``count`` pages with articles made of ``texts``, labelled by ``LABEL_ATTRIBUTE``."""
+    cuts = ((text, at) for text in texts for at in range(0, len(text), _PARAGRAPH_CHARS))
+    paragraphs, random = [text[at : at + _PARAGRAPH_CHARS] for text, at in cuts], Random(seed)
+    return [_Layout(paragraphs, random).page() for _ in range(count)]
 
 
 class _Layout:
@@ -35,6 +49,7 @@ class _Layout:
         self._paragraphs, self._random = paragraphs, random
         self._style = random.choice(["landmarks", "landmarks", "names", "mixed", "bare"])
         self._in_cells = self._chance(0.25)
+        self._paragraph_form = random.choices(_PARAGRAPH_FORMS, [12, 2, 1, 1])[0]
 
     def page(self) -> str:
         inner = self._some(self._menu, self._advert, share=0.2) + self._article()
@@ -48,12 +63,19 @@ class _Layout:
         return f"<html><body>{before}{inner}{after}{end}</body></html>"
 
     def _article(self) -> str:
-        title = f"<h1>{self._words(1, 12)}</h1>"
-        title = self._random.choices([title, f"<header>{title}</header>", ""], [8, 1, 1])[0]
         count = self._random.choice([1, 1, 2, 3, 5, 8, 14])
-        body = "".join(self._article_block() for _ in range(count))
-        wrapper = self._random.choices(["{}", "<div>{}</div>", "<section>{}</section>"], [6, 1, 1])
-        return self._part("article", title + wrapper[0].format(body), "main")
+        if self._chance(0.05):
+            return self._loose_article(count)
+        title = self._random.choices(_TITLE_FORMS, [12, 2, 2, 2, 2])[0].format(self._words(1, 12))
+        parts = batched((self._article_block() for _ in range(count)), self._random.choice([2, 14]))
+        wrapper = self._random.choices(["{}", "<div>{}</div>", "<section>{}</section>"], [4, 1, 1])
+        content = title + "".join(wrapper[0].format("".join(part)) for part in parts)
+        return self._part("article", content, "main")
+
+    def _loose_article(self, paragraphs: int) -> str:
+        """An article with no element of its own."""
+        blocks = [("h1", self._words(1, 12)), *[("p", self._prose()) for _ in range(paragraphs)]]
+        return "".join(f'<{tag} {LABEL_ATTRIBUTE}="main">{text}</{tag}>' for tag, text in blocks)
 
     def _article_block(self) -> str:
         if self._chance(0.7):
@@ -78,10 +100,12 @@ class _Layout:
         return self._random.choice([self._advert, self._share, self._sidebar, self._comments])()
 
     def _paragraph(self) -> str:
-        return f"<p>{self._prose()} {self._link() if self._chance(0.15) else ''}</p>"
+        link = self._link() if self._chance(0.15) else ""
+        return self._paragraph_form.format(f"{self._prose()} {link}")
 
     def _header(self) -> str:
-        name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self._link())
+        form = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+        name = form.format(self._link() if self._chance(0.6) else self._words(1, 3))
         return self._part("header", name + self._some(self._remark, self._menu))
 
     def _menu(self) -> str:
@@ -91,7 +115,12 @@ class _Layout:
         return self._part("share", self._links())
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", self._title() + self._some(self._remark) + self._links(10))
+        items = self._several(self._teaser, 1, 4) if self._chance(0.3) else self._links(10)
+        return self._part("sidebar", self._title() + self._some(self._remark) + items)
+
+    def _teaser(self) -> str:
+        tag = "div" if self._style == "bare" else self._random.choice(["div", "article"])
+        return f"<{tag}><h3>{self._link(8)}</h3><p>{self._sentence()}</p></{tag}>"
 
     def _footer(self) -> str:
         rights = self._random.choice(["&copy; {}", "<p>&copy; {}</p>", "{}", "<p>{}</p>"])

@@ -30,6 +30,11 @@ LAYOUTS = [
     f"<div class=x1>{LINKS}</div><div class=x2>{BODY}</div><div class=x3>{LINKS}</div>"
     f"<form><p>Get our letter every week.</p><input></form><div class=x4>&copy; Gazette</div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Gazette</table>",
+    f"<form><div class=menu>{LINKS}</div><div class=content>{BODY}</div></form>",
+    f"<div class=sidebar-right><main>{BODY}</main><aside>{LINKS}</aside></div>",
+    f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>&copy; Gazette</div>",
+    f"<nav>{LINKS}</nav><article><header><h1>Harbour reopens</h1></header><section><p>{FIRST}"
+    f"</section><section><h2>Costs</h2><p>{SECOND}</section></article>",
 ]
 
 
@@ -55,7 +60,7 @@ def test_leaf_blocks(html, texts):
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
-def test_the_article_is_found_in_layouts_never_trained_on(model, html):
+def test_the_article_is_found_in_hand_written_layouts(model, html):
     assert model.extract(html) == ARTICLE
 
 
@@ -68,6 +73,13 @@ def test_the_query_finds_every_article_of_the_sample(spark, large_tables):
     assert sorted(map(tuple, queries.page_main_texts(spark, large_tables).collect())) == expected
 
 
+def test_a_single_long_page_is_enough_to_learn_from(spark):
+    text = " ".join([FIRST, SECOND] * 10_000)
+    html = f"<nav>{LINKS}</nav><article><p>{text}</article><footer>{REPLY}</footer>"
+    labelled = training_pages(spark.createDataFrame([(html,)], "html string"))
+    assert MainTextModel.fit(labelled).extract(html) == text
+
+
 def test_odd_pages(spark, model):
     long = "<article>" + f"<p>{FIRST}" * 20_000
     broken = ["<div><b>" * 30_000 + "</i>" * 30_000, '<a x="' * 50_000, "<" * 100_000 + "<nav>"]
