@@ -3,35 +3,25 @@
 1. *Screen.* A set with more shingles of its own than the threshold forgives links to no other.
 2. *Order.* The remaining distinct sets are sorted by one global order, rarest shingle first.
    Sets that differ only in shingles of their own are *twins* and go on as one node.
-3. *Route.* Similar sets share one of their first few shingles. Each such shingle names a group,
-   and a large group is cut into blocks, so that a task sees at most two blocks at a time.
-4. *Search.* One block is stored in a prefix tree, which the other walks down. A task returns
-   link counts and a spanning forest, never the pairs.
+3. *Search.* Nodes that share one of their first few shingles meet in prefix trees of bounded size
+   (see :mod:`lading.llm.tile_search` and :mod:`lading.llm.set_trie`).
+4. *Connect.* The links are closed into components, which are handed back to sets and rows.
 
 Shingles are compared by their hashes, of which at least 57 bits count.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lading.functions.columns import holds
 from lading.llm.key_filter import KeyFilter
-from lading.llm.set_trie import SetTrie
 from lading.llm.shingles import shingle_sets
+from lading.llm.tile_search import BLOCK_SETS, TileSearch
 from lading.operators.components import connected_components
-from lading.operators.frames import shuffle_tasks, union_all
+from lading.operators.frames import union_all
 from lading.operators.joins import lookup, with_group_aggregates
 from lading.workspace import checkpoint, scratch_folder, spill
 
-BLOCK_SETS = 128
-
-# What bounds a task's memory: the shingles in a block, with each set counted as at least 256.
-_BLOCK_SHINGLES, _LEAST_LOAD = 2**18, 256
-
 _SCREEN_MARGIN = 0.16
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -56,17 +46,23 @@ def link_similar(
     gives no rows. ``block_sets`` sizes the tasks and doesn't change the result.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return _link(rows, words, percent, block_sets).select(
+    return _link(rows, words, percent, block_sets, count_links=True).select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
 
 def drop_near_copies(
-    docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    key: str = "doc_id",
+    text: str = "text",
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """One whole row, that with the smallest key, of each component of :func:`link_similar`.
 
-    Rows without links, and so all rows without words, pass straight through.
+    Rows without links, and so all rows without words, pass straight through. Links aren't
+    counted here, so the members of a very large family needn't all be compared with one another.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -74,7 +70,8 @@ def drop_near_copies(
         F.col(text).alias("text"),
         F.struct(key, F.xxhash64(text)).alias("identity"),
     )
-    linked = _link(rows.drop("row"), words, percent, BLOCK_SETS).where(F.col("n_links") > 0)
+    outcomes = _link(rows.drop("row"), words, percent, block_sets, count_links=False)
+    linked = outcomes.where(F.col("n_links") > 0)
     marked = KeyFilter(linked.select("identity")).mark(rows, "passes")
     is_suspect = holds(F.col("passes") & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     components = linked.select("identity", "component").distinct()
@@ -86,8 +83,13 @@ def drop_near_copies(
     return marked.where(~is_suspect).select("row.*").union(winners.select("row.*"))
 
 
-def _link(rows: DataFrame, words: int, percent: int, block_sets: int) -> DataFrame:
-    """``rows`` without ``text``, plus ``size``, ``n_links``, ``component`` and ``component_id``."""
+def _link(
+    rows: DataFrame, words: int, percent: int, block_sets: int, count_links: bool
+) -> DataFrame:
+    """``rows`` without ``text``, plus ``size``, ``n_links``, ``component`` and ``component_id``.
+
+    Without ``count_links``, ``n_links`` only tells by being positive that a row has links.
+    """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent between 1 and 100")
     with scratch_folder(rows.sparkSession) as folder:
@@ -99,7 +101,8 @@ def _link(rows: DataFrame, words: int, percent: int, block_sets: int) -> DataFra
         sets = spill(_distinct_sets(members, hopefuls), folder)
         ordered = spill(_order_globally(sets, percent), folder)
         nodes = spill(_merge_twins(ordered), folder)
-        found = spill(_search(_route(nodes, folder, block_sets), percent), folder)
+        search = TileSearch(nodes, percent, block_sets, folder)
+        found = search.all_links() if count_links else search.spanning_links()
         outcomes = _outcome_of_sets(sets, ordered, _outcome_of_nodes(nodes, found), percent)
         return checkpoint(_outcome_of_rows(members.drop("shingles"), outcomes))
 
@@ -175,86 +178,6 @@ def _merge_twins(ordered: DataFrame) -> DataFrame:
     )
 
 
-def _route(nodes: DataFrame, folder: str, block_sets: int) -> DataFrame:
-    """A copy of each node for every tile (a group and two of its blocks) that it takes part in.
-
-    A token's group is named after its holder with the longest prefix. The tokens of near copies
-    thus fall into a few groups, and a node is sent once per group rather than once per token.
-    """
-    name = F.shiftleft("prefix", 36).bitwiseOR(F.shiftrightunsigned(F.xxhash64("node"), 28))
-    prefixes = nodes.select(
-        F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token"),
-        "node",
-        "size",
-        name.alias("name"),
-    )
-    holders = prefixes.groupBy("token").agg(F.max("name").alias("group"), F.count("*").alias("n"))
-    grouped = lookup(prefixes, holders.where(F.col("n") > 1), ["token"]).dropna(subset="group")
-    openers = F.collect_list("token").alias("openers")
-    members = spill(grouped.groupBy("group", "node", "size").agg(openers), folder)
-
-    blocks = _count_blocks(members, block_sets)
-    placed = lookup(members.drop("size"), blocks, ["group"]).join(nodes, "node")
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.select(
-        "group",
-        F.least(own, other).alias("stored_block"),
-        F.greatest(own, other).alias("probing_block"),
-        (own <= other).alias("is_stored"),
-        (own >= other).alias("is_probe"),
-        *["node", "size", "rows", "tokens", "openers"],
-    )
-
-
-def _count_blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    """Cut groups into ``block_sets`` until all tasks have a tile, then only as memory demands."""
-    for_all_tasks = F.lit(math.isqrt(2 * shuffle_tasks(members)) + 1)
-    for_speed = F.least(F.ceil(F.count("*") / block_sets), for_all_tasks)
-    load = F.greatest(F.least("size", F.lit(_BLOCK_SHINGLES)), F.lit(_LEAST_LOAD))
-    for_memory = F.ceil(F.sum(load) / _BLOCK_SHINGLES)
-    return members.groupBy("group").agg(F.greatest(for_speed, for_memory).alias("blocks"))
-
-
-def _search(routed: DataFrame, percent: int) -> DataFrame:
-    # Dealt out in turn rather than by hash, a group's tiles don't pile up in a few tasks.
-    tasks = shuffle_tasks(routed)
-    number = F.expr("probing_block * (probing_block + 1) div 2 + stored_block")
-    task = F.pmod(F.hash("group") + number, tasks).cast("int")
-    dealt = routed.withColumn("task", task).repartitionById(tasks, "task")
-    tiles = dealt.groupBy("task", "group", "stored_block", "probing_block")
-
-    def search(rows: pa.Table) -> pa.Table:
-        return _search_tile(rows, percent)
-
-    return tiles.applyInArrow(search, "node long, root long, links long")
-
-
-def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """The tile's linked nodes, each with the lowest node it reaches and the rows it links to."""
-    nodes, sizes, rows = (tile[name].to_numpy() for name in ("node", "size", "rows"))
-    stored, probes = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_stored", "is_probe"))
-    tokens = tile["tokens"].combine_chunks()
-    universe, ranks = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-    sets = np.split(ranks, np.cumsum(tokens.value_lengths().to_numpy())[:-1])
-    openers = np.zeros(len(universe), bool)
-    openers[universe.searchsorted(tile["openers"].combine_chunks().flatten().to_numpy())] = True
-
-    trie = SetTrie([sets[i] for i in stored], sizes[stored])
-    within_one_block = len(stored) + len(probes) > len(nodes)
-    roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for member, similar in trie.search([sets[i] for i in probes], sizes[probes], percent, openers):
-        one, others = stored[member], probes[similar]
-        if within_one_block:
-            others = others[others < one]
-        links[one] += rows[others].sum()
-        links[others] += rows[one]
-        if (roots[others] != roots[one]).any():
-            joined = np.append(roots[others], roots[one])
-            roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
 def _outcome_of_nodes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     reached = connected_components(found.select("node", "root"))
     parts = [nodes.withColumn("shared", F.size("tokens")), found.drop("root"), reached]

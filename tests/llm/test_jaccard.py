@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lading.llm import queries
+from lading.llm import queries, tile_search
 from lading.llm.jaccard import drop_near_copies, link_similar
 from lading.llm.set_trie import SetTrie
 from lading.sources.tables import read_table
@@ -78,6 +78,27 @@ def test_one_row_of_each_component_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 1, None, 8, 8])
 
 
+def test_a_large_family_is_joined_up_without_losing_its_fringe(spark, configure, monkeypatch, rows):
+    configure({"spark.sql.shuffle.partitions": "18"})
+    monkeypatch.setattr(tile_search, "SMALL_GROUP_BLOCKS", 2)
+    rows = list(enumerate(text for _, text in rows))
+    kept = drop_near_copies(documents(spark, rows), words=3, percent=90, block_sets=4)
+    firsts = [key for key, _, component, _ in brute_force(rows, 3, 90) if key == component]
+    assert sorted(row.doc_id for row in kept.collect()) == firsts
+
+
+def test_spanning_a_large_family_takes_few_of_its_links(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(tile_search, "SMALL_GROUP_BLOCKS", 2)
+    family = [(node, 20, 1, list(range(20)), 3) for node in range(300)]
+    nodes = spark.createDataFrame(family, ["node", "size", "rows", "tokens", "prefix"])
+    search = tile_search.TileSearch(nodes, 90, 10, str(tmp_path))
+    assert sum(row.links for row in search.all_links().collect()) == 300 * 299
+    spanning = search.spanning_links().collect()
+    assert len({row.node for row in spanning}) == 300
+    assert sum(row.links for row in spanning) < 300 * 299 / 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert link_similar(documents(spark, [])).isEmpty()
 
