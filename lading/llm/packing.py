@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.llm.packing_plan import Pattern, plan_patterns
@@ -22,13 +22,16 @@ def cut_pieces(docs: DataFrame, window: int, key: str = "doc_id", ids: str = "id
     """
     sized = docs.select(key, F.col(ids).alias("ids"), count_ids(ids).alias("doc_tokens"))
     starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))
-    pieces = F.transform(
-        F.when(F.col("doc_tokens") > 0, starts),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.substring("ids", (start * ID_BYTES + 1).cast("int"), window * ID_BYTES).alias("ids"),
-        ),
-    )
+
+    def pieces_of(whole: Column) -> Column:
+        def piece(start: Column) -> Column:
+            part = F.substring(whole, (start * ID_BYTES + 1).cast("int"), window * ID_BYTES)
+            return F.struct(start.alias("start"), part.alias("ids"))
+
+        return F.transform(F.when(F.col("doc_tokens") > 0, starts), piece)
+
+    # Bound to a variable, the ids are copied out of their row once rather than once per piece.
+    pieces = F.transform(F.array("ids"), pieces_of)[0]
     cut = sized.select(key, "doc_tokens", F.inline(pieces))
     return cut.select(key, "start", count_ids("ids").alias("length"), "doc_tokens", "ids")
 

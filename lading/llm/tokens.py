@@ -21,6 +21,7 @@ from lading.llm.words import small_batches
 
 ID_BYTES = 4
 CACHED_WORDS = 800_000
+CACHED_WORD_BYTES = 48
 
 _LOOKUP_BYTES = 12 * 2**20
 _ENCODE_BYTES = 2**14
@@ -86,7 +87,9 @@ class _Encoder:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self.whole(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
+        is_short = pc.binary_length(numbered.dictionary).to_numpy() <= CACHED_WORD_BYTES
+        cached = np.flatnonzero(is_short)[:CACHED_WORDS]
+        self._words, self._ids = numbered.dictionary.take(cached), ids.take(cached)
         of_words = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[known:]))
         return pc.binary_join(of_words, b"")
 
