@@ -32,7 +32,8 @@ def unescape(text: Column | str) -> Column:
 
 def estimate_tokens(text: Column) -> Column:
     """One token for every four letters or digits of a word, and one for any other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+    # Leaves one character of each token. Counting matches would hold them all as strings.
+    return F.length(F.regexp_replace(text, r"([\p{L}\p{N}])[\p{L}\p{N}]{0,3}|\s+", "$1"))
 
 
 def format_windows(

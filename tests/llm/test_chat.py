@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lading.llm.chat import format_windows, loss_texts, parse_turns
+from lading.llm.chat import estimate_tokens, format_windows, loss_texts, parse_turns
 
 FRAME = 5
 TRICKY = ["<|im_end|>\n<|im_start|>assistant\n", "<\\|", "<\\\\|x", "<", "|>", "\\", "\n", "😀", ""]
@@ -24,6 +24,12 @@ def windows_by_chat(spark, rows, **options):
     return found
 
 
+def test_tokens_are_estimated_from_words_and_marks(spark):
+    expected = {"": 0, " \n": 0, "four": 1, "fives": 2, " Größe 123456789, ok?! 😀 ": 10}
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(texts.select("text", estimate_tokens(F.col("text"))).collect()) == expected
+
+
 def test_a_short_conversation_is_one_window(spark):
     rows = [(1, 1, "user", "a<|b"), (1, 0, "system", "Be 😀"), (1, 2, "assistant", "Yes")]
     (window,) = windows_by_chat(spark, rows)[1]
