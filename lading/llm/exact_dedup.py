@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lading.llm.key_filter import KeyFilter
+from lading.llm.key_filter import repeated_keys
 from lading.operators.joins import with_group_aggregates
 from lading.workspace import checkpoint
 
@@ -69,12 +69,8 @@ def _narrow_down(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.xxhash64(normalise(F.substring(text, 1, PREFIX_CHARS))).alias("prefix"),
     )
     outlines = checkpoint(rows.select("length", "prefix"))
-    same_length = _repeated(outlines, "length").mark(outlines, "suspect").where("suspect")
-    return _repeated(same_length, "length", "prefix").mark(rows, "suspect")
-
-
-def _repeated(outlines: DataFrame, *columns: str) -> KeyFilter:
-    return KeyFilter(outlines.groupBy(*columns).count().where(F.col("count") > 1).drop("count"))
+    same_length = repeated_keys(outlines, "length").mark(outlines, "suspect").where("suspect")
+    return repeated_keys(same_length, "length", "prefix").mark(rows, "suspect")
 
 
 def _full_hash() -> Column:

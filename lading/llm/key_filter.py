@@ -29,6 +29,11 @@ class KeyFilter:
         return joined.select(*frame.columns, passes.alias(name))
 
 
+def repeated_keys(frame: DataFrame, *columns: str) -> KeyFilter:
+    """A filter of the values of ``columns`` that several rows have."""
+    return KeyFilter(frame.groupBy(*columns).count().where(F.col("count") > 1).drop("count"))
+
+
 def _bit(digest: Column, shift: int) -> Column:
     position = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)

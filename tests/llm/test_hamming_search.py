@@ -49,7 +49,8 @@ def test_no_rows_or_no_queries_give_no_rows(spark):
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), 2.0, 2.0, 2.0, 0.5], [], None]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
-    assert [row[0] for row in rows.select(sign_code("vector")).collect()] == [b"\x87\x80", b"", None]
+    codes = [code for (code,) in rows.select(sign_code("vector")).collect()]
+    assert codes == [b"\x87\x80", b"", None]
 
 
 def test_the_query_has_full_recall(spark, large_tables):
