@@ -33,7 +33,7 @@ class Vocabulary:
         """Read the JSON of a ``tokenizers`` file. Anything but plain byte-level BPE is refused."""
         config = json.loads(definition)
         _check_supported(config)
-        ids, byte_of = config["model"]["vocab"], _byte_alphabet()
+        ids, byte_of = config["model"]["vocab"], byte_alphabet()
         special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         token_bytes = {number: token.encode() for token, number in special_ids.items()}
         for token in ids.keys() - special_ids.keys():
@@ -100,7 +100,7 @@ def character_classes() -> tuple[Ranges, Ranges, Ranges]:
     )
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """Vocabulary files write visible Latin-1 bytes as themselves, and the rest from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     hidden = sorted(set(range(256)) - set(visible))

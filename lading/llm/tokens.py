@@ -5,6 +5,7 @@ the form that training loaders map into memory, and one that Spark can cut, join
 """
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache, partial
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lading.llm.bpe_vocabulary import byte_alphabet
 from lading.llm.words import small_batches
 
 ID_BYTES = 4
@@ -26,6 +28,10 @@ CACHED_WORD_BYTES = 48
 _LOOKUP_BYTES = 12 * 2**20
 _ENCODE_BYTES = 2**14
 
+# A run of Latin-1 letters, which normalising only lower-cases and splitting leaves whole.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTER_OF_BYTE = {byte: letter for letter, byte in byte_alphabet().items()}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default that named by ``TOKENIZER_DIR``."""
@@ -50,8 +56,8 @@ def token_ids(
     """The ids of each whole text, with no special tokens added; a null text has none.
 
     The file is read where this is called and travels to the executors by broadcast. Set
-    ``uncased_words`` if the tokenizer ignores case and white space, and encodes words and
-    punctuation apart. The ids are then the same, but each word is encoded only once.
+    ``uncased_words`` for a byte-level tokenizer that ignores case and white space, and encodes
+    each run of letters alone. The ids are then the same, but each word is encoded only once.
     """
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
@@ -86,13 +92,25 @@ class _Encoder:
         words = pc.ascii_split_whitespace(self._simplify(texts.fill_null("")))
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self.whole(numbered.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._new_words(numbered.dictionary[known:])])
         is_short = pc.binary_length(numbered.dictionary).to_numpy() <= CACHED_WORD_BYTES
         cached = np.flatnonzero(is_short)[:CACHED_WORDS]
         self._words, self._ids = numbered.dictionary.take(cached), ids.take(cached)
         of_words = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[known:]))
         return pc.binary_join(of_words, b"")
 
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which is several times quicker."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(word: str) -> list[int]:
+            if not _PLAIN_WORD.fullmatch(word):
+                return encode(word, add_special_tokens=False).ids
+            spelled = word.lower().encode().decode("latin-1").translate(_LETTER_OF_BYTE)
+            return [token.id for token in tokenize(spelled)]
+
+        return pa.array((pack_ids(ids_of(word)) for word in words.to_numpy(False)), pa.binary())
+
     def _simplify(self, texts: pa.Array) -> pa.Array:
         """Texts with the same ids but fewer distinct words. Special tokens must stay as written."""
         lowered = pc.ascii_lower(texts)

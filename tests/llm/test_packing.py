@@ -34,7 +34,8 @@ def sequence_lengths(pieces, window):
 
 @pytest.mark.parametrize("uncased_words", [False, True])
 def test_ids_are_those_of_the_library(spark, library_ids, uncased_words):
-    texts = [*AWKWARD_TEXTS, "ends in a", ". starts with a stop", "b", ",", None]
+    every_letter = " ".join(f"{chr(n)} A{chr(n)}b{chr(n)}." for n in range(0x400))
+    texts = [*AWKWARD_TEXTS, every_letter, "ends in a", ". starts with a stop", "b", ",", None]
     ids = token_ids(spark, "text", tokenizer_file(corpus.PACKING_TOKENIZER), uncased_words)
     frame = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     for text, packed in frame.select("text", ids).collect():
