@@ -14,10 +14,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.archive_reader import MANIFEST, as_uri, list_packages
+from lading.llm.archive_reader import MANIFEST, list_packages
+from lading.llm.key_filter import repeated_keys
 from lading.llm.warc_records import index_line, write_record
+from lading.operators.frames import union_all
 from lading.operators.joins import with_group_aggregates
-from lading.sources.files import Files
+from lading.sources.files import Files, arrow_uri
 
 PACKAGE_BYTES = 2**30
 PACKAGE_RECORDS = 100_000
@@ -73,21 +75,25 @@ def write_packages(
 
 
 def _choose_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page with the ``original`` that it revisits, if any. Unique pages aren't shuffled."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select(
+    described = pages.select(
         F.struct("page_id", "url").alias("page"),
         payload.alias("payload"),
+        F.octet_length(payload).alias("bytes"),
+        F.xxhash64(payload).alias("hash"),
         payload_digest(payload).alias("digest"),
     )
-    compared = with_group_aggregates(digested, "digest", "page", latest=(F.max, "page"))
-    size = F.octet_length("payload")
-    revisits = (F.col("page") != F.col("latest")) & (size >= min_revisit_bytes)
-    return compared.select(
-        "page.*",
-        "digest",
-        size.alias("bytes"),
-        F.when(revisits, F.col("latest")).alias("original"),
-        F.when(~revisits, F.col("payload")).alias("payload"),
+    marked = repeated_keys(described, "hash").mark(described, "repeats")
+    may_revisit = F.col("repeats") & (F.col("bytes") >= min_revisit_bytes)
+    compared = with_group_aggregates(
+        marked.where(may_revisit), "digest", "page", latest=(F.max, "page")
+    )
+    original = F.nullif("latest", "page")
+    return union_all([marked.where(~may_revisit), compared]).select(
+        *["page.*", "digest", "bytes"],
+        original.alias("original"),
+        F.when(original.isNull(), F.col("payload")).alias("payload"),
     )
 
 
@@ -99,7 +105,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _write_package(path: str, pages: Iterator[dict], date: str, most_records: int) -> int:
     """Write pages until the package is full or they run out, and tell how many were written."""
-    system, location = FileSystem.from_uri(as_uri(path))
+    system, location = FileSystem.from_uri(arrow_uri(path))
     lines, size, checksum = [], 0, hashlib.sha256()
     with (
         system.open_output_stream(location, buffer_size=2**20) as stream,
