@@ -10,11 +10,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import batched, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,7 +21,9 @@ from lading.llm import zip_directory as zips
 from lading.llm.warc_records import PAGE_ID_FIELD, gunzip, index_entries, parse_record
 from lading.llm.zip_directory import DamagedArchive
 from lading.operators.frames import shuffle_tasks
-from lading.sources.files import Files
+from lading.operators.joins import with_group_aggregates
+from lading.sources.files import Files, arrow_uri
+from lading.workspace import new_folder, spill
 
 MANIFEST = "manifest.parquet"
 SPLIT_BYTES = 4 * 2**20
@@ -105,14 +106,28 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     )
 
 
-def as_uri(path: str) -> str:
-    """A path as Spark prints it, in the form that Arrow's file systems take."""
-    return quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+def resolve_revisits(records: DataFrame, summary: Column, *columns: str) -> DataFrame:
+    """The ``columns`` of each record, and as ``response`` the ``summary`` of the one it revisits.
+
+    A record that is no revisit gets its own summary, and a revisit of an absent record gets null.
+    Only summaries are shuffled, so a payload that many pages share is still read just once.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    summarised = records.select(
+        F.struct(*columns).alias("record"),
+        F.xxhash64("package", "offset").alias("position"),
+        F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("response_id"),
+        F.when(~is_revisit, summary).alias("summary"),
+    )
+    # Spark takes records to be as small as their list of packages, and would broadcast them.
+    sized = spill(summarised, new_folder(records.sparkSession, "records"))
+    resolved = with_group_aggregates(sized, "response_id", "position", response=(F.max, "summary"))
+    return resolved.select("record.*", "response")
 
 
 @contextmanager
 def _opened(path: str) -> Iterator[pa.NativeFile]:
-    system, location = FileSystem.from_uri(path if path.startswith("/") else as_uri(path))
+    system, location = FileSystem.from_uri(path if path.startswith("/") else arrow_uri(path))
     with system.open_input_file(location) as file:
         try:
             yield file

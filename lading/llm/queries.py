@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.llm import corpus
-from lading.llm.archive_reader import read_index, read_records
+from lading.llm.archive_reader import read_index, read_records, resolve_revisits
 from lading.llm.archive_writer import payload_digest, write_packages
 from lading.llm.bpe import ByteLevelBpe
 from lading.llm.exact_dedup import mark_exact_copies, normalise
@@ -17,9 +17,8 @@ from lading.llm.html_extraction import MainTextModel, training_pages
 from lading.llm.jaccard import link_similar
 from lading.llm.tokens import count_ids, tokenizer_file
 from lading.llm.training import Fold
-from lading.operators.joins import with_group_aggregates
 from lading.sources.tables import read_table
-from lading.workspace import checkpoint, new_folder
+from lading.workspace import new_folder
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,27 +48,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and read them back. A revisit reports the payload of its response."""
     packages = write_packages(read_table(spark, folder, "pages"), new_folder(spark, "archive"))
-    records = read_records(read_index(packages))
-    is_response = F.col("record_type") == "response"
-    stored = F.struct(
+    summary = F.struct(
         "page_id",
         F.octet_length("payload").cast("long").alias("bytes"),
         payload_digest("payload").alias("digest"),
     )
-    measured = records.select(
-        *["page_id", "record_type", "offset"],
-        F.coalesce("refers_to", "record_id").alias("response_id"),
-        F.when(is_response, stored).alias("stored"),
-    )
-    resolved = with_group_aggregates(
-        checkpoint(measured), "response_id", "offset", response=(F.max, "stored")
-    )
-    return resolved.select(
+    records = read_records(read_index(packages))
+    return resolve_revisits(records, summary, "page_id", "record_type").select(
         "page_id",
         F.col("response.bytes").alias("payload_bytes"),
         F.col("response.digest").alias("payload_digest"),
         "record_type",
-        F.when(~is_response, F.col("response.page_id")).alias("refers_to"),
+        F.when(F.col("record_type") == "revisit", F.col("response.page_id")).alias("refers_to"),
     )
 
 
