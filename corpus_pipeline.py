@@ -16,12 +16,14 @@ from lading.workspace import new_folder, scratch_folder, spill
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity is below the threshold."""
+    corpus.prefer_small_batches(spark)
     score = corpus.toxicity_score(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(score < corpus.TOXIC_FROM)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality reaches the threshold; all, if none has a label."""
+    corpus.prefer_small_batches(spark)
     score = corpus.quality_score(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(score >= corpus.GOOD_FROM)
 
@@ -33,11 +35,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked at 0.8 on 5-word shingles, keep one row: that with the smallest id."""
+    corpus.prefer_small_batches(spark)
     return drop_near_copies(docs, words=5, percent=80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence."""
+    corpus.prefer_small_batches(spark)
     return corpus.packing_layout(docs)
 
 

@@ -1,6 +1,6 @@
 """The production settings of the corpus jobs, shared by the queries and the pipeline."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.llm import quality, toxicity
@@ -13,6 +13,18 @@ QUALITY_HELD_OUT, GOOD_FROM = Fold(5, 0), 0.3
 
 PACKING_TOKENIZER, WINDOW, END_ID = "word_bpe_49k.json", 4096, 2
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Executors and their workers keep the buffers of their largest batches, and over several
+    operators in one session these add up. No result depends on the setting.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The toxicity of ``text``, learned from the ``toxic`` labels that aren't held out."""

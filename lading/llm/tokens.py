@@ -68,6 +68,8 @@ def token_ids(
             parts = [encoder.by_word(texts[part]) for part in small_batches(texts, _LOOKUP_BYTES)]
         else:
             parts = [encoder.whole(texts)]
+        # Otherwise the worker would keep its scratch memory through all later jobs.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return encode(text)

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from lading.llm import corpus
 from lading.workspace import spill
 from tests.llm.made_up_texts import documents, edited, prose
 
@@ -52,3 +53,11 @@ def test_the_survivors_are_packed(spark, planted):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_small_batches_are_only_a_default(spark):
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(corpus.ARROW_BATCH_SETTING, "9m")
+    for session, size in ((fresh, corpus.ARROW_BATCH_BYTES), (tuned, "9m")):
+        corpus.prefer_small_batches(session)
+        assert session.conf.get(corpus.ARROW_BATCH_SETTING) == size
