@@ -39,7 +39,7 @@ def validate_lines(
 
 
 def replay_staged_quarantine(spark: SparkSession, settings: Settings, reviews: DataFrame) -> None:
-    """Replay the quarantine of the staging tables, and update the reviewers' CSV files."""
+    """Replay the quarantine of the staging tables, and update its CSV files."""
     staging = TableStore(spark, settings.folders.staging)
     replay_quarantine(staging, reviews, settings.cleaning)
     export_staged_quarantine(staging, staging.read(DELIVERIES), settings.folders.quarantine)
