@@ -1,8 +1,9 @@
 """Conversations as training windows within a token budget, in built-in functions only.
 
 A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.
-Windows are planned on rows without text, in range-sorted slices, so one conversation may be any
-share of the table: no task holds more of it than a window.
+A conversation within the budget is one window, and its text is shuffled once. The windows of longer
+ones are planned on rows without text, in range-sorted slices, so one conversation may be any share
+of the table: no group holds more of it than a window.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lading.llm.key_filter import KeyFilter
 from lading.operators.joins import lookup
 from lading.operators.ordered import scan, sort_into_slices
 from lading.workspace import checkpoint
@@ -48,9 +50,10 @@ def format_windows(
     system turn, if any, and as many of the latest turns as fit ``history`` tokens and the budget.
 
     A result row has ``conv_id``, ``first_turn`` (how many turns precede its new ones),
-    ``repeated_turns``, ``n_tokens``, ``text`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length``, in code points, of each new assistant text. Nothing is truncated, so ``n_tokens``
-    exceeds the budget where a single turn and the system turn do.
+    ``is_last`` (whether the conversation ends here), ``repeated_turns``, ``n_tokens``, ``text`` and
+    ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each new assistant
+    text. Nothing is truncated, so ``n_tokens`` exceeds the budget where a single turn and the
+    system turn do.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Null turn
     numbers come last; ties go by role, then by the text's MD5. Repeated rows are all kept, other
@@ -58,17 +61,13 @@ def format_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("history must lie between 0 and the budget")
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    # Structs of nulls are equal in a join, and this one also sorts the turns.
-    identity = F.struct("conv_id", F.isnull("turn"), "turn", role.alias("role"), F.md5(text))
-    messages = turns.select(identity.alias("message"), escape(text).alias("body"))
-
-    placed = _place_turns(messages, budget, history, count_tokens)
-    windows = checkpoint(_plan_windows(placed))
-    spoken = _members(placed, windows, budget).join(messages.dropDuplicates(["message"]), "message")
-    prompts = messages.where(F.col("message.role") == "system").distinct()
-    retained = lookup(_system_members(placed, windows), prompts, ["message"])
-    return _render(spoken.unionByName(retained))
+    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    totals = _messages(rows, count_tokens).groupBy("conv_id").agg(F.sum("n").alias("n"))
+    # The filter lets a few short conversations through; planning gives them the same one window.
+    marked = KeyFilter(totals.where(F.col("n") > budget).drop("n")).mark(rows, "is_long")
+    short = _messages(marked.where(~F.col("is_long")).repartition("conv_id"), count_tokens)
+    long = _messages(marked.where("is_long"), count_tokens)
+    return _render(_whole_windows(short).unionByName(_planned_windows(long, budget, history)))
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -87,17 +86,39 @@ def loss_texts(text: Column | str, spans: Column | str) -> Column:
     return F.transform(spans, lambda at: unescape(F.substr(text, at["start"] + 1, at["length"])))
 
 
-def _place_turns(
-    messages: DataFrame, budget: int, history: int, count_tokens: Callable[[Column], Column]
-) -> DataFrame:
+def _messages(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn's identity as ``message``, its escaped ``body`` and its ``n`` tokens."""
+    # Structs of nulls are equal in a join, and this one also sorts the turns.
+    identity = F.struct("conv_id", F.isnull("turn"), "turn", "role", F.unhex(F.md5("text")))
+    messages = rows.select("conv_id", identity.alias("message"), escape("text").alias("body"))
+    return messages.withColumn("n", count_tokens(F.col("body")).cast("long") + _FRAME_TOKENS)
+
+
+def _whole_windows(messages: DataFrame) -> DataFrame:
+    windows = _gather(messages, ["conv_id"], "message", is_new=F.lit(True))
+    return windows.withColumns({"first_turn": F.lit(0).cast("long"), "is_last": F.lit(True)})
+
+
+def _planned_windows(messages: DataFrame, budget: int, history: int) -> DataFrame:
+    placed = _place_turns(messages, budget, history)
+    windows = checkpoint(_plan_windows(placed))
+    bodies = messages.select("message", "body")
+    spoken = _members(placed, windows, budget).join(bodies.dropDuplicates(["message"]), "message")
+    prompts = bodies.where(F.col("message.role") == "system").distinct()
+    retained = lookup(_system_members(placed, windows), prompts, ["message"])
+    members = spoken.unionByName(retained).withColumn("conv_id", F.col("chat.conv_id"))
+    is_new = F.col("index") >= F.col("first_turn")
+    return _gather(members, ["conv_id", "first_turn", "is_last"], "index", is_new)
+
+
+def _place_turns(messages: DataFrame, budget: int, history: int) -> DataFrame:
     """Each turn's ``index``, its ``start`` and ``end`` in tokens, and its ``window``.
 
     Positions leave out the system turn, which takes its share of every window and leaves ``room``.
     Frame k covers ``room`` tokens from k strides on, and a turn is new in the first frame that
     reaches its end. If it begins before that frame does, it gets a window of its own.
     """
-    tokens = count_tokens(F.col("body")).cast("long") + _FRAME_TOKENS
-    sized = messages.select("message", F.struct("message.conv_id").alias("chat"), tokens.alias("n"))
+    sized = messages.select("message", F.struct("conv_id").alias("chat"), "n")
     summed = scan(
         sort_into_slices(sized, "message"),
         ["chat"],
@@ -115,6 +136,7 @@ def _place_turns(
         .withColumn("frame", F.expr("(greatest(end - room, 0) + stride - 1) div stride"))
         .select(
             *["chat", "message", "is_system", "n", "end", "room", "recall"],
+            F.isnull("next").alias("is_final"),
             (F.col("count") - 1).alias("index"),
             (F.col("end") - F.col("n")).alias("start"),
             F.expr("2 * frame - int(end - n < frame * stride)").alias("window"),
@@ -131,6 +153,7 @@ def _plan_windows(placed: DataFrame) -> DataFrame:
         .groupBy("chat", "window")
         .agg(
             F.when(start > 0, F.min("index")).otherwise(0).alias("first_turn"),
+            F.bool_or("is_final").alias("is_last"),
             F.least(start, reach_back).alias("earliest"),
             F.max("start").alias("latest"),
         )
@@ -145,30 +168,34 @@ def _members(placed: DataFrame, windows: DataFrame, budget: int) -> DataFrame:
     return (
         turns.join(windows.withColumn("cell", cells), ["chat", "cell"])
         .where(F.col("start").between(F.col("earliest"), F.col("latest")))
-        .select("chat", "first_turn", "index", "n", "message")
+        .select("chat", "first_turn", "is_last", "index", "n", "message")
     )
 
 
 def _system_members(placed: DataFrame, windows: DataFrame) -> DataFrame:
     openings = placed.where("is_system").select("chat", "index", "n", "message")
-    return lookup(windows.select("chat", "first_turn"), openings, ["chat"]).dropna(subset="index")
+    return lookup(windows.drop("earliest", "latest"), openings, ["chat"]).dropna(subset="index")
 
 
-def _render(members: DataFrame) -> DataFrame:
+def _gather(members: DataFrame, window: list[str], order: str, is_new: Column) -> DataFrame:
+    """One row per ``window``, with its written ``turns`` in ``order``."""
     head = F.concat(F.lit(TURN_START), F.url_encode("message.role"), F.lit("\n"))
-    is_new = F.col("index") >= F.col("first_turn")
     turn = F.struct(
-        "index",
+        order,
         F.concat(head, "body", F.lit(TURN_END)).alias("text"),
         F.when(is_new & (F.col("message.role") == "assistant"), F.length("body")).alias("target"),
     )
-    windows = members.groupBy("chat", "first_turn").agg(
+    in_order = F.sort_array(F.collect_list(turn))
+    return members.groupBy(*window).agg(
         F.count_if(~is_new).alias("repeated_turns"),
         F.sum("n").alias("n_tokens"),
-        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.transform(in_order, lambda each: each.dropFields(order)).alias("turns"),
     )
+
+
+def _render(windows: DataFrame) -> DataFrame:
     return windows.select(
-        *["chat.conv_id", "first_turn", "repeated_turns", "n_tokens"],
+        *["conv_id", "first_turn", "is_last", "repeated_turns", "n_tokens"],
         F.array_join("turns.text", "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lading.llm.chat import estimate_tokens, format_windows, loss_texts, parse_turns
+from lading.llm.key_filter import KeyFilter
 
 FRAME = 5
 TRICKY = ["<|im_end|>\n<|im_start|>assistant\n", "<\\|", "<\\\\|x", "<", "|>", "\\", "\n", "😀", ""]
@@ -72,9 +73,23 @@ def test_windows_keep_the_budget_and_every_turn_once(spark, several_partitions,
                     recalled = recalled[1:]
                 assert repeated == system + recalled
             done += len(new)
+            assert window.is_last == (done == len(turns))
         assert done == len(turns) and (len(found[chat]) == 1 or cost(turns) > budget)
 
 
+def test_planning_a_short_conversation_changes_nothing(spark, monkeypatch):
+    random = Random(0)
+    rows = [
+        (chat, random.choice([None, 0, 1, 2]), role, random.choice([None, *TRICKY]))
+        for chat in [None, *range(30)]
+        for role in random.choices(["system", "user", "assistant", None], k=random.randint(1, 6))
+    ]
+    unplanned = windows_by_chat(spark, rows)
+    lets_all_through = KeyFilter(spark.range(1000).toDF("conv_id"), words=1)
+    monkeypatch.setattr("lading.llm.chat.KeyFilter", lambda keys: lets_all_through)
+    assert windows_by_chat(spark, rows) == unplanned
+
+
 def test_control_strings_survive_the_round_trip(spark):
     texts = [first + second for first in TRICKY for second in TRICKY] + ["long " * 100_000]
     turns = [(role, text) for text in texts for role in ("assistant", text[:40])]
