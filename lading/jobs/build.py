@@ -1,10 +1,12 @@
 """Rebuilding the whole warehouse from raw lines."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lading.concurrency import side_by_side
 from lading.operators.keys import require_keys
 from lading.plans.cleaning import CLEAN, QUARANTINE
 from lading.plans.star import Star, Tables, declared_keys
@@ -20,18 +22,26 @@ WITHDRAWN = "withdrawn_lines"
 
 
 def publish_star(
-    store: TableStore, tables: Tables, settings: Settings = DEFAULT_SETTINGS
+    store: TableStore,
+    tables: Tables,
+    settings: Settings = DEFAULT_SETTINGS,
+    alongside: Sequence[Callable[[], None]] = (),
 ) -> dict[str, int]:
     """Replace everything in ``store`` by ``tables``, and return the row counts of the star's.
 
     The keys are checked on the written files, before anyone can see them. If one is broken, this
-    raises :class:`lading.operators.keys.KeyViolation` and the old tables stay.
+    raises :class:`lading.operators.keys.KeyViolation` and the old tables stay. The steps
+    ``alongside`` run to their end either way, and nothing is published unless they succeed.
     """
     with store.transaction() as transaction:
-        transaction.clear(*transaction)
-        transaction.append(tables)
-        written = {table: transaction.read(table) for table in settings.tables}
-        return require_keys(written, declared_keys(settings))
+
+        def write_and_check() -> dict[str, int]:
+            transaction.clear(*transaction)
+            transaction.append(tables)
+            written = {table: transaction.read(table) for table in settings.tables}
+            return require_keys(written, declared_keys(settings))
+
+        return side_by_side(store.spark, *alongside, write_and_check)[-1]
 
 
 def rebuild_warehouse(

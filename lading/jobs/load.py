@@ -4,8 +4,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lading.concurrency import side_by_side
 from lading.jobs.build import publish_star
 from lading.operators.frames import labels, sums
 from lading.operators.keys import KeyViolation
@@ -46,7 +47,7 @@ class LoadReport:
 def run_load(spark: SparkSession, settings_path: str) -> LoadReport:
     """Replace the warehouse by the star of all files in the drop folder, then archive them.
 
-    Quarantined lines are written first, so they can be looked at even if a broken key then
+    Quarantined lines are written in any case, so they can be looked at even if a broken key
     refuses the load. So do files with nothing but malformed lines. A refused load leaves the old
     tables and the files where they are, as does one without a single line. Every run that finds
     files is recorded in the run log, with the counts of each file.
@@ -72,30 +73,42 @@ def _load(drop: DropFolder, warehouse: TableStore, settings: Settings) -> LoadRe
     with scratch_folder(spark) as folder:
         # Parsed once; each table then reads just its own columns.
         parsed = spill(kept.withColumnRenamed("file_name", SOURCE_FILE), folder)
-        counts = checkpoint(count_per_file(stage_lines(parsed, {}, rules), SOURCE_FILE))
-        record_files(settings.folders.run_log, counts)
-        measures = sums("malformed_lines", "staged_rows", "quarantined_rows", UNREADABLE_DATES)
-        malformed, accepted, quarantined, unreadable = counts.agg(*measures).fillna(0).first()
-        files, read = len(drop.stored_names), accepted + quarantined
-        report = LoadReport(IDLE, files, malformed, read, quarantined, unreadable)
-        if not read:
-            problem = "No line has as many fields as its file's header"
-            return replace(report, status=REFUSED, problem=problem) if malformed else report
-
         lines = parsed.dropna(subset="record_no").drop("malformed")
         star = Star(in_file_order(lines), place_names, settings)
-        rejected = checkpoint(star.quarantine().drop(ROW_SEQ))
-        QuarantineFolder(spark, settings.folders.quarantine).write(rejected, counts, "record_no")
+        (counts, report), tables = side_by_side(
+            spark,
+            lambda: _account_for(parsed, len(drop.stored_names), settings),
+            lambda: star.tables(keep_null_key=True),
+        )
+        if not report.rows_read:
+            return report
+
+        def write_quarantine() -> None:
+            rejected = checkpoint(star.quarantine().drop(ROW_SEQ))
+            quarantine = QuarantineFolder(spark, settings.folders.quarantine)
+            quarantine.write(rejected, counts, "record_no")
 
-        tables = star.tables(keep_null_key=True)
         tables[_UNARCHIVED] = labels(spark, name=drop.stored_names)
         try:
-            written = publish_star(warehouse, tables, settings)
+            written = publish_star(warehouse, tables, settings, alongside=[write_quarantine])
         except KeyViolation as violation:
             return replace(report, status=REFUSED, problem=str(violation))
     return replace(report, status=PUBLISHED, rows_written=written)
 
 
+def _account_for(parsed: DataFrame, files: int, settings: Settings) -> tuple[DataFrame, LoadReport]:
+    """Log the counts per file. Returns them, and the report of a run that goes no further."""
+    counts = checkpoint(count_per_file(stage_lines(parsed, {}, settings.cleaning), SOURCE_FILE))
+    record_files(settings.folders.run_log, counts)
+    measures = sums("malformed_lines", "staged_rows", "quarantined_rows", UNREADABLE_DATES)
+    malformed, accepted, quarantined, unreadable = counts.agg(*measures).fillna(0).first()
+    report = LoadReport(IDLE, files, malformed, accepted + quarantined, quarantined, unreadable)
+    if malformed and not report.rows_read:
+        problem = "No line has as many fields as its file's header"
+        report = replace(report, status=REFUSED, problem=problem)
+    return counts, report
+
+
 def _archive_loaded_files(warehouse: TableStore, folders: Folders) -> None:
     """Archive the files of the last load, also if the run that made it stopped halfway through.
 

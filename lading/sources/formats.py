@@ -1,13 +1,14 @@
 """The file formats in which tables are stored."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lading.concurrency import side_by_side
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -26,13 +27,9 @@ class FileFormat:
         def save(name: str, frame: DataFrame) -> None:
             frame.write.save(f"{folder}/{name}", self.name, partitionBy=by, **self.options)
 
-        with ThreadPoolExecutor(max(len(frames), 1)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(frame.sparkSession)(save), name, frame)
-                for name, frame in frames.items()
-            ]
-        for write in writes:
-            write.result()
+        if frames:
+            spark = next(iter(frames.values())).sparkSession
+            side_by_side(spark, *[partial(save, name, frame) for name, frame in frames.items()])
 
 
 PARQUET = FileFormat("parquet")

@@ -104,6 +104,24 @@ def test_broken_keys_refuse_the_load_and_leave_everything(spark, site):
     assert (site.order_ids(), site.files("landing")) == ([7], ["a.csv"])
 
 
+def test_a_refused_load_still_writes_its_quarantine(spark, site):
+    site.deliver("a.csv", line(1), line(1), line(2, customer_city="Unknown"))
+    assert run_load(spark, site.settings).status == REFUSED
+    [rejected] = QuarantineFolder(spark, str(site.folder / "quarantine")).read().collect()
+    assert rejected.record_no == 3
+
+
+def test_nothing_is_published_if_the_quarantine_cannot_be_written(spark, site, monkeypatch):
+    def fail(*_):
+        raise OSError("no space")
+
+    monkeypatch.setattr(QuarantineFolder, "write", fail)
+    site.deliver("a.csv", line(1), line(2, customer_city="Unknown"))
+    with pytest.raises(OSError, match="no space"):
+        run_load(spark, site.settings)
+    assert (site.store("warehouse").snapshot().version, site.files("landing")) == (0, ["a.csv"])
+
+
 def test_files_without_records_do_not_empty_the_warehouse(spark, site):
     site.store("warehouse").publish({FACT_HEADER: spark.range(7, 8).toDF("order_id")})
     site.deliver("header only.csv")
