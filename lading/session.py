@@ -17,6 +17,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
 
