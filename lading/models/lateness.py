@@ -6,10 +6,9 @@ being predicted. Orders that share all labels are counted together before fittin
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lading.concurrency import side_by_side
 from lading.functions.dates import day_of
 from lading.functions.delivery import is_cancelled
 from lading.functions.text import folded
@@ -95,8 +95,6 @@ def _fit_and_score(
         squares = F.col("count") * (F.col("score") - F.col(label)) ** 2
         return tried.agg(F.zeroifnull(F.sum(squares))).first()[0]
 
-    with ThreadPoolExecutor(len(_PENALTIES)) as pool:
-        in_session = inheritable_thread_target(orders.sparkSession)
-        trials = {penalty: pool.submit(in_session(error), penalty) for penalty in _PENALTIES}
-    best = min(trials, key=lambda penalty: trials[penalty].result())
+    errors = side_by_side(orders.sparkSession, *[partial(error, penalty) for penalty in _PENALTIES])
+    _, best = min(zip(errors, _PENALTIES))
     return predict(cells, best, hasher.transform(later))
