@@ -1,14 +1,37 @@
 """Finding the entities inside a wide table from the dependencies between its columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
-from lading.functions.columns import text_array
-from lading.operators.profiling import column_name, filled
+from lading.functions.columns import quoted
+from lading.operators.frames import union_all
+from lading.operators.profiling import column_name
 from lading.operators.sketches import estimate_distinct
+from lading.session import session_defaults
+
+# One pass counts up to this many groups per row of the table, or the least number if that is more.
+GROUPS_PER_ROW, LEAST_GROUPS = 5, 4_000_000
+
+# Up to this many groups, counting them costs no more than finding out whether that is needed.
+FEW_GROUPS = 50_000
+
+# The code for more columns than this is too long for the JIT.
+_COLUMNS_PER_SCAN = 12
+
+_ROUNDING = 1e-6
+
+# Shuffle files otherwise stay on disk until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_STRENGTHS = pa.schema(
+    {"key_column": pa.string(), "column_name": pa.string(), "strength": pa.float64()}
+)
 
 _PROPOSAL = pa.schema(
     {
@@ -22,41 +45,63 @@ _PROPOSAL = pa.schema(
 )
 
 
-def measure_dependencies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Baseline:
+    """A table's rows, and per column its distinct values and how often any two rows agree."""
+
+    rows: int
+    distinct: dict[str, int]
+    chance: dict[str, float | None]
+
+    def strength(self, column: str, share: float | None) -> float | None:
+        """How far ``share`` goes from the column's agreement by chance towards full agreement."""
+        chance = self.chance.get(column)
+        return None if share is None or chance == 1 else (share - chance) / (1 - chance)
+
+
+def measure_baseline(frame: DataFrame) -> Baseline:
+    """The figures against which all keys of ``frame`` are measured."""
+    counts = estimate_distinct(frame).collect()
+    rows = max(row.filled_count for row in counts)
+    distinct = {row.column_name: row.distinct_estimate for row in counts}
+    # A key that is the same in every row measures the agreement by chance.
+    return Baseline(rows, distinct, _agreement_in_passes(frame, "0L", distinct, rows))
+
+
+def measure_dependencies(
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    baseline: Baseline | None = None,
+    min_strength: float | None = None,
+) -> DataFrame:
     """How strongly each of ``keys`` determines each column: 1 if fully, about 0 if not at all.
 
     Grouped counts over all rows give, for each key value, the share of its pairs of rows that agree
     in the column. ``strength`` is the mean of these shares, beyond how often any two rows agree
     (Cohen's kappa). So a few wrong values lower it only a little, a hot key counts like any other,
     and a nearly constant column isn't credited to every key. Missing values aren't compared.
+
+    The counts of all pairs of columns are many times larger than the table. They are made now, for
+    one key and a few of the ``columns`` at a time, and each pass frees its disk for the next.
+    Several calls on one table can share its ``baseline``. Given ``min_strength``, pairs that are
+    proven to be weaker may be left out.
     """
-    values = {field.name: filled(field) for field in frame.schema}
-    hashes = {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()}
-    # One more key, the same in every row, measures the agreement by chance.
-    key_hashes = [F.lit(0).cast("bigint"), *[hashes[key] for key in keys]]
-    cells = (
-        frame.select(F.array(*key_hashes).alias("keys"), F.array(*hashes.values()).alias("values"))
-        .select("values", F.posexplode("keys").alias("key_no", "key"))
-        .select("key_no", "key", F.posexplode("values").alias("column_no", "value"))
-        .dropna()
-    )
-    equal = F.col("count").cast("double")
-    agreeing = F.try_divide(F.sum(equal * (equal - 1)), F.sum(equal) * (F.sum(equal) - 1))
-    shares = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("key_no", "column_no", "key")
-        .agg(agreeing.alias("share"))
-        .groupBy("key_no", "column_no")
-        .agg(F.avg("share").alias("share"))
-    )
-    by_chance = F.max(F.when(F.col("key_no") == 0, F.col("share")))
-    chance = by_chance.over(Window.partitionBy("column_no"))
-    return shares.select(
-        F.get(text_array(keys), F.col("key_no") - 1).alias("key_column"),
-        column_name(frame.columns),
-        F.try_divide(F.col("share") - chance, 1 - chance).alias("strength"),
-    ).dropna(subset="key_column")
+    baseline = baseline or measure_baseline(frame)
+    columns, distinct = frame.columns if columns is None else columns, baseline.distinct
+    measured = []
+    for key in keys:
+        code = _code(frame.schema[key])
+        groups = {name: min(distinct[key] * distinct[name], baseline.rows) for name in columns}
+        costly = [name for name in groups if groups[name] > FEW_GROUPS]
+        if costly and min_strength is not None:
+            for name, ceiling in _agreement_ceiling(frame, code, costly).items():
+                if (baseline.strength(name, ceiling) or 0) < min_strength - _ROUNDING:
+                    del groups[name]
+        for name, share in _agreement_in_passes(frame, code, groups, baseline.rows).items():
+            found = (key, name, baseline.strength(name, share))
+            measured.append(dict(zip(_STRENGTHS.names, found)))
+    return frame.sparkSession.createDataFrame(pa.Table.from_pylist(measured, _STRENGTHS))
 
 
 def propose_entities(
@@ -73,21 +118,31 @@ def propose_entities(
     two values are ``unused``. A table is a ``fact`` if its key has at least ``fact_share`` as many
     values as ``frame`` has rows, else a ``dimension``. Only figures per column are fetched.
     """
-    counts = estimate_distinct(frame).collect()
-    rows = max(row.filled_count for row in counts)
-    distinct = {r.column_name: r.distinct_estimate for r in counts if r.column_name != row_id}
+    baseline = measure_baseline(frame)
+    rows = baseline.rows
+    distinct = {name: count for name, count in baseline.distinct.items() if name != row_id}
+    varied = [name for name in distinct if distinct[name] > 1]
     keys = [name for name in candidates if distinct[name] > 1]
-    varied = frame.select(*[name for name in distinct if distinct[name] > 1])
-    measured = measure_dependencies(varied, keys).collect() if keys else []
-    strength = {(key, column): value for key, column, value in measured}
+    keys.sort(key=lambda name: (distinct[name], name))
+    strength: dict[tuple[str, str], float | None] = {}
+
+    def measure(key: str, columns: Sequence[str], least: float | None = min_strength) -> None:
+        if unmeasured := [name for name in columns if (key, name) not in strength]:
+            measured = measure_dependencies(frame, [key], unmeasured, baseline, least).collect()
+            strength.update({(key, column): value for _, column, value in measured})
 
     def determines(key: str, column: str) -> bool:
         return key != column and (strength.get((key, column)) or 0) >= min_strength
 
     # From coarse to fine. Of keys that determine each other, the first stands for all.
     leading: list[str] = []
-    for key in sorted(keys, key=lambda name: (distinct[name], name)):
-        if not any(determines(key, other) and determines(other, key) for other in leading):
+    for position, key in enumerate(keys):
+        determining = [other for other in leading if determines(other, key)]
+        measure(key, determining)
+        if not any(determines(key, other) for other in determining):
+            # What a coarser key determines stays with it, whatever this key's strength.
+            free = [name for name in varied if not any(determines(k, name) for k in leading)]
+            measure(key, [*free, *keys[position:]])
             leading.append(key)
     grain = leading[-1] if leading else row_id
     owners = {
@@ -96,6 +151,9 @@ def propose_entities(
         if distinct[column] > 1 and column != grain
     }
     entities = {grain, *owners.values()}
+    if leading:
+        # The finest key also takes columns that it doesn't determine, and shows how weakly.
+        measure(grain, [grain, *[name for name in owners if owners[name] == grain]], least=None)
 
     def role(column: str, owner: str) -> str:
         if column in entities:
@@ -114,3 +172,87 @@ def propose_entities(
         *[entry(None, column, "unused") for column in distinct if distinct[column] <= 1],
     ]
     return frame.sparkSession.createDataFrame(pa.Table.from_pylist(proposal, _PROPOSAL))
+
+
+def _agreement_in_passes(
+    frame: DataFrame, key: str, groups: dict[str, int], rows: int
+) -> dict[str, float | None]:
+    """:func:`_agreement` for each column in ``groups``, which tells how many it may form."""
+    shares = {}
+    for columns in _passes(groups, max(GROUPS_PER_ROW * rows, LEAST_GROUPS)):
+        with session_defaults(frame.sparkSession, _FREE_SHUFFLES):
+            shares.update(_agreement(frame, key, columns).collect())
+    return shares
+
+
+def _passes(groups: dict[str, int], limit: int) -> Iterator[list[str]]:
+    """The columns in runs that together form at most ``limit`` groups."""
+    columns, held = [], 0
+    for name, count in groups.items():
+        if columns and held + count > limit:
+            yield columns
+            columns, held = [], 0
+        columns.append(name)
+        held += count
+    if columns:
+        yield columns
+
+
+def _agreement(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per column, the mean over the values of the SQL ``key`` of their share of agreeing pairs."""
+
+    def stack(numbered: Sequence[tuple[int, str]]) -> DataFrame:
+        values = ", ".join(_code(frame.schema[name]) for _, name in numbered)
+        stacked = frame.selectExpr(f"{key} AS key", f"posexplode(array({values})) AS (_at, _value)")
+        return stacked.selectExpr("key", f"_at + {numbered[0][0]} AS column_no", "_value AS value")
+
+    cells = union_all(map(stack, batched(enumerate(columns), _COLUMNS_PER_SCAN))).dropna()
+    agreeing = "try_divide(sum(equal * (equal - 1)), sum(equal) * (sum(equal) - 1))"
+    return (
+        cells.groupBy(*cells.columns)
+        .agg(F.expr("double(count(*)) AS equal"))
+        .groupBy("column_no", "key")
+        .agg(F.expr(f"{agreeing} AS share"))
+        .groupBy("column_no")
+        .agg(F.expr("avg(share) AS share"))
+        .select(column_name(columns), "share")
+    )
+
+
+def _agreement_ceiling(
+    frame: DataFrame, key: str, columns: Sequence[str]
+) -> dict[str, float | None]:
+    """Per column, a share that :func:`_agreement` can't exceed, also taken over all rows.
+
+    Equal values have the same parity of their hash, as do about half of the unequal ones. Counting
+    parities takes one group per key value, however many values the columns have.
+    """
+
+    def bound(numbered: Sequence[tuple[int, str]]) -> DataFrame:
+        parities, counts, shares = [], [], []
+        for i, name in numbered:
+            code, n, odd = _code(frame.schema[name]), f"double(n{i})", f"double(odd{i})"
+            parities.append(f"nvl2({code}, xxhash64({code}) & 1, null) AS _parity{i}")
+            counts += [f"count(_parity{i}) AS n{i}", f"sum(_parity{i}) AS odd{i}"]
+            shares.append(f"{i}, avg(1 - try_divide(2 * {odd} * ({n} - {odd}), {n} * ({n} - 1)))")
+        return (
+            frame.selectExpr(f"{key} AS _key", *parities)
+            .groupBy("_key")
+            .agg(*map(F.expr, counts))
+            .selectExpr(f"map({', '.join(shares)}) AS shares")
+        )
+
+    with session_defaults(frame.sparkSession, _FREE_SHUFFLES):
+        bounds = union_all(map(bound, batched(enumerate(columns), _COLUMNS_PER_SCAN))).collect()
+    return {columns[i]: share for row in bounds for i, share in row.shares.items()}
+
+
+def _code(field: StructField) -> str:
+    """SQL for a number that stands for the column's value; null if that is missing or NaN."""
+    value = quoted(field.name)
+    if isinstance(field.dataType, IntegralType):
+        # Whole numbers compress better than their hashes.
+        return f"bigint({value})"
+    if isinstance(field.dataType, DoubleType | FloatType):
+        value = f"nanvl({value}, null)"
+    return f"nvl2({value}, xxhash64({value}), null)"

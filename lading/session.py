@@ -1,9 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM doesn't compile longer methods, which wide rows easily produce.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,8 +17,7 @@ RECOMMENDED_CONFIG = {
     # compiler a look into per-session class files, of which there are none.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # The JVM doesn't compile longer methods, which wide rows easily produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROWS,
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan to its listeners again after every stage.
@@ -34,3 +37,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``config`` until the block ends, except for settings that the session has already."""
+    missing = [name for name in config if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, config[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from lading.operators import dependencies
 from lading.operators.dependencies import measure_dependencies, propose_entities
 from lading.queries import profiles
 from lading.queries.customers import customer_reach_approx
@@ -134,6 +135,31 @@ def test_columns_go_to_the_coarsest_key_that_determines_them(visits):
     }
 
 
+def test_small_passes_and_ceilings_give_the_strengths_of_all_pairs(visits, monkeypatch):
+    measured = measure_dependencies(visits, ["shop", "town"]).collect()
+    strength = {(key, column): value for key, column, value in measured}
+    passes, count = [], dependencies._agreement
+
+    def recorded(frame, key, columns):
+        passes.append((key, columns))
+        shares = count(frame, key, columns)
+        assert "Python" not in shares._jdf.queryExecution().executedPlan().toString()
+        assert shares._jdf.queryExecution().shuffleCleanupMode().toString() == "RemoveShuffleFiles"
+        return shares
+
+    changes = {"GROUPS_PER_ROW": 1, "LEAST_GROUPS": 0, "FEW_GROUPS": 0, "_agreement": recorded}
+    for name, value in changes.items():
+        monkeypatch.setattr(dependencies, name, value)
+    proposal = propose_entities(visits, ["shop", "town"], "seq").where("role <> 'unused'").collect()
+
+    found = {(row.entity_key, row.column_name): row.strength for row in proposal}
+    of_shops = [("shop", name) for name in ("shop", "shop_copy", "name", "town", "visit", "paid")]
+    pairs = [("town", "town"), ("town", "town_name"), *of_shops]
+    assert found == pytest.approx({pair: strength[pair] for pair in pairs})
+    assert not any({"seq", "visit"} <= set(columns) for _, columns in passes)
+    assert not any("town" in key and "visit" in columns for key, columns in passes)
+
+
 def test_the_proposal_covers_every_source_column(spark, folder):
     proposal = profiles.entity_split_discovery(spark, folder).collect()
     assert {row.column_name for row in proposal} >= set(SOURCE_TYPES)
