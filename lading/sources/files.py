@@ -1,5 +1,6 @@
 """File housekeeping on whichever file system Spark itself would use for a path."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -14,6 +15,9 @@ from pyspark.sql import SparkSession
 
 _PARALLEL_MOVES = 16
 
+# A qualified path that the operating system can reach as well.
+_MOUNTED = re.compile("file:/[^/]")
+
 
 def time_stamp() -> str:
     """The present moment as a file name. Later ones sort later."""
@@ -31,6 +35,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path_type = self._hadoop.Path
+        self._gateway = spark.sparkContext._gateway
         self._config = spark._jsparkSession.sessionState().newHadoopConf()
 
     def qualify(self, path: str) -> str:
@@ -51,7 +56,14 @@ class Files:
         system, location = self._resolve(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        paths = self._hadoop.FileUtil.stat2Paths(system.listStatus(location))
+        return sorted(map(posixpath.basename, self._as_texts(paths)))
+
+    def size(self, path: str) -> int | None:
+        """The bytes of a file; ``None`` for a folder."""
+        system, location = self._resolve(path)
+        entry = system.getFileStatus(location)
+        return entry.getLen() if entry.isFile() else None
 
     def sizes(self, folder: str, pattern: str) -> dict[str, int]:
         """The bytes of each file directly inside ``folder`` whose name fits the glob."""
@@ -74,6 +86,8 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder into an existing folder, never over something that is there."""
+        if _rename_plainly(source, target):
+            return
         system, destination = self._resolve(target)
         if system.exists(destination):
             raise FileExistsError(target)
@@ -88,6 +102,7 @@ class Files:
         """Move entries from one folder to another, each from its name to its new name."""
         if names:
             self.make_folder(target)
+        source, target = self.qualify(source), self.qualify(target)
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             moves = [
                 pool.submit(self.move, f"{source}/{old}", f"{target}/{new}")
@@ -112,6 +127,33 @@ class Files:
             if not (keep and succeeded):
                 system.delete(location, True)
 
+    def _as_texts(self, paths: JavaObject) -> list[str]:
+        """Fetch an array of paths as one text, since a call to the JVM for each is slow."""
+        jvm, count = self._gateway.jvm, len(paths)
+        objects = self._gateway.new_array(jvm.Object, count)
+        jvm.System.arraycopy(paths, 0, objects, 0, count)
+        joined = jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", objects)
+        return joined.split("\0") if count else []
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_type(path)
         return location.getFileSystem(self._config), location
+
+
+def _rename_plainly(source: str, target: str) -> bool:
+    """Try a move by the operating system, which takes a fraction of one call to the JVM.
+
+    Hadoop is left to deal with other file systems, a taken target, its own checksum files and a
+    change of device.
+    """
+    if not (_MOUNTED.match(source) and _MOUNTED.match(target)):
+        return False
+    source, target = source.removeprefix("file:"), target.removeprefix("file:")
+    checksums = [f"{folder}/.{name}.crc" for folder, name in map(posixpath.split, (source, target))]
+    if any(map(os.path.lexists, (target, *checksums))):
+        return False
+    try:
+        os.rename(source, target)
+    except (OSError, UnicodeError):
+        return False
+    return True
