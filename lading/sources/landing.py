@@ -7,6 +7,7 @@ reads) and ``text``.
 
 import re
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import cached_property
 from urllib.parse import quote, unquote, unquote_plus
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lading.functions.csv_fields import count_fields
 from lading.operators.frames import labels, union_all
+from lading.session import session_defaults
 from lading.sources.files import Files, arrow_uri, time_stamp
 from lading.workspace import new_folder
 
@@ -33,6 +35,20 @@ _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLooku
 _ANY_AGE = "36500d"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, the number of tasks follows the bytes read and not the number of files.
+
+    Spark would start a task to look up each file of a stream's batch, and count every file as 4 MB
+    more than it is when it deals them out. Each of those tasks would write tiny files in turn.
+    """
+    listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
+    config = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": str(64 * 2**10),
+    }
+    return session_defaults(spark, config)
+
+
 class DropFolder:
     """The files that a drop folder held when this object was made."""
 
@@ -130,10 +146,13 @@ class Inbox:
     def deliveries(self) -> list[str]:
         return self._files.names(self._folder)
 
-    def sizes(self, delivery: str) -> dict[str, int]:
-        """The bytes of each file of a delivery, by its real name."""
-        stored = self._files.sizes(f"{self._folder}/{delivery}", "*.csv")
-        return {_real(name): size for name, size in stored.items()}
+    def sizes(self, delivery: str, without: Collection[str] = ()) -> dict[str, int]:
+        """The bytes of each file of a delivery by its real name, but for those in ``without``."""
+        folder = f"{self._folder}/{delivery}"
+        stored = [name for name in self._files.names(folder) if name.endswith(".csv")]
+        wanted = [name for name in stored if _real(name) not in without]
+        sizes = {_real(name): self._files.size(f"{folder}/{name}") for name in wanted}
+        return {name: size for name, size in sizes.items() if size is not None}
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the lines of every file, whose ``file_name`` is ``<delivery>/<name>``."""

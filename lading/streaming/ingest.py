@@ -9,8 +9,9 @@ from lading.operators.frames import labels, union_all
 from lading.plans.cleaning import CLEAN, QUARANTINE, destination, stage_lines
 from lading.plans.file_counts import DELIVERIES, REFUSED, count_per_file
 from lading.schema import DELIVERY, SOURCE_FILE
+from lading.session import WIDE_ROWS, session_defaults
 from lading.settings import DEFAULT_RULES, CleaningRules, Folders, Settings
-from lading.sources.landing import Inbox
+from lading.sources.landing import Inbox, many_small_files
 from lading.sources.place_names import PlaceNames
 from lading.sources.records import read_records
 from lading.sources.run_log import record_files
@@ -57,7 +58,8 @@ def ingest_drop_folder(
             _stage_files(transaction, lines, deliveries, place_names, settings)
 
     stream = inbox.stream_lines(files_per_batch)
-    run_batches(stream, staging, stage).awaitTermination()
+    with many_small_files(spark), session_defaults(spark, WIDE_ROWS):
+        run_batches(stream, staging, stage).awaitTermination()
     if DELIVERIES not in staging.snapshot():
         # No line has come yet. Readers should find empty tables rather than none.
         stage(spark.createDataFrame([], stream.schema))
@@ -97,9 +99,11 @@ def _account_for_all_files(inbox: Inbox, staging: TableStore, deliveries: list[s
     def counts() -> DataFrame:
         return staging.read(DELIVERIES).where(F.col(DELIVERY).isin(deliveries))
 
-    staged = set(counts().select(DELIVERY, SOURCE_FILE).collect())
-    sizes = {(each, name): size for each in deliveries for name, size in inbox.sizes(each).items()}
-    unseen = sorted(sizes.keys() - staged)
+    staged, sizes = counts().select(DELIVERY, SOURCE_FILE).collect(), {}
+    for delivery in deliveries:
+        seen = {name for staged_in, name in staged if staged_in == delivery}
+        sizes |= {(delivery, name): size for name, size in inbox.sizes(delivery, seen).items()}
+    unseen = sorted(sizes)
     if unread := [file for file in unseen if sizes[file] > _EMPTY_FILE_BYTES]:
         raise RuntimeError(f"{len(unread)} files weren't read, such as {'/'.join(unread[0])}")
     if unseen:

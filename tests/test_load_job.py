@@ -14,6 +14,7 @@ from lading.sources.files import Files
 from lading.sources.landing import Inbox
 from lading.sources.quarantine import QuarantineFolder
 from lading.sources.store import TableStore
+from lading.streaming import ingest
 from lading.streaming.ingest import ingest_drop_folder
 from tests.made_up import export_file, line
 
@@ -276,3 +277,25 @@ def test_queries_from_the_command_line(spark, sample_tables, tmp_path, capsys):
     assert "on_time_rate: The share of shipped orders" in capsys.readouterr().out
     assert main(["query", "row_audit", sample_tables, "--output", str(tmp_path / "audit")]) == 0
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 11
+
+
+def test_small_files_share_the_tasks_that_ingest_them(spark, site, monkeypatch):
+    count = 4 * max(spark.sparkContext.defaultParallelism, 16)
+    for i in range(count):
+        site.deliver(f"{i}.csv", line(i))
+    streams, start = [], ingest.run_batches
+
+    def recorded(*arguments):
+        streams.append(start(*arguments))
+        return streams[-1]
+
+    monkeypatch.setattr(ingest, "run_batches", recorded)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert len(site.ingest()) == count
+    assert site.staged_ids() == list(range(count))
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(streams[0].runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= count / 2
