warehouse_withdraw_deliveries: share passes over the lines

Symptom: Publishing and then withdrawing read about 35 rows per order line, because each table, key and file measure ran its own scan.
Fix: The product tables come from one reduced set of lines, set-aside lines are kept in files of their own, a table's foreign keys share a scan, a primary key is counted with its referrer, and file sizes with repeated items.
Effect: at 1 GB of input CPU 1847 -> 1780 s, shuffle 3.39 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 8.44 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7722 -> 7580 s, shuffle 49.42 -> 49.12 GB, spill 0.00 -> 0.00 GB, read 73.94 -> 49.51 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 738 -> 806 MB; with hot keys, at 1 GB of input CPU 1446 -> 1477 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 5.42 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,5 +1,6 @@
 """Primary and foreign key checks for storage that enforces neither."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lading.functions.columns import any_null, quoted, text_array
+from lading.functions.columns import any_null, int_array, quoted, text_array
 from lading.operators.frames import union_all
 
 
@@ -87,41 +88,65 @@ def _key_values(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFra
     Child and parent values are stacked and counted together. That takes one shuffle for any
     number of keys and no join, and each task first sums up its own rows of a hot value.
     """
-    stacks = [_stack_sides(tables, key) for key in keys]
-    whole = all(isinstance(f.dataType, IntegralType) for stack in stacks for f in stack.schema)
-    common_type = "bigint" if whole else "string"
+    # A foreign key's parent values are those of a primary key, so one count serves both.
+    referrers = {
+        keys.index(key.parent): key_no
+        for key_no, key in enumerate(keys)
+        if isinstance(key, ForeignKey) and key.parent in keys
+    }
+    stacked = {key_no: key for key_no, key in enumerate(keys) if key_no not in referrers}
     parts = [f"part_{i}" for i in range(max(len(key.columns) for key in keys))]
-
-    def align(key_no: int, stack: DataFrame) -> DataFrame:
-        padded = {name: name if name in stack.columns else "0" for name in parts}
-        casts = [f"cast({value} AS {common_type}) AS {name}" for name, value in padded.items()]
-        return stack.selectExpr(f"{key_no} AS key_no", "own", *casts)
-
     counted = (
-        union_all(align(key_no, stack) for key_no, stack in enumerate(stacks))
+        _stack_sides(tables, stacked, parts)
         .groupBy("key_no", *parts)
-        .agg(F.sum("own").alias("row_count"), (F.min("own") == 0).alias("has_parent"))
+        .agg(F.sum("is_child").alias("children"), F.sum(1 - F.col("is_child")).alias("parents"))
     )
+    served = {foreign: primary for primary, foreign in referrers.items()}
+    primary_no = F.get(int_array(map(served.get, range(len(keys)))), F.col("key_no"))
+    per_key = counted.withColumn("key_no", F.explode(F.array("key_no", primary_no)))
+
     is_foreign = F.col("key_no").isin([i for i, key in enumerate(keys) if key.kind == "foreign"])
-    broken = F.when(is_foreign, ~F.col("has_parent")).otherwise(F.col("row_count") > 1)
-    return counted.select(
+    children, parents = F.col("children"), F.col("parents")
+    broken = F.when(is_foreign, parents == 0).otherwise(parents > 1)
+    return per_key.where(F.isnotnull("key_no")).select(
         "key_no",
         F.array(*parts).alias("key_value"),
-        "row_count",
+        F.when(is_foreign, children).otherwise(parents).alias("row_count"),
         any_null(parts).alias("is_null"),
         (~any_null(parts) & broken).alias("is_bad"),
     )
 
 
-def _stack_sides(tables: Mapping[str, DataFrame], key: Key) -> DataFrame:
-    """The key's values in its own table (``own`` is 1) and in its parent (``own`` is 0)."""
+def _stack_sides(
+    tables: Mapping[str, DataFrame], keys: Mapping[int, Key], parts: Sequence[str]
+) -> DataFrame:
+    """The values of numbered keys and their parents. ``is_child`` is 1 for a foreign key's own.
+
+    A table's foreign keys share a scan. Its primary key has another, because those values don't
+    repeat and so are the most that a task should have to hold.
+    """
+    scans = defaultdict(dict)
+    for key_no, key in keys.items():
+        for side in (key, key.parent) if isinstance(key, ForeignKey) else (key,):
+            scans[side.table, side.kind][key_no] = [quoted(name) for name in side.columns]
+    whole = all(
+        isinstance(field.dataType, IntegralType)
+        for (table, _), sides in scans.items()
+        for columns in sides.values()
+        for field in tables[table].select(*columns).schema
+    )
+    common_type = "bigint" if whole else "string"
+
+    def align(key_no: int, columns: list[str]) -> str:
+        padded = columns + ["0"] * (len(parts) - len(columns))
+        return ", ".join([str(key_no), *[f"cast({value} AS {common_type})" for value in padded]])
 
-    def side(holder: Key, own: int) -> DataFrame:
-        parts = [f"{quoted(name)} AS part_{i}" for i, name in enumerate(holder.columns)]
-        return tables[holder.table].selectExpr(f"{own} AS own", *parts)
+    def read(table: str, kind: str) -> DataFrame:
+        rows = [align(key_no, columns) for key_no, columns in scans[table, kind].items()]
+        values = f"stack({len(rows)}, {', '.join(rows)}) AS (key_no, {', '.join(parts)})"
+        return tables[table].selectExpr(f"{int(kind == ForeignKey.kind)} AS is_child", values)
 
-    values = side(key, 1)
-    return values.union(side(key.parent, 0)) if isinstance(key, ForeignKey) else values
+    return union_all(read(table, kind) for table, kind in scans)
 
 
 def _describe(keys: Sequence[Key]) -> list[Column]:

@@ -97,19 +97,15 @@ def find_hidden_values(star: Star) -> DataFrame:
 def judge_files(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per source file, whether its accepted lines alone would satisfy the warehouse's keys."""
     rejected, accepted = is_quarantined(lines, rules), accepted_lines(lines, rules)
-    sizes = lines.groupBy(SOURCE_FILE).agg(
+    item = F.when(~rejected, F.col("order_item_id")).alias("item")
+    items = lines.groupBy(SOURCE_FILE, item).agg(
         F.count("*").alias("rows_read"),
         F.count_if(rejected).alias("rows_quarantined"),
         F.count_if(~rejected & any_null(DELIVERED_KEYS.values())).alias("null_key_lines"),
     )
-    repeats = (
-        accepted.where(F.isnotnull("order_item_id"))
-        .groupBy(SOURCE_FILE, "order_item_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select(SOURCE_FILE, F.lit(1).alias("repeated_items"))
-    )
-    findings = union_all([sizes, repeats, _orphan_lines(accepted)])
+    is_repeated = F.isnotnull("item") & (F.col("rows_read") > 1)
+    counts = items.withColumn("repeated_items", is_repeated.cast("int")).drop("item")
+    findings = union_all([counts, _orphan_lines(accepted)])
     measures = [name for name in findings.columns if name != SOURCE_FILE]
     faults = F.col("null_key_lines") + F.col("repeated_items") + F.col("orphan_lines")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.operators.conform import conform
-from lading.operators.dedup import first_per_key
+from lading.operators.dedup import first_per_key, top_per_key
 from lading.operators.joins import lookup
 from lading.operators.keys import ForeignKey, Key, PrimaryKey
 from lading.plans.cleaning import accepted_lines, clean_lines, quarantined_lines
@@ -28,9 +28,13 @@ from lading.schema import (
 )
 from lading.settings import DEFAULT_SETTINGS, Settings
 from lading.sources.place_names import PlaceNames
+from lading.workspace import spill
 
 Tables = Mapping[str, DataFrame]
 
+# A product seldom changes its category or department, so these keys have few combinations.
+_PRODUCT_TABLES = (DIM_PRODUCT, DIM_CATEGORY, DIM_DEPARTMENT)
+
 
 class Star:
     """The warehouse that a set of raw lines implies.
@@ -114,9 +118,25 @@ class Star:
             rows = self.with_geography_key(rows, keep=columns)
         return conform(rows, schema)
 
-    def tables(self, **options: bool) -> dict[str, DataFrame]:
-        """All tables of the settings, with the options of :meth:`table`."""
-        return {name: self.table(name, **options) for name in self.settings.tables}
+    def tables(self, scratch: str | None = None, **options: bool) -> dict[str, DataFrame]:
+        """All tables of the settings, with the options of :meth:`table`.
+
+        Given a ``scratch`` folder, the product tables share one pass over the lines, made now.
+        """
+        stars = dict.fromkeys(self.settings.tables, self)
+        sharing = [name for name in _PRODUCT_TABLES if name in stars]
+        if scratch and len(sharing) > 1:
+            lines = spill(self._candidates(sharing), scratch)
+            products = Star(lines, self.place_names, self.settings, self.geography)
+            stars.update(dict.fromkeys(sharing, products))
+        return {name: star.table(name, **options) for name, star in stars.items()}
+
+    def _candidates(self, tables: Sequence[str]) -> DataFrame:
+        """The first line of each combination of the tables' keys. A key's first line is one."""
+        columns = [column for table in tables for column in self.settings.tables[table]]
+        lines = self.accepted.select(*self._raw_columns(columns))
+        keys = [PRIMARY_KEYS[table] for table in tables]
+        return top_per_key(lines, keys, [ROW_SEQ], 1, "_rank").drop("_rank")
 
     def _raw_columns(self, columns: Sequence[str]) -> list[str]:
         """The columns of the lines that ``columns`` are made from."""

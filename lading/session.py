@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # The JVM doesn't compile longer methods, which wide rows easily produce.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A task that writes to a few folders keeps a file open in each, instead of sorting its rows first.
+FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lading.session import FEW_FOLDERS, session_defaults
 from lading.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,13 +44,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spill(frame: DataFrame, folder: str) -> DataFrame:
+def spill(frame: DataFrame, folder: str, by: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet to a new path below ``folder`` and read it back.
 
-    Unlike a checkpoint, the result lets readers skip columns and tells Spark its true size.
+    Unlike a checkpoint, the result lets readers skip columns and tells Spark its true size. Each of
+    the few values of the column ``by`` gets its own files, so a filter on it reads no other rows.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.options(**SCRATCH_OPTIONS).parquet(path)
+    with session_defaults(frame.sparkSession, FEW_FOLDERS if by else {}):
+        frame.write.options(**SCRATCH_OPTIONS).parquet(path, partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1,3 +1,4 @@
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -51,6 +52,34 @@ def several_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., int]:
+    """Runs a step with an event log, and returns the number of rows that its scans read."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    config = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        config.set(name, "false")
+
+    def measure(step: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "step", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), config
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            step()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "step").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -6,6 +6,7 @@ from lading.jobs.build import WITHDRAWN, rebuild_warehouse, withdraw_deliveries
 from lading.jobs.incremental import CURRENT_ITEMS, load_increment, upsert_items
 from lading.jobs.reporting import export_csv, finish_export, refresh_dashboard
 from lading.jobs.review import replay_quarantine, validate_lines
+from lading.plans.audits import judge_files
 from lading.plans.cleaning import CLEAN, QUARANTINE, clean_lines, quarantined_lines
 from lading.queries import delivery, loads
 from lading.queries.catalog import sql_of
@@ -123,6 +124,44 @@ def test_withdrawals_add_up_and_keep_the_geography(spark, store):
     assert len(states[3][WITHDRAWN]) == 2
 
 
+def test_a_withdrawal_shares_its_passes_over_the_lines(spark, store, tmp_path, rows_read):
+    made = [line(n, order_id=n // 10, source_file=f"{n // 100}.csv") for n in range(1000)]
+    lines = order_lines(spark, write_lines(tmp_path, *made, line(1000, customer_city="Unknown")))
+    assert rows_read(lambda: rebuild_warehouse(store, lines, {})) < 11_000
+    assert rows_read(judge_files(lines).collect) <= 3 * 1001
+    faulty = spark.createDataFrame([("0.csv",)], "source_file string")
+    assert rows_read(lambda: withdraw_deliveries(store, lines, faulty, {})) < 10_000
+
+
+def test_each_product_table_takes_its_own_first_kept_line(spark, store):
+    def sold(row_seq, product, category, department, **changes):
+        ids = {"product_card_id": product, "category_id": category, "department_id": department}
+        names = dict.fromkeys(("product_name", "category_name", "department_name"), str(row_seq))
+        return line(row_seq, **{**ids, **names, **changes})
+
+    lines = frame(
+        spark,
+        sold(6, 2, 2, 2),
+        sold(5, 1, 1, 2),
+        sold(4, 1, 2, 1, category_name=None),
+        sold(3, 2, 2, 2, order_item_id=2),
+        sold(2, 1, 1, 1),
+        sold(1, 1, None, 1),
+    )
+    rebuild_warehouse(store, lines, {})
+    products = store.read("dim_product").select("product_card_id", "product_name")
+    assert sorted(products.collect()) == [(1, "2"), (2, "6")]
+    assert sorted(store.read("dim_product_category").collect()) == [(1, "2"), (2, None)]
+    assert sorted(store.read("dim_product_department").collect()) == [(1, "2"), (2, "5")]
+    set_aside = store.read(QUARANTINE)
+    assert set(set_aside.columns) - set(lines.columns) == {"reason"}
+    reasons = set_aside.select("row_seq", "reason").collect()
+    assert sorted(reasons) == [(1, "null_key"), (3, "repeated_item")]
+
+    withdraw_deliveries(store, lines, lines, {})
+    assert {table for table, rows in contents(store).items() if rows} == {DIM_GEOGRAPHY, WITHDRAWN}
+
+
 def test_validation_stores_each_line_once(store, lines):
     for _ in range(2):
         validate_lines(store, lines)

@@ -13,7 +13,14 @@ from lading.operators.conform import conform
 from lading.operators.dedup import first_per_key
 from lading.operators.describe import describe_numbers
 from lading.operators.joins import join_next_event, lookup, with_group_aggregates
-from lading.operators.keys import ForeignKey, KeyViolation, PrimaryKey, bad_key_values, require_keys
+from lading.operators.keys import (
+    ForeignKey,
+    KeyViolation,
+    PrimaryKey,
+    audit_keys,
+    bad_key_values,
+    require_keys,
+)
 from lading.operators.ordered import SLICE, number_rows, scan, sort_into_slices
 from lading.operators.outliers import trim_outliers
 from lading.operators.profiling import find_duplicate_columns, find_missing_drift, profile_columns
@@ -234,3 +241,19 @@ def test_keys_may_be_composite_and_text(spark):
     assert orphans == [("child", "foreign", "p_code,p_no", ["a", "1"], 2)]
     with pytest.raises(KeyViolation, match=r"child\(p_code,p_no\) has 2 bad rows"):
         require_keys(tables, keys)
+
+
+def test_keys_that_share_a_scan_are_judged_apart(spark):
+    parent = PrimaryKey("parent", ["id"])
+    keys = [ForeignKey("child", ["a"], parent), parent, ForeignKey("child", ["b"], parent)]
+    tables = {
+        "parent": spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id int"),
+        "child": spark.createDataFrame([(2, 7), (2, 7), (None, 8), (9, 1)], "a int, b int"),
+    }
+    audit = audit_keys(tables, keys)
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+    assert sorted(audit.collect()) == [
+        ("child", "foreign", "a", 4, 1, 1, 1),
+        ("child", "foreign", "b", 4, 0, 2, 3),
+        ("parent", "primary", "id", 5, 2, 1, 2),
+    ]
