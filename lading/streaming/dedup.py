@@ -1,5 +1,6 @@
 """Dropping lines that are delivered again unchanged."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +33,14 @@ def drop_redeliveries(
 
     def append_unseen(transaction: Transaction, batch: DataFrame) -> None:
         digested = batch.withColumn(_DIGEST, digest(*values)).drop(*PERSONAL_COLUMNS)
-        seen = transaction.read_or_empty(DISTINCT_LINES, digested, batch.select("order_item_id"))
         distinct = first_per_key(digested, _DIGEST, ROW_SEQ)
-        unseen = distinct.join(seen.select(_DIGEST), _DIGEST, "left_anti")
-        transaction.append({DISTINCT_LINES: unseen})
+        # The lookup needs its keys twice, and every pass over a batch reads all of its columns.
+        items = batch.select("order_item_id").persist(StorageLevel.DISK_ONLY)
+        try:
+            seen = transaction.read_or_empty(DISTINCT_LINES, digested, items)
+            unseen = distinct.join(seen.select(_DIGEST), _DIGEST, "left_anti")
+            transaction.append({DISTINCT_LINES: unseen})
+        finally:
+            items.unpersist()
 
     return commit_batches(lines, store, append_unseen, interval)

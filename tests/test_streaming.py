@@ -178,6 +178,18 @@ def test_copies_are_remembered_across_restarts_without_python(store, run, monkey
     assert not set(PERSONAL_COLUMNS) & set(emitted.columns)
 
 
+def test_a_batch_is_read_once_for_its_ids_and_once_for_its_lines(spark, store, run, rows_read):
+    job, cached = partial(drop_redeliveries, store=store), spark.sparkContext._jsc.getPersistentRDDs
+    no_ids, held = {"order_id": None, "order_item_id": None}, set(cached())
+    run(job, line(1, **no_ids), line(2))
+    again = [line(3, **no_ids), line(4, **no_ids, market=None), line(2), line(5), line(5)]
+    batch = [*again, *map(line, range(6, 200))]
+    assert 0 < rows_read(lambda: run(job, *batch)) < 2.5 * len(batch)
+    emitted = store.read(DISTINCT_LINES).collect()
+    assert sorted(row.row_seq for row in emitted) == [1, 2, *range(4, 200)]
+    assert set(cached()) <= held
+
+
 def test_a_job_with_an_interval_keeps_running(spark, store, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
