@@ -1,9 +1,14 @@
 """The queries that go through the staging tables, against plain Python on the sample files."""
 
+from lading.jobs.build import rebuild_from_staging
+from lading.plans.cleaning import CLEAN, QUARANTINE, stage_lines
 from lading.queries import streams
+from lading.settings import Folders, Settings
+from lading.sources.store import TableStore
 from lading.sources.tables import read_table
 from tests import plain_csv
 from tests.comparison import assert_same_rows
+from tests.made_up import frame, line
 
 
 def test_a_changed_export_is_read_by_its_settings(spark, sample_tables):
@@ -60,3 +65,15 @@ def test_the_staged_warehouse_has_the_accepted_and_the_released_lines(spark, lar
             )
         )
     assert_same_rows(streams.staged_warehouse_build(spark, large_tables).collect(), expected)
+
+
+def test_a_build_shares_its_passes_over_the_staged_lines(spark, tmp_path, rows_read):
+    folders = Folders(staging=str(tmp_path / "staging"), warehouse=str(tmp_path / "warehouse"))
+    odd = [line(1000, order_item_id=1), line(1001, order_id=None)]
+    raw = frame(spark, *[line(n, order_id=n // 10) for n in range(1000)], *odd)
+    staged = stage_lines(raw.withColumnRenamed("row_seq", "record_no"), {})
+    TableStore(spark, folders.staging).publish({CLEAN: staged, QUARANTINE: staged.limit(0)})
+
+    assert 0 < rows_read(lambda: rebuild_from_staging(spark, Settings(folders))) < 11_000
+    set_aside = TableStore(spark, folders.warehouse).read(QUARANTINE).select("record_no", "reason")
+    assert sorted(set_aside.collect()) == [(1000, "repeated_item"), (1001, "null_key")]
